@@ -50,3 +50,26 @@ def key_match(left: DataFrame, right: DataFrame) -> Column:
 
 def group_keys() -> list[str]:
     return ["table_id", *KEY_COLUMNS]
+
+
+def _right_keys(right: DataFrame, prefix: str) -> DataFrame:
+    keys = set(group_keys())
+    return right.select(*[F.col(c).alias(prefix + c) if c in keys else F.col(c) for c in right.columns])
+
+
+def join_on_keys(left: DataFrame, right: DataFrame, how: str = "inner", prefix: str = "r__") -> DataFrame:
+    """Join two keyed DataFrames on ``table_id`` and the masked keys, null-safely.
+
+    The right side's key columns are renamed first, so both sides may come
+    from the same lineage (no ambiguous self-join). Semi and anti joins
+    return the left columns; other joins drop the right keys, except a
+    full outer join, which keeps them under ``prefix`` for coalescing.
+    """
+    r = _right_keys(right, prefix)
+    cond = F.col("table_id") == F.col(prefix + "table_id")
+    for k in KEY_COLUMNS:
+        cond = cond & F.col(k).eqNullSafe(F.col(prefix + k))
+    out = left.join(r, cond, how)
+    if how in ("left_semi", "left_anti", "semi", "anti", "full_outer", "full", "outer"):
+        return out
+    return out.drop(*[prefix + k for k in group_keys()])

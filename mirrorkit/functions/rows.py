@@ -39,7 +39,7 @@ def orderable(col: Column, dt: T.DataType) -> Column:
                     orderable(e["value"], dt.valueType).alias("value"),
                 ),
             )
-        return F.array_sort(entries)
+        return F.sort_array(entries)
     if isinstance(dt, T.ArrayType):
         return F.transform(col, lambda e: orderable(e, dt.elementType))
     fields = [orderable(col[f.name], f.dataType).alias(f.name) for f in dt.fields]
@@ -72,3 +72,30 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     )
     subset = [f.name for f in df.schema.fields if f.name not in norm] + list(norm.values())
     return with_norm.dropDuplicates(subset).drop(*norm.values())
+
+
+def restore(col: Column, dt: T.DataType) -> Column:
+    """Inverse of :func:`orderable`: sorted entry arrays become maps again."""
+    if not _has_map(dt):
+        return col
+    if isinstance(dt, T.MapType):
+        entries = col
+        if _has_map(dt.keyType) or _has_map(dt.valueType):
+            entries = F.transform(
+                col,
+                lambda e: F.struct(
+                    restore(e["key"], dt.keyType).alias("key"),
+                    restore(e["value"], dt.valueType).alias("value"),
+                ),
+            )
+        return F.map_from_entries(entries)
+    if isinstance(dt, T.ArrayType):
+        return F.transform(col, lambda e: restore(e, dt.elementType))
+    fields = [restore(col[f.name], f.dataType).alias(f.name) for f in dt.fields]
+    return F.when(col.isNotNull(), F.struct(*fields))
+
+
+def unpack(struct_col: str, schema: T.StructType, names: Iterable[str]) -> list[Column]:
+    """Columns ``names`` taken out of an orderable struct, restored to their types."""
+    types = {f.name: f.dataType for f in schema.fields}
+    return [restore(F.col(f"{struct_col}.{c}"), types[c]).alias(c) for c in names]

@@ -179,9 +179,9 @@ def schema_drift(versions: DataFrame) -> DataFrame:
         "table_id",
         "version",
         "previous_version",
-        F.array_sort(F.array_except(cur_names, prev_names)).alias("added_columns"),
-        F.array_sort(F.array_except(prev_names, cur_names)).alias("removed_columns"),
-        F.array_sort(F.array_distinct(retyped)).alias("retyped_columns"),
+        F.sort_array(F.array_except(cur_names, prev_names)).alias("added_columns"),
+        F.sort_array(F.array_except(prev_names, cur_names)).alias("removed_columns"),
+        F.sort_array(F.array_distinct(retyped)).alias("retyped_columns"),
     )
 
 

@@ -10,9 +10,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mirrorkit.operators import keys as K
 from mirrorkit.operators import ledger as L
 from mirrorkit.operators import membership as M
 from mirrorkit.operators import versions as V
+from mirrorkit.sources import feed as FD
 from mirrorkit.sources.tables import Store
 
 UTC = dt.timezone.utc
@@ -120,3 +122,35 @@ def ledger_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
 def approx_run_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and tail sync durations per mode."""
     return L.approx_run_duration_quantiles(run_ledger(spark, folder))
+
+
+# -- keys, names and scans ----------------------------------------------------
+
+
+def key_spec_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    """Key columns of every shared table, resolved from the caller's key lists."""
+    store = Store(spark, folder)
+    return K.key_spec_resolution(M.share_contents(store.members), store.key_specs)
+
+
+def target_name_mapping(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
+    """Safe local target name of every shared table; colliding names are flagged."""
+    return K.target_name_mapping(M.share_contents(Store(spark, folder).members), prefix)
+
+
+def snapshot_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored snapshots of published versions, shaped by their published schema."""
+    store = Store(spark, folder)
+    return FD.snapshot_scan(store.snapshots, store.versions)
+
+
+FEED_AFTER = 2
+FEED_THROUGH = 12
+
+
+def change_feed_scan(
+    spark: SparkSession, folder: str, after: int = FEED_AFTER, through: int = FEED_THROUGH
+) -> DataFrame:
+    """Change rows of every table in the version range ``(after, through]``."""
+    store = Store(spark, folder)
+    return FD.change_feed_scan(store.changes, store.versions, after, through)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(app: str = "mirrorkit", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
@@ -42,6 +42,30 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the checkpoint folder and cut its lineage.
+
+    Used where a derived result feeds several later steps (the per-table
+    keys, version ranges, reduced changes): without it every reference
+    would re-run the whole derivation, and a lost executor would replay a
+    long lineage instead of re-reading reliable files.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def materialize_small(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Like :func:`materialize`, for small control results (one row per table).
+
+    The result is written as Parquet under the checkpoint folder and read
+    back, so the optimizer sees its real size and broadcasts it into joins
+    with the large feed instead of shuffling the feed.
+    """
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
