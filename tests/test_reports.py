@@ -3,11 +3,12 @@
 import pytest
 
 from helpers import assert_same
+from mirrorkit.operators import feed_checks, feed_stats
 from mirrorkit.operators import keys as keys_ops
 from mirrorkit.operators import ledger as ledger_ops
 from mirrorkit.operators import membership as membership_ops
 from mirrorkit.operators import versions as version_ops
-from mirrorkit.plans import replay_sql, replication, replication_sql, reports
+from mirrorkit.plans import feed_reports, replay_sql, replication, replication_sql, reports
 from mirrorkit.sources import feed as feed_sources
 
 CASES = [
@@ -43,6 +44,17 @@ CASES = [
     (replication.catch_up_in_batches, replay_sql.CATCH_UP_IN_BATCHES_SQL, False),
     (replication.dml_update_changes, replay_sql.DML_UPDATE_CHANGES_SQL, False),
     (replication.dml_delete_changes, replay_sql.DML_DELETE_CHANGES_SQL, False),
+    (feed_reports.change_counts_by_version, feed_stats.CHANGE_COUNTS_BY_VERSION_SQL, False),
+    (feed_reports.table_change_totals, feed_stats.TABLE_CHANGE_TOTALS_SQL, False),
+    (feed_reports.null_key_changes, feed_stats.NULL_KEY_CHANGES_SQL, False),
+    (feed_reports.busiest_tables, feed_stats.BUSIEST_TABLES_SQL, False),
+    (feed_reports.hottest_keys, feed_stats.HOTTEST_KEYS_SQL, False),
+    (feed_reports.key_change_history, feed_stats.KEY_CHANGE_HISTORY_SQL, False),
+    (feed_reports.column_change_frequency, feed_stats.COLUMN_CHANGE_FREQUENCY_SQL, False),
+    (feed_reports.amount_changes_by_day, feed_stats.AMOUNT_CHANGES_BY_DAY_SQL, False),
+    (feed_reports.approx_hot_keys, feed_stats.APPROX_HOT_KEYS_SQL, False),
+    (feed_reports.approx_distinct_changed_keys, feed_stats.APPROX_DISTINCT_CHANGED_KEYS_SQL, False),
+    (feed_reports.feed_validation, feed_checks.FEED_VALIDATION_SQL, False),
 ]
 
 
