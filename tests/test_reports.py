@@ -8,7 +8,8 @@ from mirrorkit.operators import keys as keys_ops
 from mirrorkit.operators import ledger as ledger_ops
 from mirrorkit.operators import membership as membership_ops
 from mirrorkit.operators import versions as version_ops
-from mirrorkit.plans import feed_reports, replay_sql, replication, replication_sql, reports
+from mirrorkit.operators import refresh as refresh_ops
+from mirrorkit.plans import feed_reports, refresh_reports, replay_sql, replication, replication_sql, reports
 from mirrorkit.sources import feed as feed_sources
 
 CASES = [
@@ -55,6 +56,10 @@ CASES = [
     (feed_reports.approx_hot_keys, feed_stats.APPROX_HOT_KEYS_SQL, False),
     (feed_reports.approx_distinct_changed_keys, feed_stats.APPROX_DISTINCT_CHANGED_KEYS_SQL, False),
     (feed_reports.feed_validation, feed_checks.FEED_VALIDATION_SQL, False),
+    (refresh_reports.refresh_report, refresh_ops.REFRESH_REPORT_SQL, False),
+    (refresh_reports.sync_lag, refresh_ops.SYNC_LAG_SQL, False),
+    (refresh_reports.share_overview, refresh_ops.SHARE_OVERVIEW_SQL, False),
+    (refresh_reports.orphan_targets, refresh_ops.ORPHAN_TARGETS_SQL, False),
 ]
 
 
