@@ -74,6 +74,11 @@ class Source:
         ranges = version_ranges(self.versions, through=through, after=after)
         return MergePlan(base if base is not None else self.base, self.feed, self.keys, self.versions, ranges, tie)
 
+    def plan_for_ranges(self, base: DataFrame, ranges: DataFrame) -> MergePlan:
+        """A merge of ``base`` (table_id + payload) over explicit ``table_id, after, through`` ranges."""
+        r = ranges.select("table_id", F.col("through").alias("newest"), "after", "through")
+        return MergePlan(base, self.feed, self.keys, self.versions, r)
+
     @cached_property
     def latest(self) -> MergePlan:
         return self.plan()
@@ -91,6 +96,22 @@ class Source:
         merged = self.latest.replica().select("table_id", *PAYLOAD)
         return merged.unionByName(self.unfed_snapshots())
 
+    def best_known_contents(self) -> DataFrame:
+        """:meth:`current_contents`, plus, for a table whose feed cannot be applied
+        (no keys, a gap, a repeated key), its newest stored snapshot at or
+        below its newest version: the most recent state the store holds."""
+        known = self.current_contents()
+        covered = known.select("table_id").distinct()
+        newest = distinct_versions(self.versions).groupBy("table_id").agg(F.max("version").alias("newest"))
+        snaps = self.store.snapshots.join(newest, "table_id").where(F.col("snapshot_version") <= F.col("newest"))
+        latest_snap = snaps.groupBy("table_id").agg(F.max("snapshot_version").alias("snapshot_version"))
+        fallback = (
+            snaps.join(latest_snap, ["table_id", "snapshot_version"], "left_semi")
+            .join(covered, "table_id", "left_anti")
+            .select("table_id", *PAYLOAD)
+        )
+        return known.unionByName(fallback)
+
     def unfed_snapshots(self) -> DataFrame:
         v = distinct_versions(self.versions)
         unfed = v.groupBy("table_id").agg(
