@@ -99,7 +99,7 @@ def _covering_keys(adds: DataFrame) -> DataFrame:
 
 def _removes(members: DataFrame) -> DataFrame:
     return members.where(F.col("action") == "remove").select(
-        "share", "seq", "event_time", _pattern(members).alias("pattern"), *NAMES
+        "share", "seq", _pattern(members).alias("pattern"), *NAMES
     )
 
 

@@ -31,12 +31,14 @@ HALF_WAY = "floor(newest / 2)"
 class Source:
     """A share store seen by a recipient: discovery, keys, feed and merge plans."""
 
-    def __init__(self, store: Store):
+    def __init__(self, store: Store, versions: DataFrame | None = None):
         self.store = store
+        self._versions = versions
 
     @cached_property
     def versions(self) -> DataFrame:
-        return self.store.versions
+        """The version log; a stream passes the versions it has seen so far."""
+        return self._versions if self._versions is not None else self.store.versions
 
     @cached_property
     def contents(self) -> DataFrame:
