@@ -56,8 +56,10 @@ def run_features(ledger: DataFrame, changes: DataFrame) -> DataFrame:
     # A version above the highest stored change version has every stored row behind it.
     clipped = runs.join(tops, "table_id", "left").select(
         "*",
-        F.least("source_last_sync_version", "top").alias("hi_version"),
-        F.least("prev_version", "top").alias("lo_version"),
+        F.when(
+            F.col("source_last_sync_version").isNotNull(), F.least("source_last_sync_version", "top")
+        ).alias("hi_version"),
+        F.when(F.col("prev_version").isNotNull(), F.least("prev_version", "top")).alias("lo_version"),
     )
     with_totals = clipped.join(
         totals.select("table_id", F.col("version").alias("hi_version"), F.col("total").alias("hi_total")),
