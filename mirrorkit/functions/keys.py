@@ -40,14 +40,6 @@ def with_masked_keys(df: DataFrame, keys_col: str = "key_columns") -> DataFrame:
     )
 
 
-def key_match(left: DataFrame, right: DataFrame) -> Column:
-    """Null-safe equality of ``table_id`` and all masked key columns."""
-    cond = left["table_id"] == right["table_id"]
-    for k in KEY_COLUMNS:
-        cond = cond & left[k].eqNullSafe(right[k])
-    return cond
-
-
 def group_keys() -> list[str]:
     return ["table_id", *KEY_COLUMNS]
 

@@ -201,11 +201,29 @@ def run_details(ledger: DataFrame, start: dt.datetime, end: dt.datetime) -> Data
     )
 
 
-def runs_for_ids(ledger: DataFrame, run_ids: list[str]) -> DataFrame:
-    """Ledger rows of the given run ids (the summary of one sync call)."""
+def runs_for_ids(ledger: DataFrame, run_ids: list[str] | DataFrame) -> DataFrame:
+    """Ledger rows of the given run ids: a list, or a DataFrame with a ``sync_id`` column."""
+    if isinstance(run_ids, DataFrame):
+        return ledger.join(run_ids.select("sync_id").distinct(), "sync_id", "left_semi")
     return ledger.where(F.col("sync_id").isin(run_ids))
 
 
+def summarise_runs(ledger: DataFrame, run_ids: list[str] | DataFrame, full_summary: bool = False) -> DataFrame:
+    """What one sync call reports: its runs slowest first, or with every ledger column newest first."""
+    runs = runs_for_ids(ledger, run_ids)
+    if full_summary:
+        return runs.orderBy(F.desc_nulls_last("completion_time"), "sync_id")
+    return runs.select(
+        "sync_id",
+        "status",
+        "source_table",
+        "target_table",
+        "num_affected_rows",
+        duration_seconds(F.col("started_time"), F.col("completion_time")).alias("duration_seconds"),
+        "message",
+    ).orderBy(F.desc_nulls_last("duration_seconds"), "sync_id")
+
+
 def unfinished_runs(ledger: DataFrame) -> DataFrame:
     """Runs still ``STARTED``, and whether a later run of the same target replaced them."""
     latest = ledger.groupBy("target_table").agg(F.max("started_time").alias("latest_start"))

@@ -19,7 +19,7 @@ from mirrorkit.functions.keys import group_keys, join_on_keys
 from mirrorkit.operators.changes import UPSERT_WINS, keyed, last_changes
 from mirrorkit.operators.versions import distinct_versions
 from mirrorkit.schema import DELETE, PAYLOAD, UPSERTS
-from mirrorkit.session import materialize_small
+from mirrorkit.session import stage
 
 
 def version_ranges(versions: DataFrame, through: str = "newest", after: str = "0") -> DataFrame:
@@ -152,11 +152,11 @@ class MergePlan:
         ranges: DataFrame,
         tie: str = UPSERT_WINS,
     ):
-        self.ranges = ranges = materialize_small(ranges, "ranges")
+        self.ranges = ranges = stage(ranges, "ranges")
         base_keyed = keyed(base.join(ranges.select("table_id"), "table_id", "left_semi"), keys)
         feed_keyed = keyed(in_range(feed, ranges), keys)
-        last = materialize_small(last_changes(feed_keyed, tie), "net")
-        self.tables = materialize_small(mergeable_tables(base_keyed, last, versions, ranges), "tables")
+        last = stage(last_changes(feed_keyed, tie), "net")
+        self.tables = stage(mergeable_tables(base_keyed, last, versions, ranges), "tables")
         ok = self.tables.select("table_id")
         self.base = base_keyed.join(ok, "table_id", "left_semi")
         self.feed = feed_keyed.join(ok, "table_id", "left_semi")

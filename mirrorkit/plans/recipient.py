@@ -40,7 +40,7 @@ from mirrorkit.operators.merge import MergePlan
 from mirrorkit.operators.versions import distinct_versions
 from mirrorkit.plans.replication import Source
 from mirrorkit.schema import LEDGER_EVENT_SCHEMA, PAYLOAD, PAYLOAD_SCHEMA
-from mirrorkit.session import materialize_small
+from mirrorkit.session import stage
 from mirrorkit.sources.tables import Store
 
 MODES = ("linked", "full", "incremental")
@@ -172,7 +172,7 @@ class Recipient:
             F.col("target_path").alias("prior_path"),
         )
         runs = runs.join(prior, ["share", "source_table", "target_table"], "left")
-        return materialize_small(runs.withColumn("sync_type", F.lit(mode)), "runs")
+        return stage(runs.withColumn("sync_type", F.lit(mode)), "runs")
 
     def start(self, runs: DataFrame) -> None:
         """Append one ``STARTED`` event per run."""
@@ -254,7 +254,7 @@ class Recipient:
                 *[F.lit(None).cast("long").alias(c) for c in ("num_updated_rows", "num_deleted_rows", "num_inserted_rows")],
                 F.lit(None).cast("boolean").alias("merged_ok"),
             )
-        return materialize_small(out.fillna(0, ["rows"]), "written")
+        return stage(out.fillna(0, ["rows"]), "written")
 
     def finish(self, source: Source, runs: DataFrame, written: DataFrame) -> None:
         """Append one outcome event per run: ``SUCCESS`` with counters, path and version, or ``FAILED``."""

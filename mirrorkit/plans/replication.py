@@ -22,7 +22,7 @@ from mirrorkit.operators.merge import MergePlan, version_ranges
 from mirrorkit.operators.versions import distinct_versions, newest_versions
 from mirrorkit.schema import DELETE, PAYLOAD, UPSERTS
 from mirrorkit.sources.feed import feed_through_newest
-from mirrorkit.session import materialize_small
+from mirrorkit.session import stage
 from mirrorkit.sources.tables import Store
 
 HALF_WAY = "floor(newest / 2)"
@@ -51,7 +51,7 @@ class Source:
     @cached_property
     def keys(self) -> DataFrame:
         """``table_id, key_columns``, computed once: every keyed step joins it."""
-        return materialize_small(K.table_keys(self.resolved_keys), "keys")
+        return stage(K.table_keys(self.resolved_keys), "keys")
 
     @cached_property
     def feed(self) -> DataFrame:

@@ -42,24 +42,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the checkpoint folder and cut its lineage.
+def stage(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Compute ``df`` once into a Parquet table under the checkpoint folder and read it back.
 
     Used where a derived result feeds several later steps (the per-table
-    keys, version ranges, reduced changes): without it every reference
-    would re-run the whole derivation, and a lost executor would replay a
-    long lineage instead of re-reading reliable files.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-def materialize_small(df: DataFrame, label: str = "stage") -> DataFrame:
-    """Like :func:`materialize`, for small control results (one row per table).
-
-    The result is written as Parquet under the checkpoint folder and read
-    back, so the optimizer sees its real size and broadcasts it into joins
-    with the large feed instead of shuffling the feed.
+    keys, version ranges, mergeable tables, reduced net changes): without
+    it every reference would re-run the whole derivation, and a lost
+    executor would replay a long lineage instead of re-reading reliable
+    files. One write computes it once (an eager ``checkpoint()`` of an
+    uncached plan computes it twice), and the read-back carries real file
+    sizes, so a small result is broadcast into joins with the large feed
+    instead of the feed being shuffled.
     """
     path = new_work_dir(df.sparkSession, label)
     df.write.parquet(path)
