@@ -83,7 +83,8 @@ def quarantine_feed(spark: SparkSession, folder: str, out_dir: str) -> tuple[str
     """
     store = Store(spark, folder)
     checked_path = f"{out_dir}/checked"
-    FC.validate_feed(store.changes, store.versions).write.partitionBy("reason").parquet(checked_path)
+    checked = FC.validate_feed(store.changes, store.versions)
+    checked.hint("rebalance", "reason").write.partitionBy("reason").parquet(checked_path)
     checked = spark.read.parquet(checked_path)
     valid_path, quarantine_path = f"{out_dir}/valid", f"{out_dir}/quarantine"
     FC.valid(checked).write.parquet(valid_path)

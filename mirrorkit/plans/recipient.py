@@ -232,9 +232,11 @@ class Recipient:
         rows = pieces[0]
         for p in pieces[1:]:
             rows = rows.unionByName(p)
-        rows.select("table_id", *PAYLOAD, F.col("sync_id").alias("run_id")).write.mode("append").partitionBy(
-            "run_id"
-        ).parquet(self.data_path)
+        # Rebalancing by run lets adaptive execution gather each replica into
+        # few files and split a large replica over several tasks by size.
+        rows.select("table_id", *PAYLOAD, F.col("sync_id").alias("run_id")).hint("rebalance", "run_id").write.mode(
+            "append"
+        ).partitionBy("run_id").parquet(self.data_path)
         written = (
             self.replicas()
             .join(runs.select(F.col("sync_id").alias("run_id")), "run_id", "left_semi")

@@ -38,7 +38,9 @@ RECEIVED_SCHEMA = T.StructType(CHANGE_SCHEMA.fields + [T.StructField("batch", T.
 
 
 def _overwrite_partitions(df: DataFrame, path: str, *cols: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path)
+    df.hint("rebalance", *cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        *cols
+    ).parquet(path)
 
 
 def _fingerprints(versions: DataFrame) -> DataFrame:

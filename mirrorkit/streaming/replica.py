@@ -100,9 +100,9 @@ def stream_replica(
         ranges = todo.select("table_id", F.coalesce("applied", F.lit(0)).alias("after"), F.col("ready").alias("through"))
         plan = src.plan_for_ranges(base, ranges)
         run_id = F.concat(F.lit(tag), F.col("table_id").cast("string"))
-        plan.replica().select("table_id", *PAYLOAD, run_id.alias("run_id")).write.mode("append").partitionBy(
-            "run_id"
-        ).parquet(rec.data_path)
+        plan.replica().select("table_id", *PAYLOAD, run_id.alias("run_id")).hint("rebalance", "run_id").write.mode(
+            "append"
+        ).partitionBy("run_id").parquet(rec.data_path)
         m = plan.metrics().join(plan.tables.select("table_id", "through"), "table_id")
         rec.append(
             m.select(
