@@ -151,12 +151,16 @@ class MergePlan:
         versions: DataFrame,
         ranges: DataFrame,
         tie: str = UPSERT_WINS,
+        exclude_conflicts: bool = True,
     ):
         self.ranges = ranges = stage(ranges, "ranges")
         base_keyed = keyed(base.join(ranges.select("table_id"), "table_id", "left_semi"), keys)
         feed_keyed = keyed(in_range(feed, ranges), keys)
         last = stage(last_changes(feed_keyed, tie), "net")
-        self.tables = stage(mergeable_tables(base_keyed, last, versions, ranges), "tables")
+        # Without exclusion a conflicting key takes its greatest row: right
+        # for a partial range whose conflict a later version resolves.
+        judged = last if exclude_conflicts else last.where(F.lit(False))
+        self.tables = stage(mergeable_tables(base_keyed, judged, versions, ranges), "tables")
         ok = self.tables.select("table_id")
         self.base = base_keyed.join(ok, "table_id", "left_semi")
         self.feed = feed_keyed.join(ok, "table_id", "left_semi")

@@ -197,7 +197,9 @@ class Recipient:
             )
         )
 
-    def write_data(self, source: Source, runs: DataFrame, contents: DataFrame | None = None) -> DataFrame:
+    def write_data(
+        self, source: Source, runs: DataFrame, contents: DataFrame | None = None, exclude_conflicts: bool = True
+    ) -> DataFrame:
         """Write every full copy and merge of ``runs`` in one job; return per-run outcomes.
 
         Full copies take ``contents`` (``table_id`` + payload), by default the
@@ -224,6 +226,7 @@ class Recipient:
                     F.col("checkpoint_version").alias("after"),
                     F.col("source_version").alias("through"),
                 ),
+                exclude_conflicts,
             )
             merged_tables = plan.tables.select("table_id")
             merged = plan.replica().select("table_id", *PAYLOAD).join(merge_runs.select("sync_id", "table_id"), "table_id")
@@ -320,6 +323,83 @@ class Recipient:
             )
         )
 
+    def catch_up(self, source: Source, goals: DataFrame, batch_versions: int = 5) -> DataFrame:
+        """Merge replicas forward at most ``batch_versions`` versions per batch until each reaches its goal.
+
+        ``goals`` holds ``share, source_table, target_table, table_id, goal``;
+        each target must already have a checkpoint. Every batch is one merge
+        of all lagging tables and records one ``SUCCESS`` event per table, the
+        checkpoint, before the next batch starts; a stopped catch-up resumes
+        from the last recorded batch. A table whose batch fails stops there.
+        Returns one row per table and batch with the batch's counters.
+        """
+        names = ["share", "source_table", "target_table"]
+        goals = stage(goals.select(*names, "table_id", "goal"), "goals")
+        stuck = None
+        batches = []
+        digest = F.substring(F.sha2(F.concat_ws("\u0001", *names), 256), 1, 16)
+        while True:
+            ck = self.checkpoints().select(
+                *names, "checkpoint_version", F.col("target_path").alias("prior_path")
+            )
+            behind = goals.join(ck, names).where(F.col("checkpoint_version") < F.col("goal"))
+            if stuck is not None:
+                behind = behind.join(stuck, names, "left_anti")
+            runs = stage(
+                behind.select(
+                    *names,
+                    "table_id",
+                    F.concat(F.lit(uuid.uuid4().hex + "-"), digest).alias("sync_id"),
+                    F.lit("ok").alias("name_status"),
+                    F.lit("merge").alias("action"),
+                    F.lit("behind").alias("reason"),
+                    "checkpoint_version",
+                    F.least(F.col("checkpoint_version") + batch_versions, F.col("goal")).alias("source_version"),
+                    "prior_path",
+                    F.lit("incremental").alias("sync_type"),
+                ),
+                "batch",
+            )
+            if runs.limit(1).count() == 0:
+                break
+            self.start(runs)
+            self.finish(source, runs, self.write_data(source, runs, exclude_conflicts=False))
+            outcome = self.ledger().join(runs.select("sync_id"), "sync_id", "left_semi")
+            failed = outcome.where(F.col("status") == "FAILED").select(*names)
+            stuck = failed if stuck is None else stage(stuck.unionByName(failed), "stuck")
+            batches.append(
+                runs.select(
+                    "sync_id",
+                    F.lit(len(batches) + 1).alias("batch"),
+                    F.col("checkpoint_version").alias("from_version"),
+                    F.col("source_version").alias("to_version"),
+                )
+            )
+        if not batches:
+            return self.spark.createDataFrame(
+                [], "table_id bigint, batch int, from_version bigint, to_version bigint, num_updated_rows bigint, "
+                "num_deleted_rows bigint, num_inserted_rows bigint, rows_after bigint"
+            )
+        done = batches[0]
+        for b in batches[1:]:
+            done = done.unionByName(b)
+        sizes = self.replicas().groupBy(F.col("run_id").alias("sync_id")).agg(F.count(F.lit(1)).alias("rows_after"))
+        return (
+            self.ledger()
+            .join(done, "sync_id")
+            .join(sizes, "sync_id", "left")
+            .select(
+                "table_id",
+                "batch",
+                "from_version",
+                "to_version",
+                "num_updated_rows",
+                "num_deleted_rows",
+                "num_inserted_rows",
+                F.coalesce(F.col("rows_after"), F.lit(0)).alias("rows_after"),
+            )
+        )
+
     def sync(self, source: Source, mode: str, shares: list[str] | None = None, prefix: str = "") -> DataFrame:
         """Sync every table of the given shares (all shares when ``None``); return the runs' ledger rows.
 

@@ -76,10 +76,10 @@ class Source:
         ranges = version_ranges(self.versions, through=through, after=after)
         return MergePlan(base if base is not None else self.base, self.feed, self.keys, self.versions, ranges, tie)
 
-    def plan_for_ranges(self, base: DataFrame, ranges: DataFrame) -> MergePlan:
+    def plan_for_ranges(self, base: DataFrame, ranges: DataFrame, exclude_conflicts: bool = True) -> MergePlan:
         """A merge of ``base`` (table_id + payload) over explicit ``table_id, after, through`` ranges."""
         r = ranges.select("table_id", F.col("through").alias("newest"), "after", "through")
-        return MergePlan(base, self.feed, self.keys, self.versions, r)
+        return MergePlan(base, self.feed, self.keys, self.versions, r, exclude_conflicts=exclude_conflicts)
 
     @cached_property
     def latest(self) -> MergePlan:
