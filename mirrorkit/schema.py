@@ -118,6 +118,26 @@ VERSION_SCHEMA = T.StructType(
     ]
 )
 
+KEY_SPEC_SCHEMA = T.StructType(
+    [
+        T.StructField("spec_id", T.LongType()),
+        T.StructField("share", T.StringType()),
+        T.StructField("table_ref", T.StringType()),
+        T.StructField("key_list", T.StringType()),
+        T.StructField("given_at", T.TimestampType()),
+    ]
+)
+
+TARGET_CATALOG_SCHEMA = T.StructType(
+    [
+        T.StructField("target_table", T.StringType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("location", T.StringType()),
+        T.StructField("created_at", T.TimestampType()),
+        T.StructField("source_table", T.StringType()),
+    ]
+)
+
 SNAPSHOT_SCHEMA = T.StructType(
     [T.StructField("table_id", T.LongType()), T.StructField("snapshot_version", T.LongType())]
     + PAYLOAD_SCHEMA.fields

@@ -12,6 +12,28 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+from mirrorkit.schema import (
+    CHANGE_SCHEMA,
+    KEY_SPEC_SCHEMA,
+    LEDGER_EVENT_SCHEMA,
+    MEMBERSHIP_SCHEMA,
+    SNAPSHOT_SCHEMA,
+    TARGET_CATALOG_SCHEMA,
+    VERSION_SCHEMA,
+)
+
+KNOWN_SCHEMAS = {
+    "share_members": MEMBERSHIP_SCHEMA,
+    "table_versions": VERSION_SCHEMA,
+    "key_specs": KEY_SPEC_SCHEMA,
+    "snapshot_rows": SNAPSHOT_SCHEMA,
+    "change_rows": CHANGE_SCHEMA,
+    "sync_events": LEDGER_EVENT_SCHEMA,
+    "target_catalog": TARGET_CATALOG_SCHEMA,
+}
 
 TABLES = (
     "share_members",
@@ -24,9 +46,20 @@ TABLES = (
 )
 
 
+# Id and version columns are 64-bit everywhere; folders partitioned by them
+# would otherwise read back with whatever width partition discovery infers.
+LONG_COLUMNS = ("table_id", "version", "snapshot_version", "_commit_version", "seq", "spec_id")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Read table ``name`` stored as ``<folder>/<name>.parquet`` (a file or a partitioned folder)."""
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    types = dict(df.dtypes)
+    if all(types.get(c, "bigint") == "bigint" for c in LONG_COLUMNS):
+        return df
+    return df.select(
+        *[F.col(c).cast("bigint").alias(c) if c in LONG_COLUMNS and types[c] != "bigint" else F.col(c) for c in df.columns]
+    )
 
 
 @dataclass
@@ -37,7 +70,13 @@ class Store:
     folder: str
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.folder, name)
+        """A table of the store; a table not written yet reads as empty with its known schema."""
+        try:
+            return read_table(self.spark, self.folder, name)
+        except AnalysisException:
+            if name not in KNOWN_SCHEMAS:
+                raise
+            return self.spark.createDataFrame([], KNOWN_SCHEMAS[name])
 
     @property
     def members(self) -> DataFrame:
