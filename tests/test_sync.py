@@ -117,7 +117,7 @@ def test_published_versions_prune_partitions(spark, small, tmp_path):
     store = Store(spark, small)
     provider = Provider(spark, str(tmp_path / "p"))
     provider.publish_snapshots(store.snapshots.select("table_id", "snapshot_version", *PAYLOAD), store.versions)
-    data = spark.read.parquet(str(tmp_path / "p" / "data")).where(F.col("snapshot_version") == 0)
+    data = spark.read.parquet(str(tmp_path / "p" / "snapshot_rows.parquet")).where(F.col("snapshot_version") == 0)
     assert "PartitionFilters: [isnotnull(snapshot_version" in _plan(data)
 
 
