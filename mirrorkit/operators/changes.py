@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mirrorkit.functions.keys import KEY_COLUMNS, group_keys, join_on_keys, with_masked_keys
+from mirrorkit.functions.keys import group_keys, join_on_keys, with_masked_keys
 from mirrorkit.functions.rows import comparable, unpack
 from mirrorkit.schema import CHANGE_SCHEMA, DELETE, INSERT, PAYLOAD, POSTIMAGE, PREIMAGE, UPSERTS
 
@@ -173,7 +173,6 @@ def dml_changes(
 
 
 __all__ = [
-    "KEY_COLUMNS",
     "capture_changes",
     "change_conflicts",
     "dml_changes",

@@ -36,7 +36,6 @@ from mirrorkit.functions.names import qualified
 from mirrorkit.operators import keys as K
 from mirrorkit.operators import ledger as L
 from mirrorkit.operators import refresh as R
-from mirrorkit.operators.merge import MergePlan
 from mirrorkit.operators.versions import distinct_versions
 from mirrorkit.plans.replication import Source
 from mirrorkit.schema import LEDGER_EVENT_SCHEMA, PAYLOAD, PAYLOAD_SCHEMA
