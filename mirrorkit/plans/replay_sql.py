@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for replays, batch catch-up and table edits.
+"""Expected-result SQL (DuckDB) for replays, batch catch-up and table edits.
 
 These state results by brute force — every table at every version, every
 key against every earlier change — as a check of the Spark plans, which

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the replication jobs, used by the tests.
+"""Expected-result SQL (DuckDB) for the replication jobs, used by the tests.
 
 It states each result directly with windows and ``EXISTS`` over the raw
 tables, as an independent check of the Spark plans in

@@ -1,4 +1,4 @@
-"""Comparison helpers: run reference SQL in DuckDB and compare with Spark results."""
+"""Comparison helpers: run expected-result SQL in DuckDB and compare with Spark results."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Report and replication jobs against their reference SQL, on regular and odd data."""
+"""Report and replication jobs against their expected-result SQL, on regular and odd data."""
 
 import pytest
 
@@ -65,12 +65,12 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, data_root, job, sql, ordered, which):
+def test_job_matches_expected_sql(spark, data_root, job, sql, ordered, which):
     folder = f"{data_root}/{which}"
     assert_same(job(spark, folder), folder, sql, ordered)
 
 
-def test_net_changes_matches_reference_sql(spark, sf001):
+def test_net_changes_matches_expected_sql(spark, sf001):
     # Two different deletes of one key in one version may be reported either
     # way, so the comparison runs on the regular data only.
     assert_same(replication.net_changes(spark, sf001), sf001, replication_sql.NET_CHANGES_SQL)
