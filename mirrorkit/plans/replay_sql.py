@@ -7,7 +7,7 @@ carry state forward with one window per key instead.
 
 from __future__ import annotations
 
-from mirrorkit.plans.replication_sql import _K, _cols, _newest, _replica, _same
+from mirrorkit.plans.replication_sql import _K, _cols, _half, _newest, _replica, _same
 from mirrorkit.schema import KEYABLE, PAYLOAD
 
 _KB = ", ".join(f"b.k_{c}" for c in KEYABLE)
@@ -87,3 +87,43 @@ DML_DELETE_CHANGES_SQL = _replica(_newest) + _STAND_IN + f"""
 SELECT table_id, {', '.join(PAYLOAD)}, 'delete' AS _change_type, _commit_version
 FROM stand_in WHERE amount < 0
 """
+
+# Both the half-way and the newest replica, each as its own nested query.
+_BOTH = f"""
+half_ok AS ({_replica(_half)} SELECT table_id, through AS from_version FROM ok),
+half_rows AS ({_replica(_half)} SELECT * FROM replica),
+new_ok AS ({_replica(_newest)} SELECT table_id, through AS to_version FROM ok),
+new_rows AS ({_replica(_newest)} SELECT * FROM replica),
+both_ok AS (SELECT * FROM half_ok JOIN new_ok USING (table_id)),
+o AS (SELECT * FROM half_rows WHERE table_id IN (SELECT table_id FROM both_ok)),
+n AS (SELECT * FROM new_rows WHERE table_id IN (SELECT table_id FROM both_ok))"""
+
+EGRESS_COMPARISON_SQL = f"""
+WITH {_BOTH},
+full_rows AS (SELECT table_id, count(*) AS c FROM n GROUP BY table_id),
+inc AS (
+  SELECT b.table_id, count(*) AS c FROM both_ok b JOIN change_rows r ON r.table_id = b.table_id
+  WHERE r._commit_version > b.from_version AND r._commit_version <= b.to_version GROUP BY b.table_id)
+SELECT b.table_id, CAST(coalesce(f.c, 0) AS BIGINT) AS full_copy_rows, CAST(coalesce(i.c, 0) AS BIGINT) AS incremental_rows,
+       CASE WHEN coalesce(f.c, 0) > 0 THEN 1 - coalesce(i.c, 0) / f.c END AS saving
+FROM both_ok b LEFT JOIN full_rows f USING (table_id) LEFT JOIN inc i USING (table_id)
+"""
+
+SNAPSHOT_DIFF_BETWEEN_VERSIONS_SQL = f"""
+WITH {_BOTH},
+pairs AS (
+  SELECT o.table_id, {_cols('o')}, {', '.join(f'n.{c} AS n_{c}' for c in PAYLOAD)}
+  FROM o JOIN n ON {_same('o', 'n')}
+  WHERE ({_cols('o')}) IS DISTINCT FROM ({_cols('n')})),
+diff AS (
+  SELECT n.table_id, {_cols('n')}, 'insert' AS _change_type FROM n
+  WHERE NOT EXISTS (SELECT 1 FROM o WHERE {_same('o', 'n')})
+  UNION ALL
+  SELECT o.table_id, {_cols('o')}, 'delete' FROM o WHERE NOT EXISTS (SELECT 1 FROM n WHERE {_same('o', 'n')})
+  UNION ALL
+  SELECT p.table_id, {_cols('p')}, 'update_preimage' FROM pairs p
+  UNION ALL
+  SELECT p.table_id, {', '.join(f'p.n_{c}' for c in PAYLOAD)}, 'update_postimage' FROM pairs p)
+SELECT d.table_id, b.from_version, b.to_version, {_cols('d')}, d._change_type
+FROM diff d JOIN both_ok b USING (table_id)
+"""

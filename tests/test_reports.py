@@ -45,6 +45,8 @@ CASES = [
     (replication.catch_up_in_batches, replay_sql.CATCH_UP_IN_BATCHES_SQL, False),
     (replication.dml_update_changes, replay_sql.DML_UPDATE_CHANGES_SQL, False),
     (replication.dml_delete_changes, replay_sql.DML_DELETE_CHANGES_SQL, False),
+    (replication.egress_comparison, replay_sql.EGRESS_COMPARISON_SQL, False),
+    (replication.snapshot_diff_between_versions, replay_sql.SNAPSHOT_DIFF_BETWEEN_VERSIONS_SQL, False),
     (feed_reports.change_counts_by_version, feed_stats.CHANGE_COUNTS_BY_VERSION_SQL, False),
     (feed_reports.table_change_totals, feed_stats.TABLE_CHANGE_TOTALS_SQL, False),
     (feed_reports.null_key_changes, feed_stats.NULL_KEY_CHANGES_SQL, False),
