@@ -258,7 +258,36 @@ class Recipient:
                 *[F.lit(None).cast("long").alias(c) for c in ("num_updated_rows", "num_deleted_rows", "num_inserted_rows")],
                 F.lit(None).cast("boolean").alias("merged_ok"),
             )
-        return stage(out.fillna(0, ["rows"]), "written")
+        return stage(out.fillna(0, ["rows"]).withColumn("error", F.lit(None).cast("string")), "written")
+
+    def write_isolated(self, source: Source, runs: DataFrame) -> DataFrame:
+        """:meth:`write_data` for all runs in one job; if that job fails, one job per run.
+
+        The common case costs one job for the whole sync. When it fails, each
+        table is written on its own, reading only that table's rows, so a
+        table whose data cannot be read or written fails alone (its
+        ``error`` is logged) and the others succeed.
+        """
+        try:
+            return self.write_data(source, runs)
+        except Exception:
+            pieces, errors = [], []
+            writing = runs.where(F.col("action").isin("full", "merge")).select("sync_id", "table_id").collect()
+            for row in writing:
+                one = runs.where(F.col("sync_id") == row["sync_id"])
+                try:
+                    pieces.append(self.write_data(source.only([row["table_id"]]), one))
+                except Exception as exc:  # logged as this run's failure; the other runs go on
+                    errors.append((row["sync_id"], str(exc).strip().splitlines()[0][:1000]))
+            failed = self.spark.createDataFrame(
+                [(sync_id, None, None, None, None, None, None, None, error) for sync_id, error in errors],
+                "sync_id string, table_id bigint, action string, rows bigint, num_updated_rows bigint, "
+                "num_deleted_rows bigint, num_inserted_rows bigint, merged_ok boolean, error string",
+            )
+            written = failed
+            for piece in pieces:
+                written = piece.unionByName(written, allowMissingColumns=True)
+            return written
 
     def finish(self, source: Source, runs: DataFrame, written: DataFrame) -> None:
         """Append one outcome event per run: ``SUCCESS`` with counters, path and version, or ``FAILED``."""
@@ -271,8 +300,9 @@ class Recipient:
         )
         j = runs.join(written.drop("table_id", "action"), "sync_id", "left").join(started, "sync_id", "left")
         action = F.col("action")
-        merge_failed = (action == "merge") & ~F.coalesce(F.col("merged_ok"), F.lit(False))
-        failed = (action == "reject") | merge_failed
+        errored = F.col("error").isNotNull() if "error" in written.columns else F.lit(False)
+        merge_failed = (action == "merge") & ~F.coalesce(F.col("merged_ok"), F.lit(False)) & ~errored
+        failed = (action == "reject") | merge_failed | errored
         rows = F.coalesce(F.col("rows"), F.lit(0)).cast("long")
         path = (
             F.when(action == "link", F.lit(LINK_PREFIX + source.store.folder))
@@ -294,7 +324,8 @@ class Recipient:
             .when(action == "skip", F.lit(0)),
         }
         message = (
-            F.when(action == "reject", F.concat(F.lit("target name collides after cleaning: "), F.col("target_table")))
+            F.when(errored, F.col("error"))
+            .when(action == "reject", F.concat(F.lit("target name collides after cleaning: "), F.col("target_table")))
             .when(merge_failed, F.lit("feed cannot be merged: conflicting upserts for one key in one version"))
             .when(action == "link", F.lit("linked to the shared table"))
             .when(action == "full", F.concat(F.lit("copied in full ("), F.col("reason"), F.lit(")")))
@@ -407,7 +438,7 @@ class Recipient:
         """
         runs = self.plan_runs(source, mode, shares, prefix)
         self.start(runs)
-        written = self.write_data(source, runs)
+        written = self.write_isolated(source, runs)
         self.finish(source, runs, written)
         return self.ledger().join(runs.select("sync_id"), "sync_id", "left_semi")
 

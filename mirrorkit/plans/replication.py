@@ -76,6 +76,13 @@ class Source:
         ranges = version_ranges(self.versions, through=through, after=after)
         return MergePlan(base if base is not None else self.base, self.feed, self.keys, self.versions, ranges, tie)
 
+    def only(self, table_ids: list[int]) -> "Source":
+        """This source restricted to some tables, with the filter applied at every scan."""
+        versions = None
+        if self._versions is not None:
+            versions = self._versions.where(F.col("table_id").isin(list(table_ids)))
+        return Source(self.store.only(table_ids), versions)
+
     def plan_for_ranges(self, base: DataFrame, ranges: DataFrame, exclude_conflicts: bool = True) -> MergePlan:
         """A merge of ``base`` (table_id + payload) over explicit ``table_id, after, through`` ranges."""
         r = ranges.select("table_id", F.col("through").alias("newest"), "after", "through")

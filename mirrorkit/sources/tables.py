@@ -78,6 +78,10 @@ class Store:
                 raise
             return self.spark.createDataFrame([], KNOWN_SCHEMAS[name])
 
+    def only(self, table_ids: list[int]) -> "Store":
+        """The same store restricted to some tables; the filter reaches each scan."""
+        return TableSubset(self.spark, self.folder, base=self, table_ids=tuple(table_ids))
+
     @property
     def members(self) -> DataFrame:
         return self.table("share_members")
@@ -105,3 +109,17 @@ class Store:
     @property
     def targets(self) -> DataFrame:
         return self.table("target_catalog")
+
+
+@dataclass
+class TableSubset(Store):
+    """A store seen through a fixed set of table ids (control tables without ids pass whole)."""
+
+    base: Store | None = None
+    table_ids: tuple[int, ...] = ()
+
+    def table(self, name: str) -> DataFrame:
+        df = self.base.table(name)
+        if "table_id" not in df.columns:
+            return df
+        return df.where(F.col("table_id").isin(list(self.table_ids)))

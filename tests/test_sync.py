@@ -129,3 +129,23 @@ def test_published_versions_prune_partitions(spark, small, tmp_path):
 def test_no_python_in_plans(spark, small, job):
     plan = _plan(job(spark, small))
     assert "Python" not in plan
+
+
+class BrokenStore(Store):
+    """A store whose rows of table 7 cannot be read: a made-up fault for the test."""
+
+    def table(self, name):
+        df = super().table(name)
+        if name not in ("snapshot_rows", "change_rows"):
+            return df
+        fault = F.when(F.col("table_id") == 7, F.raise_error(F.lit("unreadable table 7"))).otherwise(F.col("holder"))
+        return df.withColumn("holder", fault)
+
+
+def test_a_broken_table_fails_alone(spark, small, tmp_path):
+    src = Source(BrokenStore(spark, small))
+    runs = Recipient(spark, str(tmp_path / "r")).sync(src, "full", ["ops_core"]).collect()
+    bad = [r for r in runs if r["table_id"] == 7]
+    assert len(bad) == 1 and bad[0]["status"] == "FAILED" and "unreadable table 7" in bad[0]["message"]
+    others = [r for r in runs if r["table_id"] != 7]
+    assert others and all(r["status"] == "SUCCESS" for r in others)
