@@ -111,6 +111,36 @@ class Recipient:
         run_id = row["target_path"].rsplit("run_id=", 1)[1]
         return self.replicas().where(F.col("run_id") == run_id).drop("run_id")
 
+    def register_views(self) -> list[str]:
+        """Point one view per current target at its latest successful run; return the view names.
+
+        A copied target becomes ``CREATE OR REPLACE VIEW db.table`` over its
+        replica folder, so each new run repoints it and readers never see a
+        half-written copy. A linked target's rows are computed from the
+        source when read, so it becomes a session view named
+        ``db__table``. Databases are created under the recipient's root.
+        """
+        names = []
+        for row in self.checkpoints().select("target_table", "sync_type", "target_path").collect():
+            db, _, table = row["target_table"].partition(".")
+            if row["sync_type"] == "linked":
+                name = f"{db}__{table}"
+                self.table(row["target_table"]).createOrReplaceTempView(name)
+            else:
+                name = f"`{db}`.`{table}`"
+                location = f"{self.root.rstrip('/')}/catalog/{db}.db"
+                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{location}'")
+                columns = ", ".join(["table_id", *PAYLOAD])
+                run_id = row["target_path"].rsplit("run_id=", 1)[1]
+                # Reading the replica dataset with a run filter prunes to the
+                # run's folder and still works for an empty replica.
+                self.spark.sql(
+                    f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} "
+                    f"FROM parquet.`{self.data_path}` WHERE run_id = '{run_id}'"
+                )
+            names.append(name)
+        return names
+
     # -- writing ------------------------------------------------------------------
 
     def append(self, events: DataFrame) -> None:
