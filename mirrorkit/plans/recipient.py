@@ -121,11 +121,16 @@ class Recipient:
         ``db__table``. Databases are created under the recipient's root.
         """
         names = []
-        for row in self.checkpoints().select("target_table", "sync_type", "target_path").collect():
+        linked_sources: dict[str, DataFrame] = {}
+        for row in self.checkpoints().select("target_table", "sync_type", "target_path", "table_id").collect():
             db, _, table = row["target_table"].partition(".")
             if row["sync_type"] == "linked":
                 name = f"{db}__{table}"
-                self.table(row["target_table"]).createOrReplaceTempView(name)
+                folder = row["target_path"][len(LINK_PREFIX):]
+                if folder not in linked_sources:
+                    linked_sources[folder] = Source(Store(self.spark, folder)).current_contents()
+                contents = linked_sources[folder]
+                contents.where(F.col("table_id") == row["table_id"]).createOrReplaceTempView(name)
             else:
                 name = f"`{db}`.`{table}`"
                 location = f"{self.root.rstrip('/')}/catalog/{db}.db"
