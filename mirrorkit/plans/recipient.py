@@ -122,7 +122,8 @@ class Recipient:
         """
         names = []
         linked_sources: dict[str, DataFrame] = {}
-        for row in self.checkpoints().select("target_table", "sync_type", "target_path", "table_id").collect():
+        current = self.checkpoints().where(F.col("target_table").isNotNull())
+        for row in current.select("target_table", "sync_type", "target_path", "table_id").collect():
             db, _, table = row["target_table"].partition(".")
             if row["sync_type"] == "linked":
                 name = f"{db}__{table}"
@@ -199,6 +200,14 @@ class Recipient:
                 ),
                 F.lit(None).cast("long").alias("checkpoint_version"),
             )
+        # A shared table with a null schema or table name has no local name.
+        unnamed = F.col("target_table").isNull()
+        runs = runs.withColumns(
+            {
+                "action": F.when(unnamed, "reject").otherwise(F.col("action")),
+                "reason": F.when(unnamed, "no_name").otherwise(F.col("reason")),
+            }
+        )
         prior = self.checkpoints().select(
             "share",
             "source_table",
@@ -360,6 +369,10 @@ class Recipient:
         }
         message = (
             F.when(errored, F.col("error"))
+            .when(
+                (action == "reject") & F.col("target_table").isNull(),
+                F.lit("shared table has no schema or table name to map to a local target"),
+            )
             .when(action == "reject", F.concat(F.lit("target name collides after cleaning: "), F.col("target_table")))
             .when(merge_failed, F.lit("feed cannot be merged: conflicting upserts for one key in one version"))
             .when(action == "link", F.lit("linked to the shared table"))

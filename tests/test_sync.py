@@ -149,3 +149,12 @@ def test_a_broken_table_fails_alone(spark, small, tmp_path):
     assert len(bad) == 1 and bad[0]["status"] == "FAILED" and "unreadable table 7" in bad[0]["message"]
     others = [r for r in runs if r["table_id"] != 7]
     assert others and all(r["status"] == "SUCCESS" for r in others)
+
+
+def test_an_unnamed_table_is_rejected_and_views_still_register(spark, odd, tmp_path):
+    rec = Recipient(spark, str(tmp_path / "r"))
+    runs = rec.sync(Source(Store(spark, odd)), "full").collect()
+    unnamed = [r for r in runs if r["target_table"] is None]
+    assert unnamed and all(r["status"] == "FAILED" and "no schema or table name" in r["message"] for r in unnamed)
+    views = rec.register_views()
+    assert len(views) == len([r for r in runs if r["status"] == "SUCCESS"])
