@@ -95,8 +95,14 @@ class Recipient:
         return self.checkpoints().select("target_table").distinct()
 
     def replica_rows(self, run_ids: DataFrame) -> DataFrame:
-        """Rows of the replicas written by the given runs (``run_id`` column)."""
-        return self.replicas().join(run_ids.select("run_id").distinct(), "run_id", "left_semi")
+        """Rows of the replicas written by the given runs (``run_id`` column).
+
+        The ids (one per table of a sync) become a literal filter on the
+        ``run_id`` partition column, so only those runs' folders are listed
+        and read, however many replicas the root has accumulated.
+        """
+        ids = [r["run_id"] for r in run_ids.select("run_id").distinct().collect() if r["run_id"] is not None]
+        return self.replicas().where(F.col("run_id").isin(ids))
 
     def table(self, target: str) -> DataFrame:
         """The current contents of a local target, following its latest successful run."""
@@ -284,8 +290,7 @@ class Recipient:
             "append"
         ).partitionBy("run_id").parquet(self.data_path)
         written = (
-            self.replicas()
-            .join(runs.select(F.col("sync_id").alias("run_id")), "run_id", "left_semi")
+            self.replica_rows(runs.select(F.col("sync_id").alias("run_id")))
             .groupBy(F.col("run_id").alias("sync_id"))
             .agg(F.count(F.lit(1)).alias("rows"))
         )
@@ -461,7 +466,11 @@ class Recipient:
         done = batches[0]
         for b in batches[1:]:
             done = done.unionByName(b)
-        sizes = self.replicas().groupBy(F.col("run_id").alias("sync_id")).agg(F.count(F.lit(1)).alias("rows_after"))
+        sizes = (
+            self.replica_rows(done.select(F.col("sync_id").alias("run_id")))
+            .groupBy(F.col("run_id").alias("sync_id"))
+            .agg(F.count(F.lit(1)).alias("rows_after"))
+        )
         return (
             self.ledger()
             .join(done, "sync_id")

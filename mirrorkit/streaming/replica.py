@@ -144,7 +144,7 @@ def current_replicas(spark, root: str) -> DataFrame:
         F.col("applied") == F.col("ready")
     )
     return (
-        rec.replicas()
+        rec.replica_rows(current.select("run_id"))
         .join(current.select("table_id", "run_id"), ["table_id", "run_id"], "left_semi")
         .select("table_id", *PAYLOAD)
     )
