@@ -111,11 +111,14 @@ def _latest_adds(members: DataFrame) -> DataFrame:
     )
 
 
-def share_contents(members: DataFrame) -> DataFrame:
-    """Tables each share holds now: latest add with no later covering remove.
+def share_contents(members: DataFrame, share: str | None = None) -> DataFrame:
+    """Tables each share (or only ``share``) holds now: latest add with no later covering remove.
 
-    Columns: share, catalog, schema, table, table_id.
+    Columns: share, catalog, schema, table, table_id. A remove never covers
+    another share, so filtering by share first gives the same rows.
     """
+    if share is not None:
+        members = members.where(F.col("share") == share)
     adds = _latest_adds(members)
     last_remove = (
         _removes(members)

@@ -26,9 +26,9 @@ REPORT_END = dt.datetime(2026, 4, 1, tzinfo=UTC)
 # -- membership ---------------------------------------------------------------
 
 
-def share_contents(spark: SparkSession, folder: str) -> DataFrame:
-    """Discovery: the tables each share holds now."""
-    return M.share_contents(Store(spark, folder).members)
+def share_contents(spark: SparkSession, folder: str, share: str | None = None) -> DataFrame:
+    """Discovery: the tables each share (or one share) holds now."""
+    return M.share_contents(Store(spark, folder).members, share)
 
 
 def share_contents_as_of(spark: SparkSession, folder: str, as_of: dt.datetime = AUDIT_MOMENT) -> DataFrame:
