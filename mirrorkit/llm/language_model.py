@@ -28,7 +28,7 @@ from mirrorkit.session import new_work_dir, stage
 #: Ends every text and precedes every first word; no word holds white space.
 END = b"\n"
 CHARS_AT_ONCE = 1 << 22
-SHARD_BYTES = 1 << 24
+SHARD_BYTES = 1 << 23
 
 
 @dataclass
@@ -107,7 +107,7 @@ def _count_words(texts: DataFrame, model: Model) -> None:
 
     def store(group: pd.DataFrame) -> pd.DataFrame:
         shard = group["shard"].iloc[0]
-        hashes, counts = read_records(group, 1)
+        hashes, counts = read_records(group)
         save(model.folder, f"words-{shard}", hashes)
         save(model.folder, f"counts-{shard}", counts[:, 0])
         return pd.DataFrame({"shard": [shard], "words": [len(hashes)], "tokens": [counts.sum()]})
@@ -135,7 +135,7 @@ def _count_pairs(texts: DataFrame, model: Model) -> DataFrame:
 
     def store(group: pd.DataFrame) -> pd.DataFrame:
         shard = group["shard"].iloc[0]
-        pairs, counts = read_records(group, 1)
+        pairs, counts = read_records(group)
         counts = counts[:, 0]
         save(model.folder, f"pairs-{shard}", pairs)
         save(model.folder, f"pair_counts-{shard}", counts.astype(np.uint32 if counts.max() < 1 << 32 else np.uint64))
@@ -158,7 +158,7 @@ def _summarise(contexts: DataFrame, model: Model) -> None:
 
     def store(group: pd.DataFrame) -> pd.DataFrame:
         shard = group["shard"].iloc[0]
-        words, sums = read_records(group, 5)
+        words, sums = read_records(group)
         table = np.zeros((model.word_shards[shard], 5))
         table[words.astype(np.int64) - first[shard]] = sums
         spared = table[:, 1:4] @ np.array(model.pair_discounts[1:])

@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 
-RECORD = "shard bigint, keys binary, sums binary"
+RECORD = "shard bigint, keys binary, sums array<binary>"
 KEYS_AT_ONCE = 1 << 22
 
 
@@ -30,12 +30,16 @@ def merge(keys: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Bytes grouped by significance: the many zero ones compress away in the shuffle."""
-    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Unsigned numbers in as few bytes each as the largest needs; their number of bytes comes first."""
+    width = (int(values.max(initial=0)).bit_length() + 7) // 8 or 1
+    return bytes([width]) + np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
 
 def unpack(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
+    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    values = np.zeros((planes.shape[1], 8), np.uint8)
+    values[:, : data[0]] = planes.T
+    return values.view(np.uint64).ravel()
 
 
 def records(
@@ -67,14 +71,14 @@ def _by_shard(keys: np.ndarray, sums: np.ndarray, shard_of) -> pd.DataFrame:
     found, starts = np.unique(shards[order], return_index=True)
     rows = []
     for shard, at in zip(found, np.split(order, starts[1:])):
-        rows.append((int(shard), pack(np.diff(keys[at], prepend=np.uint64(0))), pack(sums[at].T)))
+        rows.append((int(shard), pack(np.diff(keys[at], prepend=np.uint64(0))), [pack(column) for column in sums[at].T]))
     return pd.DataFrame(rows, columns=["shard", "keys", "sums"])
 
 
-def read_records(group: pd.DataFrame, columns: int) -> tuple[np.ndarray, np.ndarray]:
+def read_records(group: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The merged keys and sums of one shard's records."""
     keys = [np.cumsum(unpack(k), dtype=np.uint64) for k in group["keys"]]
-    sums = [unpack(s).view(np.int64).reshape(columns, -1).T for s in group["sums"]]
+    sums = [np.stack([unpack(column) for column in s], axis=1).view(np.int64) for s in group["sums"]]
     return merge(np.concatenate(keys), np.concatenate(sums))
 
 

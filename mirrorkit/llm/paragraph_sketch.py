@@ -9,19 +9,21 @@ many differ for the cells, larger sketches are made.
 from __future__ import annotations
 
 import re
-import struct
 from base64 import b64encode
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 from zlib import crc32
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CELLS = 24
-KEY = (1 << 64) - 1
+GROWTH = 16
+MIXER = np.uint64(0x9E3779B97F4A7C15)
 #: Paragraphs are cut after sentences, and longer ones after words that the words themselves select.
 _SENTENCE = re.compile(r"[^.!?\n]*(?:[.!?]+\s*|\n\s*|$)")
 LONG_CHARS = 160
@@ -46,78 +48,79 @@ def paragraphs(text: str) -> Iterator[str]:
 
 
 @lru_cache(4)
-def digests(text: str) -> frozenset[int]:
+def digests(text: str) -> np.ndarray:
     """A 64-bit digest for each paragraph; repeats are numbered and so digests of their own."""
     times: dict[str, int] = {}
-    found = set()
+    found = []
     for part in paragraphs(text):
         times[part] = n = times.get(part, 0) + 1
-        found.add(xxhash.xxh64_intdigest(part, n))
-    return frozenset(found)
-
-
-def _cells(key: int, size: int) -> tuple[int, int, int]:
-    """A cell in each third of the sketch."""
-    third = size // 3
-    return key % third, third + (key >> 20) % third, 2 * third + (key >> 40) % third
-
-
-def _checked(key: int) -> int:
-    """The digest with 32 check bits above it, which tell one digest from a sum of several."""
-    return key | (key * 0x9E3779B97F4A7C15 & KEY) >> 32 << 64
-
-
-def sketch(keys: frozenset[int], size: int = CELLS) -> tuple[list[int], list[int]]:
-    """The number of digests in each cell, and their exclusive or."""
-    counts, sums = [0] * size, [0] * size
-    for key in keys:
-        value = _checked(key)
-        for cell in _cells(key, size):
-            counts[cell] += 1
-            sums[cell] ^= value
-    return counts, sums
-
-
-def peel(first: tuple[list[int], list[int]], second: tuple[list[int], list[int]]) -> tuple[set[int], set[int]] | None:
-    """The digests only the first and only the second sketch has, or None if there are too many."""
-    counts = [a - b for a, b in zip(first[0], second[0])]
-    sums = [a ^ b for a, b in zip(first[1], second[1])]
-    size, only = len(counts), {1: set(), -1: set()}
-    ready = [cell for cell in range(size) if counts[cell] in only]
-    while ready:
-        cell = ready.pop()
-        sign, value = counts[cell], sums[cell]
-        if sign not in only or value != _checked(key := value & KEY):
-            continue
-        only[sign].add(key)
-        for other in _cells(key, size):
-            counts[other] -= sign
-            sums[other] ^= value
-            if counts[other] in only:
-                ready.append(other)
-    return None if any(sums) or any(counts) else (only[1], only[-1])
-
-
-def differing(first: frozenset[int], second: frozenset[int]) -> tuple[set[int], set[int]]:
+        found.append(xxhash.xxh64_intdigest(part, n))
+    return np.unique(np.array(found, np.uint64))
+
+
+def _checks(keys: np.ndarray) -> np.ndarray:
+    """32 bits that tell one digest from the exclusive or of several."""
+    return keys * MIXER >> np.uint64(32)
+
+
+@dataclass
+class Sketch:
+    """In each cell, the number of digests and the exclusive or of them and of their check bits."""
+
+    counts: np.ndarray
+    keys: np.ndarray
+    checks: np.ndarray
+
+    @classmethod
+    def of(cls, keys: np.ndarray, size: int = CELLS) -> Sketch:
+        empty = cls(np.zeros(size, np.int64), np.zeros(size, np.uint64), np.zeros(size, np.uint64))
+        empty.add(keys, np.ones(len(keys), np.int64))
+        return empty
+
+    def add(self, keys: np.ndarray, times: np.ndarray) -> None:
+        """Put digests into one cell in each third; adding one again with its negative count takes it out."""
+        third, checks = np.uint64(len(self.counts) // 3), _checks(keys)
+        for n in range(3):
+            cells = ((keys >> np.uint64(20 * n)) % third + np.uint64(n) * third).astype(np.int64)
+            np.add.at(self.counts, cells, times)
+            np.bitwise_xor.at(self.keys, cells, keys)
+            np.bitwise_xor.at(self.checks, cells, checks)
+
+    def __sub__(self, other: Sketch) -> Sketch:
+        return Sketch(self.counts - other.counts, self.keys ^ other.keys, self.checks ^ other.checks)
+
+    def peel(self) -> tuple[np.ndarray, np.ndarray] | None:
+        """Empty a difference: the digests only the first and only the second has, or None if too many are left."""
+        only = {1: [], -1: []}
+        while (single := np.flatnonzero((np.abs(self.counts) == 1) & (_checks(self.keys) == self.checks))).size:
+            keys, at = np.unique(self.keys[single], return_index=True)
+            signs = self.counts[single[at]]
+            for sign, found in only.items():
+                found.append(keys[signs == sign])
+            self.add(keys, -signs)
+        if self.counts.any() or self.keys.any():
+            return None
+        return tuple(np.sort(np.concatenate([*found, np.zeros(0, np.uint64)])) for found in only.values())
+
+    def __str__(self) -> str:
+        cells = np.rec.fromarrays((self.counts, self.keys, self.checks), dtype="<u2,<u8,<u4")
+        return b64encode(cells.tobytes()).decode()
+
+
+def differing(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The digests only one of them has, from sketches of growing size."""
     size = CELLS
-    while (found := peel(sketch(first, size), sketch(second, size))) is None:
-        size *= 4
+    while (found := (Sketch.of(first, size) - Sketch.of(second, size)).peel()) is None:
+        size *= GROWTH
     return found
 
 
-def as_text(keys: frozenset[int]) -> str:
-    """A text's smallest sketch, written out."""
-    counts, sums = sketch(keys)
-    return b64encode(b"".join(struct.pack("<HQI", n & 0xFFFF, v & KEY, v >> 64) for n, v in zip(counts, sums))).decode()
-
-
 def fingerprint(text: Column | str) -> Column:
     """The sketch of each whole text as a string; equal texts have equal ones, null counts as empty."""
 
     @F.pandas_udf("string")
     def sketched(texts: pd.Series) -> pd.Series:
-        return pd.Series([as_text(digests(t or "")) for t in texts], dtype=object)
+        return pd.Series([str(Sketch.of(digests(t or ""))) for t in texts], dtype=object)
 
     return sketched(text)
 
@@ -135,8 +138,8 @@ def compare(first: Column | str, second: Column | str) -> Column:
         for one, other in zip(ones, others):
             a, b = digests(one or ""), digests(other or "")
             only_a, only_b = differing(a, b)
-            alike = 1 - (len(only_a) + len(only_b)) / (len(a) + len(b)) if a or b else 1.0
-            rows.append((alike, *([k - (k >> 63 << 64) for k in sorted(keys)] for keys in (only_a, only_b))))
+            alike = 1 - (len(only_a) + len(only_b)) / (len(a) + len(b)) if len(a) + len(b) else 1.0
+            rows.append((alike, only_a.view(np.int64), only_b.view(np.int64)))
         return pd.DataFrame(rows, columns=["likeness", "only_first", "only_second"])
 
     return F.pandas_udf(compared, "likeness double, only_first array<bigint>, only_second array<bigint>")(first, second)

@@ -26,8 +26,7 @@ from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-CACHED_WORDS = 1 << 17
-CACHED_PAIRS = 1 << 19
+CACHED_WORDS = 1 << 18
 
 
 class PieceCodec:
@@ -43,12 +42,14 @@ class PieceCodec:
         if any(SPACE in piece.lstrip(SPACE) for piece in self.pieces):
             raise ValueError("the vocabulary has pieces that go beyond a word")
         self.bytes = [lib.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.automaton = ahocorasick.Automaton()
+        self.lengths = [len(self.names.get(i, "")) for i in range(size)]
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for piece, i in self.pieces.items():
-            self.automaton.add_word(piece, (len(piece), i))
+            self.automaton.add_word(piece, i)
         self.automaton.make_automaton()
         self.word = lru_cache(CACHED_WORDS)(self._encode_word)
-        self.fits = lru_cache(CACHED_PAIRS)(self._fits)
+        #: For each token before (-1: none), the pieces that may follow it and those that may not.
+        self.followers: dict[int, dict[int, bool]] = {i: {} for i in range(-1, size)}
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of a text without begin and end ids; null and empty texts have none."""
@@ -59,23 +60,32 @@ class PieceCodec:
         return np.array(ids, np.int32)
 
     def _encode_word(self, word: str) -> list[int]:
-        last: list[int | None] = [None] * (len(word) + 1)
-        for end, (length, piece) in self.automaton.iter(word):
-            if last[end + 1] is None and self.fits(last[end + 1 - length], piece):
+        lengths, followers = self.lengths, self.followers
+        last = [-1] * (len(word) + 1)
+        done = -1
+        for end, piece in self.automaton.iter(word):
+            if end == done:
+                continue
+            before = last[end + 1 - lengths[piece]]
+            if (fits := followers[before].get(piece)) is None:
+                fits = followers[before][piece] = self._fits(before, piece)
+            if fits:
                 last[end + 1] = piece
+                done = end
         ids, end = [], len(word)
         while end:
-            if (piece := last[end]) is None:  # no piece has this character: its bytes stand for it
+            if (piece := last[end]) < 0:  # no piece has this character: its bytes stand for it
                 ids += [self.bytes[b] for b in reversed(word[end - 1].encode())]
                 end -= 1
             else:
                 ids.append(piece)
-                end -= len(self.names[piece])
-        return ids[::-1]
+                end -= lengths[piece]
+        ids.reverse()
+        return ids
 
-    def _fits(self, before: int | None, piece: int) -> bool:
+    def _fits(self, before: int, piece: int) -> bool:
         """Whether merging the characters of both leaves exactly these two (or ``piece`` alone, after none)."""
-        tokens = [self.names[piece]] if before is None else [self.names[before], self.names[piece]]
+        tokens = [self.names[i] for i in (before, piece) if i >= 0]
         return self._merge("".join(tokens)) == tokens
 
     def _merge(self, text: str) -> list[str]:

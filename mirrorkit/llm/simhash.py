@@ -103,16 +103,11 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = 3, bucket_lim
     members: a tree for each of its connected parts, never all pairs.
     """
     spark = fingerprints.sparkSession
-    masks = {ALL_BITS: _halves(ALL_BITS, max_distance)}
-    free = fingerprints.select("fingerprint", F.lit(_signed(ALL_BITS)).alias("free"))
+    choices = F.array(*(F.lit(_signed(part)) for part in _halves(ALL_BITS, max_distance)))
+    members = fingerprints.select("fingerprint", F.explode(choices).alias("part"))
     found = None
-    while masks:
-        table = spark.createDataFrame(
-            [(_signed(wide), _signed(narrow)) for wide, parts in masks.items() for narrow in parts], "free bigint, part bigint"
-        )
-        members = free.join(F.broadcast(table), "free").select(
-            "fingerprint", "part", F.col("fingerprint").bitwiseAND(F.bitwise_not("part")).alias("block")
-        )
+    while True:
+        members = members.select("fingerprint", "part", F.col("fingerprint").bitwiseAND(F.bitwise_not("part")).alias("block"))
         sizes = stage(members.groupBy("part", "block").count().where("count > 1"), "block-sizes")
         small = members.join(sizes.where(F.col("count") <= bucket_limit), ["part", "block"], "left_semi")
         buckets = small.groupBy("part", "block").agg(F.collect_list("fingerprint").alias("members"))
@@ -121,10 +116,11 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = 3, bucket_lim
         full = sizes.where(F.col("count") > bucket_limit)
         if full.isEmpty():
             break
-        free = stage(
-            members.join(full, ["part", "block"], "left_semi").select("fingerprint", F.col("part").alias("free")), "full-blocks"
-        )
-        masks = {row.part & ALL_BITS: _halves(row.part & ALL_BITS, max_distance) for row in full.select("part").distinct().collect()}
+        wide = [row.part for row in full.select("part").distinct().collect()]
+        cut = [(part, _signed(half)) for part in wide for half in _halves(part & ALL_BITS, max_distance)]
+        again = members.join(full, ["part", "block"], "left_semi").withColumnRenamed("part", "wide")
+        members = again.join(F.broadcast(spark.createDataFrame(cut, "wide bigint, part bigint")), "wide")
+        members = stage(members.select("fingerprint", "part").distinct(), "full-blocks")
     return found.distinct()
 
 

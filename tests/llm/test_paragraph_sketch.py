@@ -1,22 +1,25 @@
 import random
 
-from mirrorkit.llm.paragraph_sketch import CELLS, compare, differing, digests, fingerprint, paragraphs, peel, sketch
+import numpy as np
+
+from mirrorkit.llm.paragraph_sketch import CELLS, Sketch, compare, differing, digests, fingerprint, paragraphs
 
 
 def test_peeling_recovers_what_differs():
     random.seed(8)
     for common, one, other in ((0, 0, 0), (500, 1, 0), (50, 4, 5), (10, 300, 40), (0, 2000, 2000)):
         keys = [random.getrandbits(64) for _ in range(common + one + other)]
-        first, second = frozenset(keys[: common + one]), frozenset(keys[:common] + keys[common + one :])
-        assert differing(first, second) == (first - second, second - first)
-    assert peel(sketch(first, CELLS), sketch(second, CELLS)) is None
+        first, second = np.array(keys[: common + one], np.uint64), np.array(keys[:common] + keys[common + one :], np.uint64)
+        found = [side.tolist() for side in differing(first, second)]
+        assert found == [sorted(keys[common : common + one]), sorted(keys[common + one :])]
+    assert (Sketch.of(first, CELLS) - Sketch.of(second, CELLS)).peel() is None
 
 
 def test_paragraphs_leave_nothing_out():
     for text in ("", "a", "One. Two!\n\nThree", "word " * 500, "x" * 999, ". . .\n\n", " a  b " * 60 + "end."):
         assert "".join(paragraphs(text)).replace(" ", "") == text.replace(" ", "")
     text = " ".join(f"w{i}" for i in range(2000))
-    assert len(digests(text) ^ digests(text.replace("w1000 ", "changed "))) <= 4
+    assert len(np.setxor1d(digests(text), digests(text.replace("w1000 ", "changed ")))) <= 4
 
 
 def test_likeness(spark):
