@@ -12,7 +12,6 @@ import re
 from base64 import b64encode
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -47,7 +46,6 @@ def paragraphs(text: str) -> Iterator[str]:
             yield " ".join(held)
 
 
-@lru_cache(4)
 def digests(text: str) -> np.ndarray:
     """A 64-bit digest for each paragraph; repeats are numbered and so digests of their own."""
     times: dict[str, int] = {}
@@ -115,31 +113,27 @@ def differing(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.nda
     return found
 
 
-def fingerprint(text: Column | str) -> Column:
-    """The sketch of each whole text as a string; equal texts have equal ones, null counts as empty."""
+def compare(text: Column | str, *versions: Column | str) -> Column:
+    """Fingerprints of each whole text and of its other versions, and what they share.
 
-    @F.pandas_udf("string")
-    def sketched(texts: pd.Series) -> pd.Series:
-        return pd.Series([str(Sketch.of(digests(t or ""))) for t in texts], dtype=object)
-
-    return sketched(text)
-
-
-def compare(first: Column | str, second: Column | str) -> Column:
-    """What two versions of each document share, by their sketches.
-
-    A struct of ``likeness``, the share of both texts' paragraphs that the
-    other has too (0 to 1; two empty texts: 1), and the digests that
-    ``only_first`` and ``only_second`` have. Null counts as empty.
+    A struct of ``fingerprints``, the smallest sketch of the text and of each
+    version as strings, which are equal for equal texts, and for each
+    version: ``likeness``, the share of both texts' paragraphs that the other
+    has too (0 to 1; two empty texts: 1), and the digests of paragraphs that
+    were ``removed`` from the text and ``added`` to it. Null counts as empty.
     """
 
-    def compared(ones: pd.Series, others: pd.Series) -> pd.DataFrame:
+    def compared(*texts: pd.Series) -> pd.DataFrame:
         rows = []
-        for one, other in zip(ones, others):
-            a, b = digests(one or ""), digests(other or "")
-            only_a, only_b = differing(a, b)
-            alike = 1 - (len(only_a) + len(only_b)) / (len(a) + len(b)) if len(a) + len(b) else 1.0
-            rows.append((alike, only_a.view(np.int64), only_b.view(np.int64)))
-        return pd.DataFrame(rows, columns=["likeness", "only_first", "only_second"])
-
-    return F.pandas_udf(compared, "likeness double, only_first array<bigint>, only_second array<bigint>")(first, second)
+        for own, *others in zip(*texts):
+            own, *others = (digests(t or "") for t in (own, *others))
+            changes = [differing(own, other) for other in others]
+            likeness = [
+                1 - (len(removed) + len(added)) / max(len(own) + len(other), 1) for other, (removed, added) in zip(others, changes)
+            ]
+            removed, added = ([change[side].view(np.int64) for change in changes] for side in (0, 1))
+            rows.append(([str(Sketch.of(keys)) for keys in (own, *others)], likeness, removed, added))
+        return pd.DataFrame(rows, columns=["fingerprints", "likeness", "removed", "added"])
+
+    kind = "fingerprints array<string>, likeness array<double>, removed array<array<bigint>>, added array<array<bigint>>"
+    return F.pandas_udf(compared, kind).asNondeterministic()(text, *versions)

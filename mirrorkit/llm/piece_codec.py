@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
 import ahocorasick
@@ -26,7 +28,20 @@ from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-CACHED_WORDS = 1 << 18
+CACHED_WORDS = 1 << 19
+
+
+class _Words(dict):
+    """The ids, as bytes, of words encoded so far; starts anew when full."""
+
+    def __init__(self, encode: Callable[[str], list[int]]) -> None:
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        ids = self[word] = array("i", self.encode(word)).tobytes()
+        return ids
 
 
 class PieceCodec:
@@ -47,17 +62,14 @@ class PieceCodec:
         for piece, i in self.pieces.items():
             self.automaton.add_word(piece, i)
         self.automaton.make_automaton()
-        self.word = lru_cache(CACHED_WORDS)(self._encode_word)
+        self.words = _Words(self._encode_word)
         #: For each token before (-1: none), the pieces that may follow it and those that may not.
         self.followers: dict[int, dict[int, bool]] = {i: {} for i in range(-1, size)}
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of a text without begin and end ids; null and empty texts have none."""
-        ids: list[int] = []
-        if text:
-            for word in _WORD.findall(SPACE + text.replace(" ", SPACE)):
-                ids += self.word(word)
-        return np.array(ids, np.int32)
+        words = _WORD.findall(SPACE + text.replace(" ", SPACE)) if text else ()
+        return np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32)
 
     def _encode_word(self, word: str) -> list[int]:
         lengths, followers = self.lengths, self.followers
@@ -116,7 +128,8 @@ def encode(text: Column | str, model: bytes) -> Column:
         codec = _codec(model)
         return pd.Series([codec.encode(t) for t in texts])
 
-    return ids(text)
+    # Else Spark would encode again for every place in which the ids are used.
+    return ids.asNondeterministic()(text)
 
 
 def decode(ids: Column | str, model: bytes) -> Column:

@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from mirrorkit.llm.paragraph_sketch import CELLS, Sketch, compare, differing, digests, fingerprint, paragraphs
+from mirrorkit.llm.paragraph_sketch import CELLS, Sketch, compare, differing, digests, paragraphs
 
 
 def test_peeling_recovers_what_differs():
@@ -27,8 +27,9 @@ def test_likeness(spark):
     half = text[: len(text) // 2]
     rows = [(text, text), (text, half), (text, None), (None, ""), ("same. same. same.", "same. same."), ("a", "b")]
     table = spark.createDataFrame(rows, "one string, other string")
-    found = table.select(compare("one", "other").alias("c"), fingerprint("one").alias("a"), fingerprint("other").alias("b")).collect()
-    likeness = [r.c.likeness for r in found]
+    found = [r.c for r in table.select(compare("one", "other", "one").alias("c")).collect()]
+    likeness = [r.likeness[0] for r in found]
     assert likeness[0] == 1 and 0.6 < likeness[1] < 0.7 and likeness[2:4] == [0, 1] and 0 < likeness[4] < 1 and likeness[5] == 0
-    assert [r.a == r.b for r in found] == [True, False, False, True, False, False]
-    assert len(found[2].c.only_first) == 100 and found[2].c.only_second == []
+    assert [r.fingerprints[0] == r.fingerprints[1] for r in found] == [True, False, False, True, False, False]
+    assert all(r.fingerprints[0] == r.fingerprints[2] and r.likeness[1] == 1 for r in found)
+    assert len(found[2].removed[0]) == 100 and found[2].added[0] == []
