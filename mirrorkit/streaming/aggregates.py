@@ -63,45 +63,43 @@ def stream_run_ledger(events: DataFrame, out: str, checkpoint: str, available_no
     return _start(folded, "update", handle, checkpoint, available_now)
 
 
-def stream_change_counts_hourly(
-    changes: DataFrame, out: str, checkpoint: str, max_lateness: str = "21 days", available_now: bool = True
-) -> StreamingQuery:
-    """Count changes per table and commit hour, including rows that arrive up to ``max_lateness`` late.
-
-    Exact repeats are dropped with state kept for ``max_lateness``; windows
-    stay open for the same time, so late rows still land in their hour.
-    Each micro-batch upserts the hours it changed.
+def stream_change_counts_hourly(changes: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Count changes per table and commit hour, however late they arrive.
+
+    Exact repeats count once. Instead of the rows, their digests are kept in
+    ``{out}-rows``, by day; each micro-batch counts only the hours that it
+    touched again. A replayed batch replaces its digests.
     """
-    row = comparable(changes, changes.columns)
-    t = F.col("_change_type")
-    counts = (
-        changes.withColumn("_row", row)
-        .withWatermark("_commit_timestamp", max_lateness)
-        .dropDuplicatesWithinWatermark(["_row"])
-        .groupBy("table_id", F.window("_commit_timestamp", "1 hour"))
-        .agg(
+    t, kept = F.col("_change_type"), f"{out}-rows"
+    row = F.to_json(comparable(changes, changes.columns), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+    hour = ["table_id", "window_start", "window_end", "day"]
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        if batch.isEmpty():
+            return
+        rows = batch.select("table_id", F.window("_commit_timestamp", "1 hour").alias("hour"), "_change_type", F.sha2(row, 256).alias("digest"))
+        rows = rows.select(
+            "table_id",
+            F.col("hour.start").alias("window_start"),
+            F.col("hour.end").alias("window_end"),
+            F.to_date("hour.start").alias("day"),
+            "_change_type",
+            "digest",
+        )
+        rows.distinct().write.mode("overwrite").partitionBy("day").parquet(f"{kept}/batch={epoch}")
+        read = batch.sparkSession.read
+        touched = read.parquet(f"{kept}/batch={epoch}").select(*hour).distinct()
+        known = read.parquet(kept).join(touched, hour, "left_semi").select(*hour, "_change_type", "digest").distinct()
+        counts = known.groupBy(*hour).agg(
             F.count_if(t == INSERT).alias("inserts"),
             F.count_if(t == DELETE).alias("deletes"),
             F.count_if(t == PREIMAGE).alias("preimages"),
             F.count_if(t == POSTIMAGE).alias("postimages"),
             F.count(F.lit(1)).alias("rows"),
         )
-    )
-
-    def handle(updated: DataFrame, epoch: int) -> None:
-        rows = updated.select(
-            "table_id",
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "inserts",
-            "deletes",
-            "preimages",
-            "postimages",
-            "rows",
-        )
-        upsert_epoch(rows, out, epoch, ["table_id", "window_start"])
+        upsert_epoch(counts.drop("day"), out, epoch, ["table_id", "window_start"])
 
-    return _start(counts, "update", handle, checkpoint, available_now)
+    return _start(changes.where("_commit_timestamp is not null"), "append", handle, checkpoint, available_now)
 
 
 __all__ = [

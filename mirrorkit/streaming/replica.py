@@ -22,6 +22,8 @@ so no version is ever applied twice.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -99,7 +101,8 @@ def stream_replica(
         )
         ranges = todo.select("table_id", F.coalesce("applied", F.lit(0)).alias("after"), F.col("ready").alias("through"))
         plan = src.plan_for_ranges(base, ranges)
-        run_id = F.concat(F.lit(tag), F.col("table_id").cast("string"))
+        # A replay after a stop must not add to what the stopped attempt wrote.
+        run_id = F.concat(F.lit(f"{tag}{uuid.uuid4().hex}-"), F.col("table_id").cast("string"))
         plan.replica().select("table_id", *PAYLOAD, run_id.alias("run_id")).hint("rebalance", "run_id").write.mode(
             "append"
         ).partitionBy("run_id").parquet(rec.data_path)

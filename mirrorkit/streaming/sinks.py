@@ -33,9 +33,9 @@ def stream_files(
 
 
 def latest_epoch(spark: SparkSession, out: str, before: int | None = None) -> int | None:
-    """The highest epoch written to ``out`` (below ``before`` when given), or None."""
+    """The highest epoch finished in ``out`` (below ``before`` when given), or None."""
     try:
-        epochs = spark.read.parquet(out).select("epoch")
+        epochs = spark.read.parquet(f"{out}-epochs")
     except AnalysisException:
         return None
     if before is not None:
@@ -54,8 +54,12 @@ def read_result(spark: SparkSession, out: str, schema: T.StructType | None = Non
 
 
 def write_epoch(df: DataFrame, out: str, epoch: int) -> None:
-    """Write the complete result of batch ``epoch``; a replay overwrites the same epoch."""
+    """Write the complete result of batch ``epoch``; a replay overwrites the same epoch.
+
+    Finished epochs are listed in ``{out}-epochs``, so that a result without rows counts too.
+    """
     df.write.mode("overwrite").parquet(f"{out}/epoch={epoch}")
+    df.sparkSession.range(epoch, epoch + 1, 1, 1).toDF("epoch").write.mode("append").parquet(f"{out}-epochs")
 
 
 def upsert_epoch(batch: DataFrame, out: str, epoch: int, keys: list[str]) -> None:

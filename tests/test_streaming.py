@@ -5,12 +5,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from helpers import spark_rows
+from mirrorkit.functions.rows import distinct_rows
 from mirrorkit.operators import feed_checks, ledger, membership
 from mirrorkit.plans import replication
 from mirrorkit.schema import CHANGE_SCHEMA, LEDGER_EVENT_SCHEMA, MEMBERSHIP_SCHEMA, VERSION_SCHEMA
 from mirrorkit.sources.tables import Store, read_table
 from mirrorkit.streaming import aggregates, quarantine, replica
-from mirrorkit.streaming.sinks import read_result, stream_files
+from mirrorkit.streaming.sinks import read_result, stream_files, write_epoch
 
 
 @pytest.fixture(scope="module")
@@ -91,3 +92,21 @@ def test_replica_stream(spark, small, tmp_path):
     run_twice(parts, stage, lambda: replica.stream_replica(
         stream_files(spark, stage, VERSION_SCHEMA, max_files=1), small, root, ck))
     same(replica.current_replicas(spark, root), replication.merge_changes(spark, small))
+
+
+def test_hourly_counts_keep_late_rows(spark, small, tmp_path):
+    """The oldest changes arrive last, months late."""
+    stage, out, ck = (str(tmp_path / x) for x in ("stage", "out", "ck"))
+    rows = read_table(spark, small, "change_rows").select(*[F.col(f.name).cast(f.dataType) for f in CHANGE_SCHEMA.fields])
+    early = F.col("_commit_timestamp") < "2026-03-01"
+    run_twice([rows.where(~early), rows.limit(50), rows.where(early), rows.limit(5)], stage, lambda: aggregates.stream_change_counts_hourly(
+        stream_files(spark, stage, CHANGE_SCHEMA, max_files=1), out, ck))
+    counted = read_result(spark, out).groupBy("table_id").agg(F.sum("rows").alias("rows"))
+    same(counted, distinct_rows(rows).where("_commit_timestamp is not null").groupBy("table_id").agg(F.count("*").alias("rows")))
+
+
+def test_a_result_without_rows_is_the_current_one(spark, tmp_path):
+    out = str(tmp_path / "out")
+    write_epoch(spark.range(3), out, 1)
+    write_epoch(spark.range(0), out, 2)
+    assert read_result(spark, out).count() == 0
