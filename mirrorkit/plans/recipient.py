@@ -169,9 +169,11 @@ class Recipient:
         if mode not in MODES:
             raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
         contents = source.contents
+        # Names collide across all shares, also those that this run leaves out.
+        mapping = K.target_name_mapping(contents, prefix)
         if shares is not None:
             contents = contents.where(F.col("share").isin(shares))
-        mapping = K.target_name_mapping(contents, prefix)
+            mapping = mapping.where(F.col("share").isin(shares))
         batch = uuid.uuid4().hex
         digest = F.substring(F.sha2(F.concat_ws("\u0001", "share", "schema", "table"), 256), 1, 16)
         runs = mapping.select(
@@ -247,15 +249,23 @@ class Recipient:
         )
 
     def write_data(
-        self, source: Source, runs: DataFrame, contents: DataFrame | None = None, exclude_conflicts: bool = True
+        self,
+        source: Source,
+        runs: DataFrame,
+        contents: DataFrame | None = None,
+        exclude_conflicts: bool = True,
+        attempt: str = "",
     ) -> DataFrame:
         """Write every full copy and merge of ``runs`` in one job; return per-run outcomes.
 
         Full copies take ``contents`` (``table_id`` + payload), by default the
         source's current contents. Returns ``sync_id, rows, merged_ok,
         num_updated_rows, num_deleted_rows, num_inserted_rows`` for the runs
-        that wrote data.
+        that wrote data, and ``data_id``, the run id its rows are stored under.
+        Another ``attempt`` at the same runs stores them apart from what a
+        failed one may have left.
         """
+        data_id = F.concat("sync_id", F.lit(attempt))
         full_runs = runs.where(F.col("action") == "full").select("sync_id", "table_id")
         copied = contents if contents is not None else source.best_known_contents()
         full_rows = copied.join(full_runs, "table_id")
@@ -286,17 +296,17 @@ class Recipient:
             rows = rows.unionByName(p)
         # Rebalancing by run lets adaptive execution gather each replica into
         # few files and split a large replica over several tasks by size.
-        rows.select("table_id", *PAYLOAD, F.col("sync_id").alias("run_id")).hint("rebalance", "run_id").write.mode(
+        rows.select("table_id", *PAYLOAD, data_id.alias("run_id")).hint("rebalance", "run_id").write.mode(
             "append"
         ).partitionBy("run_id").parquet(self.data_path)
         written = (
-            self.replica_rows(runs.select(F.col("sync_id").alias("run_id")))
-            .groupBy(F.col("run_id").alias("sync_id"))
+            self.replica_rows(runs.select(data_id.alias("run_id")))
+            .groupBy(F.col("run_id").alias("data_id"))
             .agg(F.count(F.lit(1)).alias("rows"))
         )
-        out = runs.where(F.col("action").isin("full", "merge")).select("sync_id", "table_id", "action").join(
-            written, "sync_id", "left"
-        )
+        out = runs.where(F.col("action").isin("full", "merge")).select(
+            "sync_id", "table_id", "action", data_id.alias("data_id")
+        ).join(written, "data_id", "left")
         if metrics is not None:
             out = out.join(metrics.drop("rows_before", "rows_after", "num_affected_rows"), "table_id", "left").join(
                 merged_tables.withColumn("merged_ok", F.lit(True)), "table_id", "left"
@@ -325,12 +335,12 @@ class Recipient:
             for row in writing:
                 one = runs.where(F.col("sync_id") == row["sync_id"])
                 try:
-                    pieces.append(self.write_data(source.only([row["table_id"]]), one))
+                    pieces.append(self.write_data(source.only([row["table_id"]]), one, attempt="-retry"))
                 except Exception as exc:  # logged as this run's failure; the other runs go on
-                    errors.append((row["sync_id"], str(exc).strip().splitlines()[0][:1000]))
+                    errors.append((row["sync_id"], str(exc) or type(exc).__name__))
             failed = self.spark.createDataFrame(
-                [(sync_id, None, None, None, None, None, None, None, error) for sync_id, error in errors],
-                "sync_id string, table_id bigint, action string, rows bigint, num_updated_rows bigint, "
+                [(sync_id, None, None, None, None, None, None, None, None, error) for sync_id, error in errors],
+                "sync_id string, data_id string, table_id bigint, action string, rows bigint, num_updated_rows bigint, "
                 "num_deleted_rows bigint, num_inserted_rows bigint, merged_ok boolean, error string",
             )
             written = failed
@@ -355,7 +365,7 @@ class Recipient:
         rows = F.coalesce(F.col("rows"), F.lit(0)).cast("long")
         path = (
             F.when(action == "link", F.lit(LINK_PREFIX + source.store.folder))
-            .when(action.isin("full", "merge"), F.concat(F.lit(self.data_path + "/run_id="), F.col("sync_id")))
+            .when(action.isin("full", "merge"), F.concat(F.lit(self.data_path + "/run_id="), F.col("data_id")))
             .when(action == "skip", F.col("prior_path"))
         )
         version = (
@@ -379,7 +389,7 @@ class Recipient:
                 F.lit("shared table has no schema or table name to map to a local target"),
             )
             .when(action == "reject", F.concat(F.lit("target name collides after cleaning: "), F.col("target_table")))
-            .when(merge_failed, F.lit("feed cannot be merged: conflicting upserts for one key in one version"))
+            .when(merge_failed, F.lit("feed cannot be merged exactly: a version without a feed, a repeated key, no usable key or conflicting upserts"))
             .when(action == "link", F.lit("linked to the shared table"))
             .when(action == "full", F.concat(F.lit("copied in full ("), F.col("reason"), F.lit(")")))
             .when(action == "merge", F.lit("merged the versions after the checkpoint"))

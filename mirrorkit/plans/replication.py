@@ -110,7 +110,9 @@ class Source:
         (no keys, a gap, a repeated key), its newest stored snapshot at or
         below its newest version: the most recent state the store holds."""
         known = self.current_contents()
-        covered = known.select("table_id").distinct()
+        fed = distinct_versions(self.versions).groupBy("table_id").agg(F.max(F.col("has_feed").cast("int")).alias("fed"))
+        # By what can be applied, not by rows: a table may have become empty.
+        covered = self.latest.tables.select("table_id").union(fed.where("fed = 0").select("table_id"))
         newest = distinct_versions(self.versions).groupBy("table_id").agg(F.max("version").alias("newest"))
         snaps = self.store.snapshots.join(newest, "table_id").where(F.col("snapshot_version") <= F.col("newest"))
         latest_snap = snaps.groupBy("table_id").agg(F.max("snapshot_version").alias("snapshot_version"))

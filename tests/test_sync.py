@@ -158,3 +158,33 @@ def test_an_unnamed_table_is_rejected_and_views_still_register(spark, odd, tmp_p
     assert unnamed and all(r["status"] == "FAILED" and "no schema or table name" in r["message"] for r in unnamed)
     views = rec.register_views()
     assert len(views) == len([r for r in runs if r["status"] == "SUCCESS"])
+
+
+def test_a_retry_does_not_double_rows(spark, small, tmp_path, monkeypatch):
+    """The first attempt stops after its rows were written."""
+    src = Source(Store(spark, small))
+    rec = Recipient(spark, str(tmp_path / "r"))
+    read, stops = rec.replica_rows, [True]
+
+    def stop_once(runs):
+        if stops and stops.pop():
+            raise RuntimeError("stopped")
+        return read(runs)
+
+    monkeypatch.setattr(rec, "replica_rows", stop_once)
+    share = src.contents.groupBy("share").count().orderBy("count", "share").first()["share"]
+    runs = [r for r in rec.sync(src, "full", [share]).collect() if r["status"] == "SUCCESS"]
+    expected = src.best_known_contents()
+    assert runs and not stops
+    for r in runs:
+        assert rec.table(r["target_table"]).count() == expected.where(F.col("table_id") == r["table_id"]).count() == r["num_affected_rows"]
+
+
+def test_names_collide_across_shares(spark, small, tmp_path):
+    """Syncing one share rejects what a sync of all would."""
+    src = Source(Store(spark, small))
+    rec = Recipient(spark, str(tmp_path / "r"))
+    every = {(r["share"], r["table_id"]): r["action"] for r in rec.plan_runs(src, "full").collect()}
+    for share in {share for share, _ in every}:
+        for r in rec.plan_runs(src, "full", [share]).collect():
+            assert r["action"] == every[share, r["table_id"]]
