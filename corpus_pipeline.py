@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirrorkit.llm import language_id, line_dedup, mixing, piece_codec, simhash
-from mirrorkit.llm.queries import documents
+from mirrorkit.llm.queries import documents, send_short_batches
 from mirrorkit.session import stage
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in no language: those without any letter, null and empty ones."""
+    send_short_batches(spark)
     found = language_id.identify("text", language_id.train(docs)).language
     return docs.where(found != language_id.UNKNOWN)
 
@@ -31,6 +32,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group of near duplicates. Rows that share an id stay or go together."""
+    send_short_batches(spark)
     groups = simhash.near_duplicates(docs, shingle_words=3, max_distance=3)
     first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first")).distinct()
     return docs.join(first, F.col("doc_id").eqNullSafe(F.col("first")), "left_semi")
@@ -43,6 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The token ids of every document."""
+    send_short_batches(spark)
     ids = piece_codec.encode("text", piece_codec.read_model())
     return docs.select("doc_id", "lang", "source", ids.alias("ids")).withColumn("n_tokens", F.size("ids"))
 

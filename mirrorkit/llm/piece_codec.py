@@ -21,7 +21,7 @@ from functools import lru_cache
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -123,10 +123,12 @@ def read_model(path: str | None = None) -> bytes:
 def encode(text: Column | str, model: bytes) -> Column:
     """The ids of each text, ``array<int>``. ``model`` is shipped to the workers."""
 
-    @F.pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("array<int>")
+    def ids(texts: pa.Array) -> pa.Array:
         codec = _codec(model)
-        return pd.Series([codec.encode(t) for t in texts])
+        rows = [codec.encode(text.as_py()) for text in texts]
+        ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+        return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *rows]))
 
     # Else Spark would encode again for every place in which the ids are used.
     return ids.asNondeterministic()(text)
@@ -135,9 +137,9 @@ def encode(text: Column | str, model: bytes) -> Column:
 def decode(ids: Column | str, model: bytes) -> Column:
     """The text each list of ids stands for; a null list gives an empty text."""
 
-    @F.pandas_udf("string")
-    def texts(lists: pd.Series) -> pd.Series:
+    @F.arrow_udf("string")
+    def texts(lists: pa.Array) -> pa.Array:
         library = _codec(model).library
-        return pd.Series([library.decode([] if i is None else i.tolist()) for i in lists])
+        return pa.array([library.decode(i.values.tolist() if i.is_valid else []) for i in lists], pa.string())
 
     return texts(ids)

@@ -11,7 +11,13 @@ from mirrorkit.llm import exact_dedup, language_id, language_model, line_dedup,
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
 
+def send_short_batches(spark: SparkSession) -> None:
+    """Let Python workers get at most 1,000 whole texts at once; Spark's 10,000 take hundreds of megabytes."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def documents(spark: SparkSession, folder: str) -> DataFrame:
+    send_short_batches(spark)
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
