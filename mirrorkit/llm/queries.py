@@ -53,7 +53,9 @@ def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page may be used, by rules on its address and its aliases."""
-    rules = spark.createDataFrame(URL_RULES, "host string, path string, action string")
+    names = ("host", "path", "action")
+    rules = F.array(*(F.struct(*(F.lit(v).alias(n) for n, v in zip(names, rule))) for rule in URL_RULES))
+    rules = spark.range(1).select(F.inline(rules))  # unlike local rows, this starts no Python worker
     pages = spark.read.parquet(f"{folder}/pages.parquet")
     return url_filter.judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
 
