@@ -208,20 +208,30 @@ def membership_intervals(members: DataFrame) -> DataFrame:
     )
 
 
-def remove_database_event(
-    members: DataFrame, share: str, catalog: str, database: str, by_user: Column | None = None
+def remove_event(
+    members: DataFrame,
+    share: str,
+    catalog: str | None = None,
+    database: str | None = None,
+    table: str | None = None,
+    by_user: Column | None = None,
 ) -> DataFrame:
-    """One ``remove`` event of scope ``database`` with ``seq`` above every existing event."""
+    """One ``remove`` event with ``seq`` above every existing event.
+
+    It covers all tables that have the given names: without a table the whole
+    database, without a database the whole catalog, without any the share.
+    """
+    scope = "table" if table is not None else "database" if database is not None else "catalog"
     next_seq = members.agg(F.coalesce(F.max("seq"), F.lit(0)) + 1).alias("seq")
     return next_seq.select(
         F.col(next_seq.columns[0]).cast("long").alias("seq"),
         F.lit(share).alias("share"),
         F.lit(catalog).alias("catalog"),
         F.lit(database).alias("db_name"),
-        F.lit(None).cast("string").alias("table_name"),
+        F.lit(table).alias("table_name"),
         F.lit(None).cast("long").alias("table_id"),
         F.lit("remove").alias("action"),
-        F.lit("database").alias("scope"),
+        F.lit(scope).alias("scope"),
         (by_user if by_user is not None else F.current_user()).alias("by_user"),
         F.current_timestamp().alias("event_time"),
     ).select([F.col(f.name).cast(f.dataType) for f in MEMBERSHIP_SCHEMA.fields])

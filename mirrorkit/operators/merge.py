@@ -7,7 +7,7 @@ join is one-to-one and a popular table cannot pile up in one task.
 
 All tables are merged in one job. Each table comes with a version range
 ``(after, through]``; a table is merged only when its range can be applied
-exactly (see :func:`mergeable_tables`).
+exactly (see :func:`judge_tables`).
 """
 
 from __future__ import annotations
@@ -81,22 +81,30 @@ def conflict_tables(last: DataFrame) -> DataFrame:
     return last.where(F.col("conflict")).select("table_id").distinct()
 
 
-def mergeable_tables(
-    base_keyed: DataFrame, last: DataFrame, versions: DataFrame, ranges: DataFrame
+def judge_tables(
+    base_keyed: DataFrame, last: DataFrame, versions: DataFrame, ranges: DataFrame, based: DataFrame
 ) -> DataFrame:
-    """Tables whose range can be merged exactly.
+    """``ranges`` with ``obstacle``: why a table's range cannot be merged exactly, null if it can.
 
-    Left out: a version in the range without a feed, a key repeated in the
-    base rows, or a key with conflicting upserts in the range. Only tables
-    with keys and base rows qualify.
+    ``based`` lists the tables that have keys and a base, which may be empty.
     """
-    with_base = base_keyed.select("table_id").distinct()
-    bad = (
-        feed_gaps_in_range(versions, ranges)
-        .unionByName(duplicate_key_tables(base_keyed))
-        .unionByName(conflict_tables(last))
+    causes = {
+        "a version without a change feed": feed_gaps_in_range(versions, ranges),
+        "a key that several rows have": duplicate_key_tables(base_keyed),
+        "conflicting upserts of a key": conflict_tables(last),
+    }
+    found = None
+    for cause, tables in causes.items():
+        tables = tables.withColumn("cause", F.lit(cause))
+        found = tables if found is None else found.unionByName(tables)
+    found = found.groupBy("table_id").agg(F.array_join(F.array_sort(F.collect_set("cause")), ", ").alias("found"))
+    based = based.select("table_id").distinct().withColumn("based", F.lit(True))
+    obstacle = F.when(F.col("based").isNull(), "no usable keys or no base rows").otherwise(F.col("found"))
+    return (
+        ranges.join(based, "table_id", "left")
+        .join(found, "table_id", "left")
+        .select(*ranges.columns, obstacle.alias("obstacle"))
     )
-    return ranges.join(with_base, "table_id").join(bad, "table_id", "left_anti")
 
 
 def merge(base_keyed: DataFrame, net: DataFrame) -> DataFrame:
@@ -140,7 +148,12 @@ class MergePlan:
 
     ``base`` holds each table's replica before the range (table_id +
     payload), ``feed`` the de-duplicated change rows, ``keys`` the key
-    columns per table and ``ranges`` the version range per table.
+    columns per table and ``ranges`` the version range per table. With
+    ``base_known`` every table of ``ranges`` has a base, be it an empty one;
+    otherwise a table without base rows has none.
+
+    ``tables`` are those that can be merged exactly, ``refused`` the others
+    with their ``obstacle``.
     """
 
     def __init__(
@@ -152,15 +165,20 @@ class MergePlan:
         ranges: DataFrame,
         tie: str = UPSERT_WINS,
         exclude_conflicts: bool = True,
+        base_known: bool = False,
     ):
         self.ranges = ranges = stage(ranges, "ranges")
         base_keyed = keyed(base.join(ranges.select("table_id"), "table_id", "left_semi"), keys)
         feed_keyed = keyed(in_range(feed, ranges), keys)
         last = stage(last_changes(feed_keyed, tie), "net")
-        # Without exclusion a conflicting key takes its greatest row: right
-        # for a partial range whose conflict a later version resolves.
-        judged = last if exclude_conflicts else last.where(F.lit(False))
-        self.tables = stage(mergeable_tables(base_keyed, judged, versions, ranges), "tables")
+        # Without exclusion a conflicting key takes its greatest row, but only
+        # short of the newest version: a later one may resolve the conflict.
+        final = ranges.where("through = newest").select("table_id")
+        judged_rows = last if exclude_conflicts else last.join(final, "table_id", "left_semi")
+        based = ranges.join(keys, "table_id", "left_semi") if base_known else base_keyed
+        judged = stage(judge_tables(base_keyed, judged_rows, versions, ranges, based), "tables")
+        self.tables = judged.where("obstacle IS NULL").drop("obstacle")
+        self.refused = judged.where("obstacle IS NOT NULL").select("table_id", "obstacle")
         ok = self.tables.select("table_id")
         self.base = base_keyed.join(ok, "table_id", "left_semi")
         self.feed = feed_keyed.join(ok, "table_id", "left_semi")

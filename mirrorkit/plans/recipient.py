@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -160,7 +161,9 @@ class Recipient:
             "append"
         ).parquet(self.ledger_path)
 
-    def plan_runs(self, source: Source, mode: str, shares: list[str] | None = None, prefix: str = "") -> DataFrame:
+    def plan_runs(
+        self, source: Source, mode: str, shares: list[str] | None = None, prefix: str = "", tables: list[str] | None = None
+    ) -> DataFrame:
         """One run per shared table, with its target, run id and action.
 
         Run ids are fixed here (a batch id and a digest of the table's
@@ -168,12 +171,12 @@ class Recipient:
         """
         if mode not in MODES:
             raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
-        contents = source.contents
         # Names collide across all shares, also those that this run leaves out.
-        mapping = K.target_name_mapping(contents, prefix)
+        mapping = K.target_name_mapping(source.contents, prefix)
         if shares is not None:
-            contents = contents.where(F.col("share").isin(shares))
             mapping = mapping.where(F.col("share").isin(shares))
+        if tables is not None:
+            mapping = mapping.where(qualified(F.col("schema"), F.col("table")).isin(tables))
         batch = uuid.uuid4().hex
         digest = F.substring(F.sha2(F.concat_ws("\u0001", "share", "schema", "table"), 256), 1, 16)
         runs = mapping.select(
@@ -189,7 +192,7 @@ class Recipient:
         if mode == "incremental":
             decisions = R.refresh_report(
                 mapping,
-                K.key_spec_resolution(contents, source.store.key_specs),
+                source.resolved_keys,
                 self.checkpoints(),
                 source.versions,
                 self.targets(),
@@ -259,31 +262,38 @@ class Recipient:
         """Write every full copy and merge of ``runs`` in one job; return per-run outcomes.
 
         Full copies take ``contents`` (``table_id`` + payload), by default the
-        source's current contents. Returns ``sync_id, rows, merged_ok,
-        num_updated_rows, num_deleted_rows, num_inserted_rows`` for the runs
-        that wrote data, and ``data_id``, the run id its rows are stored under.
+        source's current contents. Only the tables of these runs are read,
+        and nothing is when all are links or skips. Returns ``sync_id, rows,
+        merged_ok, num_updated_rows, num_deleted_rows, num_inserted_rows`` for
+        the runs that wrote data, ``error``, why a merge was refused, and
+        ``data_id``, the run id its rows are stored under.
         Another ``attempt`` at the same runs stores them apart from what a
         failed one may have left.
         """
         data_id = F.concat("sync_id", F.lit(attempt))
-        full_runs = runs.where(F.col("action") == "full").select("sync_id", "table_id")
-        copied = contents if contents is not None else source.best_known_contents()
-        full_rows = copied.join(full_runs, "table_id")
-        merge_runs = runs.where(F.col("action") == "merge")
-        pieces = [full_rows]
+        tables = {
+            row["action"]: row["table_ids"]
+            for row in runs.groupBy("action").agg(F.collect_set("table_id").alias("table_ids")).collect()
+        }
+        pieces = []
         metrics = None
         merged_tables = None
-        if merge_runs.limit(1).count() > 0:
+        if "full" in tables:
+            copied = contents if contents is not None else source.only(tables["full"]).best_known_contents()
+            pieces.append(copied.join(runs.where(F.col("action") == "full").select("sync_id", "table_id"), "table_id"))
+        if "merge" in tables:
+            merge_runs = runs.where(F.col("action") == "merge")
             prior_runs = merge_runs.select(
                 "table_id", F.element_at(F.split("prior_path", "run_id="), -1).alias("run_id")
             )
             base = self.replica_rows(prior_runs).join(prior_runs, ["table_id", "run_id"], "left_semi").drop("run_id")
-            plan = source.plan_for_ranges(
+            plan = source.only(tables["merge"]).plan_for_ranges(
                 base,
                 merge_runs.select(
                     "table_id",
                     F.col("checkpoint_version").alias("after"),
                     F.col("source_version").alias("through"),
+                    F.col("goal" if "goal" in runs.columns else "source_version").alias("newest"),
                 ),
                 exclude_conflicts,
             )
@@ -291,14 +301,13 @@ class Recipient:
             merged = plan.replica().select("table_id", *PAYLOAD).join(merge_runs.select("sync_id", "table_id"), "table_id")
             pieces.append(merged)
             metrics = plan.metrics()
-        rows = pieces[0]
-        for p in pieces[1:]:
-            rows = rows.unionByName(p)
-        # Rebalancing by run lets adaptive execution gather each replica into
-        # few files and split a large replica over several tasks by size.
-        rows.select("table_id", *PAYLOAD, data_id.alias("run_id")).hint("rebalance", "run_id").write.mode(
-            "append"
-        ).partitionBy("run_id").parquet(self.data_path)
+        if pieces:
+            rows = reduce(DataFrame.unionByName, pieces)
+            # Rebalancing by run lets adaptive execution gather each replica into
+            # few files and split a large replica over several tasks by size.
+            rows.select("table_id", *PAYLOAD, data_id.alias("run_id")).hint("rebalance", "run_id").write.mode(
+                "append"
+            ).partitionBy("run_id").parquet(self.data_path)
         written = (
             self.replica_rows(runs.select(data_id.alias("run_id")))
             .groupBy(F.col("run_id").alias("data_id"))
@@ -311,13 +320,16 @@ class Recipient:
             out = out.join(metrics.drop("rows_before", "rows_after", "num_affected_rows"), "table_id", "left").join(
                 merged_tables.withColumn("merged_ok", F.lit(True)), "table_id", "left"
             )
+            cause = F.when(F.col("action") == "merge", F.concat(F.lit("feed cannot be merged exactly: "), F.col("obstacle")))
+            out = out.join(plan.refused, "table_id", "left").withColumn("error", cause).drop("obstacle")
         else:
             out = out.select(
                 "*",
                 *[F.lit(None).cast("long").alias(c) for c in ("num_updated_rows", "num_deleted_rows", "num_inserted_rows")],
                 F.lit(None).cast("boolean").alias("merged_ok"),
+                F.lit(None).cast("string").alias("error"),
             )
-        return stage(out.fillna(0, ["rows"]).withColumn("error", F.lit(None).cast("string")), "written")
+        return stage(out.fillna(0, ["rows"]), "written")
 
     def write_isolated(self, source: Source, runs: DataFrame) -> DataFrame:
         """:meth:`write_data` for all runs in one job; if that job fails, one job per run.
@@ -359,7 +371,7 @@ class Recipient:
         )
         j = runs.join(written.drop("table_id", "action"), "sync_id", "left").join(started, "sync_id", "left")
         action = F.col("action")
-        errored = F.col("error").isNotNull() if "error" in written.columns else F.lit(False)
+        errored = F.col("error").isNotNull()
         merge_failed = (action == "merge") & ~F.coalesce(F.col("merged_ok"), F.lit(False)) & ~errored
         failed = (action == "reject") | merge_failed | errored
         rows = F.coalesce(F.col("rows"), F.lit(0)).cast("long")
@@ -389,7 +401,7 @@ class Recipient:
                 F.lit("shared table has no schema or table name to map to a local target"),
             )
             .when(action == "reject", F.concat(F.lit("target name collides after cleaning: "), F.col("target_table")))
-            .when(merge_failed, F.lit("feed cannot be merged exactly: a version without a feed, a repeated key, no usable key or conflicting upserts"))
+            .when(merge_failed, F.lit("the merge left no result"))
             .when(action == "link", F.lit("linked to the shared table"))
             .when(action == "full", F.concat(F.lit("copied in full ("), F.col("reason"), F.lit(")")))
             .when(action == "merge", F.lit("merged the versions after the checkpoint"))
@@ -424,7 +436,8 @@ class Recipient:
         of all lagging tables and records one ``SUCCESS`` event per table, the
         checkpoint, before the next batch starts; a stopped catch-up resumes
         from the last recorded batch. A table whose batch fails stops there.
-        Returns one row per table and batch with the batch's counters.
+        Returns one row per table and batch with the batch's counters; batches
+        are numbered from version 0 on, so a resumed catch-up goes on counting.
         """
         names = ["share", "source_table", "target_table"]
         goals = stage(goals.select(*names, "table_id", "goal"), "goals")
@@ -448,6 +461,7 @@ class Recipient:
                     F.lit("behind").alias("reason"),
                     "checkpoint_version",
                     F.least(F.col("checkpoint_version") + batch_versions, F.col("goal")).alias("source_version"),
+                    "goal",
                     "prior_path",
                     F.lit("incremental").alias("sync_type"),
                 ),
@@ -463,7 +477,7 @@ class Recipient:
             batches.append(
                 runs.select(
                     "sync_id",
-                    F.lit(len(batches) + 1).alias("batch"),
+                    (F.floor(F.col("checkpoint_version") / batch_versions) + 1).cast("int").alias("batch"),
                     F.col("checkpoint_version").alias("from_version"),
                     F.col("source_version").alias("to_version"),
                 )
@@ -497,13 +511,25 @@ class Recipient:
             )
         )
 
-    def sync(self, source: Source, mode: str, shares: list[str] | None = None, prefix: str = "") -> DataFrame:
+    def sync(
+        self,
+        source: Source,
+        mode: str,
+        shares: list[str] | None = None,
+        prefix: str = "",
+        tables: list[str] | None = None,
+        keys: dict[str, str] | None = None,
+    ) -> DataFrame:
         """Sync every table of the given shares (all shares when ``None``); return the runs' ledger rows.
 
+        ``tables`` (``schema.table``) limits the sync to some tables. ``keys``
+        gives key lists by table, which take precedence over the provider's.
+
         A table that cannot be synced (a colliding name, a feed that cannot
         be merged) is logged ``FAILED`` and the others proceed.
         """
-        runs = self.plan_runs(source, mode, shares, prefix)
+        source = source.with_keys(keys) if keys else source
+        runs = self.plan_runs(source, mode, shares, prefix, tables)
         self.start(runs)
         written = self.write_isolated(source, runs)
         self.finish(source, runs, written)

@@ -31,9 +31,14 @@ HALF_WAY = "floor(newest / 2)"
 class Source:
     """A share store seen by a recipient: discovery, keys, feed and merge plans."""
 
-    def __init__(self, store: Store, versions: DataFrame | None = None):
+    def __init__(self, store: Store, versions: DataFrame | None = None, given_keys: dict[str, str] | None = None):
         self.store = store
         self._versions = versions
+        self.given_keys = given_keys or {}
+
+    def with_keys(self, keys: dict[str, str]) -> "Source":
+        """This source with key lists by ``schema.table`` that replace the store's."""
+        return Source(self.store, self._versions, self.given_keys | keys)
 
     @cached_property
     def versions(self) -> DataFrame:
@@ -46,7 +51,14 @@ class Source:
 
     @cached_property
     def resolved_keys(self) -> DataFrame:
-        return K.key_spec_resolution(self.contents, self.store.key_specs)
+        specs = self.store.key_specs
+        if self.given_keys:
+            given = F.create_map(*(F.lit(text) for pair in self.given_keys.items() for text in pair))
+            own = self.contents.select("share").distinct().select("share", F.explode(given).alias("table_ref", "key_list"))
+            # Dated after all others, since the latest list of a table counts.
+            own = own.withColumns({"spec_id": F.lit(None).cast("long"), "given_at": F.to_timestamp(F.lit("9999-12-31"))})
+            specs = specs.select(*own.columns).unionByName(own)
+        return K.key_spec_resolution(self.contents, specs)
 
     @cached_property
     def keys(self) -> DataFrame:
@@ -81,12 +93,21 @@ class Source:
         versions = None
         if self._versions is not None:
             versions = self._versions.where(F.col("table_id").isin(list(table_ids)))
-        return Source(self.store.only(table_ids), versions)
+        subset = Source(self.store.only(table_ids), versions, self.given_keys)
+        subset.keys = self.keys  # resolved over all tables, so computed once
+        return subset
 
     def plan_for_ranges(self, base: DataFrame, ranges: DataFrame, exclude_conflicts: bool = True) -> MergePlan:
-        """A merge of ``base`` (table_id + payload) over explicit ``table_id, after, through`` ranges."""
-        r = ranges.select("table_id", F.col("through").alias("newest"), "after", "through")
-        return MergePlan(base, self.feed, self.keys, self.versions, r, exclude_conflicts=exclude_conflicts)
+        """A merge of ``base`` (table_id + payload) over explicit ``table_id, after, through, newest`` ranges.
+
+        The scan of the feed gets the lowest and the highest version as
+        literals, so that Parquet skips what lies outside them.
+        """
+        after, through = ranges.agg(F.min("after"), F.max("through")).first()
+        feed = self.feed.where((F.col("_commit_version") > F.lit(after)) & (F.col("_commit_version") <= F.lit(through)))
+        return MergePlan(
+            base, feed, self.keys, self.versions, ranges, exclude_conflicts=exclude_conflicts, base_known=True
+        )
 
     @cached_property
     def latest(self) -> MergePlan:

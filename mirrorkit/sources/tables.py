@@ -113,13 +113,17 @@ class Store:
 
 @dataclass
 class TableSubset(Store):
-    """A store seen through a fixed set of table ids (control tables without ids pass whole)."""
+    """A store of which only some tables' rows and versions are read.
+
+    Members and keys pass whole: what removes a database has no table id,
+    and whether a bare table name is ambiguous depends on all tables.
+    """
 
     base: Store | None = None
     table_ids: tuple[int, ...] = ()
 
     def table(self, name: str) -> DataFrame:
         df = self.base.table(name)
-        if "table_id" not in df.columns:
+        if name not in ("snapshot_rows", "change_rows", "table_versions"):
             return df
         return df.where(F.col("table_id").isin(list(self.table_ids)))

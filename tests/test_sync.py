@@ -188,3 +188,16 @@ def test_names_collide_across_shares(spark, small, tmp_path):
     for share in {share for share, _ in every}:
         for r in rec.plan_runs(src, "full", [share]).collect():
             assert r["action"] == every[share, r["table_id"]]
+
+
+class UnreadableStore(Store):
+    """A store that has control tables only: a made-up fault for the test."""
+
+    def table(self, name):
+        df = super().table(name)
+        return df.where(F.raise_error(F.lit("rows were read")).cast("boolean")) if name in ("snapshot_rows", "change_rows") else df
+
+
+def test_a_link_reads_no_rows(spark, small, tmp_path):
+    runs = Recipient(spark, str(tmp_path / "r")).sync(Source(UnreadableStore(spark, small)), "linked", ["ops_core"]).collect()
+    assert runs and {r["status"] for r in runs} == {"SUCCESS"}
