@@ -2,14 +2,14 @@
 
 A row's verdict (see :mod:`mirrorkit.operators.feed_checks`) depends only
 on the rows of its own commit ``(table_id, _commit_version)`` and on its
-table's version rows. Each micro-batch therefore:
-
-1. stashes its rows under ``received/`` (partitioned by batch, table and
-   version; a replayed batch overwrites its own partitions);
-2. finds the commits to judge again: those the batch added rows to, and
-   every commit of a table whose version rows changed since the last
-   batch (a row held back as unpublished is judged again once its version
-   row arrives);
+table's version rows. Change rows and version rows both wake the job. Each
+micro-batch:
+
+1. stashes its change rows under ``received/`` (partitioned by batch, table
+   and version; a replayed batch overwrites its own partitions);
+2. finds the commits to judge again: those that got a change row or a
+   version row, and those of the tables with new version rows that were
+   held back for want of one;
 3. re-judges only those commits and overwrites their partitions of
    ``checked/`` (partitioned by table and version), which holds every row
    with its reason, null for valid rows.
@@ -29,12 +29,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from mirrorkit.operators.feed_checks import validate_feed
-from mirrorkit.operators.versions import distinct_versions
 from mirrorkit.schema import CHANGE_SCHEMA
-from mirrorkit.streaming.sinks import latest_epoch, write_epoch
+from mirrorkit.session import stage
 
 CHECKED_SCHEMA = T.StructType(CHANGE_SCHEMA.fields + [T.StructField("reason", T.StringType())])
 RECEIVED_SCHEMA = T.StructType(CHANGE_SCHEMA.fields + [T.StructField("batch", T.LongType())])
+#: Reasons that a later version row can settle.
+WAITING = ["unknown_table", "unpublished", "no_feed"]
+COMMIT = ["table_id", "_commit_version"]
 
 
 def _overwrite_partitions(df: DataFrame, path: str, *cols: str) -> None:
@@ -43,46 +45,36 @@ def _overwrite_partitions(df: DataFrame, path: str, *cols: str) -> None:
     ).parquet(path)
 
 
-def _fingerprints(versions: DataFrame) -> DataFrame:
-    v = distinct_versions(versions)
-    return v.groupBy("table_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.max("version").alias("newest"),
-        F.count_if(F.col("has_feed")).alias("fed"),
-    )
-
-
 def stream_feed_quarantine(
     changes: DataFrame,
+    versions: DataFrame,
     read_versions: Callable[[], DataFrame],
     root: str,
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Validate streamed change rows into ``<root>/checked``; ``read_versions`` re-reads the growing version log."""
-    received, checked, facts = f"{root}/received", f"{root}/checked", f"{root}/facts"
+    """Validate streamed change rows into ``<root>/checked``.
+
+    ``changes`` and ``versions`` are streams of the feed and of the version
+    log; ``read_versions`` reads the log as a whole.
+    """
+    received, checked = f"{root}/received", f"{root}/checked"
+    published = versions.select("table_id", F.col("version").alias("_commit_version"), F.lit(True).alias("published"))
+    arriving = changes.withColumn("published", F.lit(False)).unionByName(published, allowMissingColumns=True)
 
     def handle(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        _overwrite_partitions(batch.withColumn("batch", F.lit(epoch).cast("long")), received, "batch", "table_id", "_commit_version")
-        versions = read_versions()
-        now = _fingerprints(versions)
-        before = latest_epoch(spark, facts, before=epoch)
-        if before is None:
-            changed = now.select("table_id")
-        else:
-            old = spark.read.parquet(f"{facts}/epoch={before}")
-            same = now.join(old, ["table_id", "n", "newest", "fed"], "left_semi").select("table_id")
-            changed = now.select("table_id").unionByName(old.select("table_id")).distinct().join(same, "table_id", "left_anti")
-        write_epoch(now, facts, epoch)
+        new_rows = batch.where(~F.col("published")).drop("published")
+        _overwrite_partitions(new_rows.withColumn("batch", F.lit(epoch).cast("long")), received, "batch", *COMMIT)
+        waiting = checked_rows(spark, root).where(F.col("reason").isin(WAITING))
+        woken = waiting.join(batch.where("published").select("table_id").distinct(), "table_id", "left_semi")
+        commits = stage(batch.select(*COMMIT).union(woken.select(*COMMIT)).distinct(), "commits-to-judge")
         rows = spark.read.schema(RECEIVED_SCHEMA).parquet(received).drop("batch")
-        touched = batch.select("table_id", "_commit_version").distinct()
-        revisited = rows.join(changed, "table_id", "left_semi").select("table_id", "_commit_version").distinct()
-        commits = touched.unionByName(revisited).distinct()
-        judged = validate_feed(rows.join(commits, ["table_id", "_commit_version"], "left_semi"), versions)
-        _overwrite_partitions(judged, checked, "table_id", "_commit_version")
+        # Written first, since repeats are told apart by their position in what is read.
+        rows = stage(rows.join(commits, COMMIT, "left_semi"), "rows-to-judge")
+        _overwrite_partitions(validate_feed(rows, read_versions()), checked, *COMMIT)
 
-    writer = changes.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = arriving.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 

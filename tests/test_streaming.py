@@ -61,7 +61,9 @@ def test_ledger_stream(spark, small, tmp_path):
     same(read_result(spark, out), ledger.run_ledger(Store(spark, small).events))
 
 
-def test_quarantine_stream(spark, small, tmp_path):
+@pytest.mark.parametrize("versions_last", [False, True])
+def test_quarantine_stream(spark, small, tmp_path, versions_last):
+    """Rows are judged again when their version row arrives, also if no change row comes with it."""
     stage, versions, root, ck = (str(tmp_path / x) for x in ("stage", "versions", "root", "ck"))
     v_parts = chunks(spark, small, "table_versions", VERSION_SCHEMA, n=2)
     deliver(v_parts[:1], versions)
@@ -70,15 +72,17 @@ def test_quarantine_stream(spark, small, tmp_path):
     def start():
         return quarantine.stream_feed_quarantine(
             stream_files(spark, stage, CHANGE_SCHEMA, max_files=1),
+            stream_files(spark, versions, VERSION_SCHEMA),
             lambda: spark.read.schema(VERSION_SCHEMA).parquet(versions),
             root,
             ck,
         )
 
-    deliver(parts[:2], stage)
+    first = 4 if versions_last else 2
+    deliver(parts[:first], stage)
     start().awaitTermination()
     deliver(v_parts[1:], versions)
-    deliver(parts[2:], stage)
+    deliver(parts[first:], stage)
     start().awaitTermination()
     store = Store(spark, small)
     expected = feed_checks.quarantined(feed_checks.validate_feed(store.changes, store.versions))
