@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mirrorkit.operators import feed_checks as FC
 from mirrorkit.operators import feed_stats as FS
@@ -75,26 +76,19 @@ def approx_distinct_changed_keys(spark: SparkSession, folder: str) -> DataFrame:
     return FS.approx_distinct_changed_keys(_published(spark, folder))
 
 
-def quarantine_feed(spark: SparkSession, folder: str, out_dir: str) -> tuple[str, str]:
-    """Validate the feed and write ``valid`` and ``quarantine`` outputs under ``out_dir``.
+def quarantine_feed(spark: SparkSession, folder: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Validate the feed into ``out_dir``; return its valid and its quarantined rows.
 
-    The checked rows are written once; both outputs are read from that
-    write, so they split exactly the same rows.
+    One write splits the rows between the folders ``valid=true`` and
+    ``valid=false``, so that each row is in exactly one of them.
     """
     store = Store(spark, folder)
-    checked_path = f"{out_dir}/checked"
-    checked = FC.validate_feed(store.changes, store.versions)
-    checked.hint("rebalance", "reason").write.partitionBy("reason").parquet(checked_path)
-    checked = spark.read.parquet(checked_path)
-    valid_path, quarantine_path = f"{out_dir}/valid", f"{out_dir}/quarantine"
-    FC.valid(checked).write.parquet(valid_path)
-    FC.quarantined(checked).write.parquet(quarantine_path)
-    return valid_path, quarantine_path
+    checked = FC.validate_feed(store.changes, store.versions).withColumn("valid", F.col("reason").isNull())
+    checked.hint("rebalance", "valid").write.partitionBy("valid").parquet(out_dir)
+    written = spark.read.schema(checked.schema).parquet(out_dir)
+    return written.where("valid").drop("valid", "reason"), written.where("NOT valid").drop("valid")
 
 
 def feed_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantined change rows with their reasons; valid rows are written for merging."""
-    _, quarantine_path = quarantine_feed(spark, folder, new_work_dir(spark, "feed-validation"))
-    q = spark.read.parquet(quarantine_path)
-    store = Store(spark, folder)
-    return q.select(*store.changes.columns, "reason")
+    return quarantine_feed(spark, folder, new_work_dir(spark, "feed-validation"))[1]
