@@ -140,6 +140,6 @@ def decode(ids: Column | str, model: bytes) -> Column:
     @F.arrow_udf("string")
     def texts(lists: pa.Array) -> pa.Array:
         library = _codec(model).library
-        return pa.array([library.decode(i.values.tolist() if i.is_valid else []) for i in lists], pa.string())
+        return pa.array([library.decode(i.values.to_numpy().tolist() if i.is_valid else []) for i in lists], pa.string())
 
     return texts(ids)
