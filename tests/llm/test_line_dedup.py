@@ -1,6 +1,6 @@
 import random
 
-from mirrorkit.llm.line_dedup import common_places, remove_repeated_lines
+from mirrorkit.llm.line_dedup import common_places, longest_common, remove_repeated_lines
 
 
 def line(n):
@@ -49,3 +49,30 @@ def test_alignment_keeps_one_order():
         places = common_places(first, second)
         rest = iter(first)
         assert len(set(places)) == len(places) and all(second[p] in rest for p in sorted(places))
+
+
+def test_parts_without_unique_lines_get_a_plain_diff():
+    assert sorted(common_places(list("xabab"), list("ababy"))) == [0, 1, 2, 3]
+    random.seed(8)
+    for _ in range(300):
+        first, second = (random.choices("abcd", k=random.randint(0, 12)) for _ in range(2))
+        longest = [[0] * (len(second) + 1) for _ in range(len(first) + 1)]
+        for i, a in enumerate(first):
+            for j, b in enumerate(second):
+                longest[i + 1][j + 1] = longest[i][j] + 1 if a == b else max(longest[i][j + 1], longest[i + 1][j])
+        places = longest_common(first, second)
+        rest = iter(first)
+        assert len(places) == longest[-1][-1] and all(second[p] in rest for p in sorted(places))
+
+
+def test_every_passage_of_an_earlier_document_goes(spark):
+    a, b, c, d = (line(n) for n in range(4))
+    rows = [(1, f"{a}\n{b}\n{a}"), (2, f"{c}\n{b}\n{d}"), (3, f"{b}\n{a}\n{b}\nown words of the third one"), (4, f"{d}\n{c}\n{d}\n{a}")]
+    for holders in (64, 1):
+        found = run(spark, rows, rare_holders=holders)
+        assert [r[1] for r in found] == [rows[0][1], f"{c}\n{d}", "own words of the third one", ""]
+
+
+def test_a_passage_with_a_line_left_out(spark):
+    rows = [(1, "one two\nthree four\nfive six seven"), (2, "one two\nfive six seven"), (3, "one two\nown\nfive six seven")]
+    assert [r[1] for r in run(spark, rows)] == [rows[0][1], "", rows[2][1]]
