@@ -34,7 +34,9 @@ def remove_repeated_lines(
     ``removed_lines``, their positions from 0 (empty: nothing was deleted).
     Lines are compared without outer white space. A passage has at least
     ``min_words`` words, and one earlier document has all its lines in this
-    order; shorter ones stay. Repeats within one document stay.
+    order; shorter ones stay. Blank lines inside a
+    deleted passage go with it, and so do those between it and the text's
+    start or end. Repeats within one document stay.
 
     A document that more than ``rare_holders`` others repeat is copied, so
     that each copy is aligned with about so many; the result is the same.
@@ -213,9 +215,9 @@ def _without_passages(min_words: int):
             size = len(own) + 1
             gone = np.cumsum(np.bincount(starts[known], minlength=size) - np.bincount(ends[known], minlength=size))[:-1] > 0
             gone[np.asarray(found, np.int64)] = True
-            stays = np.ones(len(full), bool)
-            stays[full] = ~gone
-            out.append(stays)
+            around = np.concatenate(([True], gone, [True]))
+            before = np.cumsum(full)
+            out.append(~(around[before] & (full | around[before + 1])))
         return pd.Series(out)
 
     return stay

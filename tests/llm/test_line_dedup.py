@@ -73,6 +73,19 @@ def test_every_passage_of_an_earlier_document_goes(spark):
         assert [r[1] for r in found] == [rows[0][1], f"{c}\n{d}", "own words of the third one", ""]
 
 
+def test_short_lines_go_however_many_documents_have_them(spark):
+    menu = "Home page\n\nAll news\n\nContact"
+    swapped, gap, apart = "Contact\n\nAll news\n\nHome page", "Home page\nContact\nAll news", "All news\n\nown\n\nHome page\nContact"
+    for copies in (2, 70):
+        rows = [(n, f"{line(n)}\n{menu}\n\n{line(-n)}") for n in range(copies)]
+        rows += [(100, swapped), (101, gap), (102, apart), (103, f"{menu}\n{menu}"), (104, "Home page\n" + line(104))]
+        for holders in (64, 1):
+            found = {r[0]: r[1] for r in run(spark, rows, rare_holders=holders)}
+            assert found[0] == rows[0][1]
+            assert all(found[n] == f"{line(n)}\n\n{line(-n)}" for n in range(1, copies))
+            assert [found[n] for n in range(100, 105)] == [swapped, gap, apart, "", rows[-1][1]]
+
+
 def test_a_passage_with_a_line_left_out(spark):
     rows = [(1, "one two\nthree four\nfive six seven"), (2, "one two\nfive six seven"), (3, "one two\nown\nfive six seven")]
     assert [r[1] for r in run(spark, rows)] == [rows[0][1], "", rows[2][1]]
