@@ -1,6 +1,6 @@
-"""Bigram language model with interpolated modified Kneser-Ney smoothing.
+"""N-gram language model with interpolated modified Kneser-Ney smoothing.
 
-Words and word pairs are counted over all training texts and kept as sorted
+Words and runs of up to ``order`` words are counted over all training texts and kept as sorted
 arrays in files, split into shards whose number follows the size of the
 training text. Workers map the files into memory and look up what their
 documents hold, so a worker's own memory does not grow with the model.
@@ -29,6 +29,8 @@ from mirrorkit.session import new_work_dir, stage
 END = b"\n"
 CHARS_AT_ONCE = 1 << 22
 SHARD_BYTES = 1 << 23
+#: An odd number, whose powers tell apart the places in a run of words.
+BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass
@@ -39,8 +41,9 @@ class Model:
     shard_bits: int
     tokens: int = 0
     word_shards: list[int] = field(default_factory=list)
-    pair_discounts: list[float] = field(default_factory=list)
-    word_discounts: list[float] = field(default_factory=list)
+    order: int = 2
+    #: For runs of one word, of two, and so on.
+    discounts: list[list[float]] = field(default_factory=list)
     pair_types: int = 0
     unseen_share: float = 1.0
 
@@ -52,12 +55,24 @@ class Model:
     def offsets(self) -> np.ndarray:
         return np.cumsum([0, *self.word_shards])
 
-    def word_shard(self, hashes: np.ndarray) -> np.ndarray:
+    def shard(self, hashes: np.ndarray) -> np.ndarray:
         return hashes >> np.uint64(64 - self.shard_bits)
 
-    def pair_shard(self, pairs: np.ndarray) -> np.ndarray:
-        """Spreads the pairs of a frequent word over all shards."""
-        return ((pairs >> np.uint64(32)) + (pairs & np.uint64(0xFFFFFFFF))) % np.uint64(1 << self.shard_bits)
+
+def runs(codes: np.ndarray, starts: np.ndarray, order: int) -> np.ndarray:
+    """For each token a row of itself, last, and those before it in its text; ends stand before the first."""
+    place = np.arange(len(codes)) - np.repeat(starts, np.diff(starts, append=len(codes)))
+    return np.stack([np.where(place >= back, np.roll(codes, back), codes[-1]) for back in range(order - 1, -1, -1)], axis=1)
+
+
+def run_keys(words: np.ndarray) -> np.ndarray:
+    """A hash for each row of word numbers."""
+    keys = np.zeros(len(words), np.uint64)
+    for column in words.T:
+        mixed = (column.astype(np.uint64) + np.uint64(1)) * np.uint64(0xBF58476D1CE4E5B9)
+        mixed = (mixed ^ mixed >> np.uint64(31)) * np.uint64(0x94D049BB133111EB)
+        keys = keys * BASE + (mixed ^ mixed >> np.uint64(29))
+    return keys
 
 
 def token_chunks(texts: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -85,25 +100,27 @@ def _distinct(tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)), codes
 
 
-def train(texts: DataFrame, text: str = "text") -> Model:
-    """Count words and pairs of all rows (null: an empty text) and store the model."""
+def train(texts: DataFrame, text: str = "text", order: int = 2) -> Model:
+    """Count runs of up to ``order`` words (2 at least) in all rows (null: an empty text) and store the model."""
+    if order < 2:
+        raise ValueError(f"an order of {order}: words need at least one word before them")
     spark = texts.sparkSession
     texts = texts.select(F.col(text).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     folder = new_work_dir(spark, "language-model")
     if "://" in folder.removeprefix("file://"):
         raise ValueError(f"workers map the model's files into memory: {folder} is not a mounted folder")
-    model = Model("/" + folder.removeprefix("file:").lstrip("/"), max(1, math.ceil(math.log2(size / SHARD_BYTES + 1))))
+    model = Model("/" + folder.removeprefix("file:").lstrip("/"), max(1, math.ceil(math.log2(size / SHARD_BYTES + 1))), order=order)
     _count_words(texts, model)
     if model.tokens:
-        _summarise(_count_pairs(texts, model), model)
+        _count_runs(texts, model)
     return model
 
 
 def _count_words(texts: DataFrame, model: Model) -> None:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         chunks = (chunk for batch in batches for chunk in token_chunks(batch["text"]))
-        yield from records(((h, np.bincount(codes)[:, None]) for h, codes, _ in chunks), model.word_shard)
+        yield from records(((h, np.bincount(codes)[:, None]) for h, codes, _ in chunks), model.shard)
 
     def store(group: pd.DataFrame) -> pd.DataFrame:
         shard = group["shard"].iloc[0]
@@ -116,62 +133,71 @@ def _count_words(texts: DataFrame, model: Model) -> None:
     found = {row.shard: row for row in shards.collect()}
     model.word_shards = [found[i].words if i in found else 0 for i in range(1 << model.shard_bits)]
     model.tokens = sum(row.tokens for row in found.values())
-    if model.words >> 32:
-        raise ValueError(f"{model.words} distinct words: a pair's key holds two numbers below 2**32")
 
 
-def _count_pairs(texts: DataFrame, model: Model) -> DataFrame:
-    """Store the pairs' counts; returns, packed, what they tell about each word as first and as second."""
+def _count_runs(texts: DataFrame, model: Model) -> None:
+    """Store, from the longest runs to single words, how often each occurs or after how many words, and its contexts."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lookup = opened(model)
 
-        def pairs():
-            for hashes, codes, _ in (chunk for batch in batches for chunk in token_chunks(batch["text"])):
-                keys = lookup.pairs(lookup.word_numbers(hashes), codes)
-                yield merge(keys, np.ones((len(keys), 1), np.int64))
+        def found():
+            for hashes, codes, starts in (chunk for batch in batches for chunk in token_chunks(batch["text"])):
+                words = lookup.word_numbers(hashes)[runs(codes, starts, model.order)]
+                yield merge(run_keys(words), np.insert(words, 0, 1, axis=1), model.order)
+
+        yield from records(found(), model.shard, model.order)
 
-        yield from records(pairs(), model.pair_shard)
+    counted = texts.mapInPandas(count, RECORD)
+    found = []
+    for length in range(model.order, 0, -1):
+        stored = stage(_store_runs(counted, model, length), "word-runs")
+        repeats = stored.dropna(subset="repeats").agg(*(F.sum(F.col("repeats")[i]) for i in range(5))).first()
+        found.insert(0, repeats)
+        model.discounts.insert(0, discounts(repeats[:4]))
+        if length > 1:
+            _store_contexts(stored.where("kind = 'context'"), model, length)
+            counted = stored.where("kind = 'shorter'").select("shard", "keys", "sums")
+    once, twice, *_, kinds = found[0]
+    model.pair_types = found[1][4]
+    model.unseen_share = float(np.dot(model.discounts[0][1:], [once, twice, kinds - once - twice]) / model.pair_types)
+
+
+def _store_runs(counted: DataFrame, model: Model, length: int) -> DataFrame:
+    """Store the counts of runs; returns, packed, those of their contexts and of the runs without the first word."""
 
     def store(group: pd.DataFrame) -> pd.DataFrame:
         shard = group["shard"].iloc[0]
-        pairs, counts = read_records(group)
-        counts = counts[:, 0]
-        save(model.folder, f"pairs-{shard}", pairs)
-        save(model.folder, f"pair_counts-{shard}", counts.astype(np.uint32 if counts.max() < 1 << 32 else np.uint64))
-        after = np.stack([counts, counts == 1, counts == 2, counts > 2, np.zeros_like(counts)], axis=1).astype(np.int64)
-        before = np.tile(np.array([[0, 0, 0, 0, 1]]), (len(pairs), 1))
-        words = merge(np.concatenate([pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)]), np.concatenate([after, before]))
-        out = next(records(iter([words]), lambda w: np.searchsorted(model.offsets, w, "right") - 1))
-        out["repeats"] = [_repeats(counts) if i == 0 else None for i in range(len(out))]
-        return out
-
-    counted = texts.mapInPandas(count, RECORD).groupBy("shard").applyInPandas(store, f"{RECORD}, repeats array<bigint>")
-    return stage(counted, "word-contexts")
-
-
-def _summarise(contexts: DataFrame, model: Model) -> None:
-    """Store what each word needs as context and as continuation."""
-    repeats = contexts.dropna().agg(*(F.sum(F.col("repeats")[i]) for i in range(5))).first()
-    model.pair_discounts, model.pair_types = discounts(repeats[:4]), repeats[4]
-    first = model.offsets
+        keys, sums = read_records(group, length)
+        counts, words = sums[:, 0], sums[:, 1:]
+        save(model.folder, f"runs{length}-{shard}", keys)
+        save(model.folder, f"run_counts{length}-{shard}", counts.astype(np.uint32 if counts.max() < 1 << 32 else np.uint64))
+        out = [pd.DataFrame({"kind": ["repeats"], "shard": [shard], "keys": [None], "sums": [None], "repeats": [_repeats(counts)]})]
+        if length > 1:
+            after = np.stack([counts, counts == 1, counts == 2, counts > 2], axis=1).astype(np.int64)
+            shorter = words[:, 1:]
+            for kind, part, told in (
+                ("context", (run_keys(words[:, :-1]), after), 0),
+                ("shorter", (run_keys(shorter), np.insert(shorter, 0, 1, axis=1)), length - 1),
+            ):
+                out += [x.assign(kind=kind, repeats=None) for x in records(iter([part]), model.shard, told)]
+        return pd.concat([x[["kind", "shard", "keys", "sums", "repeats"]].astype(object) for x in out])
+
+    return counted.groupBy("shard").applyInPandas(store, f"kind string, {RECORD}, repeats array<bigint>")
+
+
+def _store_contexts(contexts: DataFrame, model: Model, length: int) -> None:
+    """Store what follows each context, and the share that its discounts leave to shorter ones."""
+    taken = np.array(model.discounts[0][1:])
 
     def store(group: pd.DataFrame) -> pd.DataFrame:
         shard = group["shard"].iloc[0]
-        words, sums = read_records(group)
-        table = np.zeros((model.word_shards[shard], 5))
-        table[words.astype(np.int64) - first[shard]] = sums
-        spared = table[:, 1:4] @ np.array(model.pair_discounts[1:])
-        followed = np.maximum(table[:, 0], 1)
-        save(model.folder, f"contexts-{shard}", np.stack([table[:, 0], spared / followed, table[:, 4]], axis=1).astype(np.float32))
-        return pd.DataFrame({"repeats": [_repeats(table[:, 4].astype(np.int64))]})
-
-    stored = contexts.select("shard", "keys", "sums").groupBy("shard").applyInPandas(store, "repeats array<bigint>")
-    repeats = stored.agg(*(F.sum(F.col("repeats")[i]) for i in range(5))).first()
-    model.word_discounts = discounts(repeats[:4])
-    more = repeats[4] - repeats[0] - repeats[1]
-    spared = np.dot(model.word_discounts[1:], [repeats[0], repeats[1], more])
-    model.unseen_share = float(spared / model.pair_types)
+        keys, sums = read_records(group)
+        save(model.folder, f"contexts{length}-{shard}", keys)
+        save(model.folder, f"followed{length}-{shard}", np.stack([sums[:, 0], sums[:, 1:] @ taken / sums[:, 0]], axis=1).astype(np.float32))
+        return pd.DataFrame({"stored": [len(keys)]})
+
+    contexts.select("shard", "keys", "sums").groupBy("shard").applyInPandas(store, "stored bigint").agg(F.sum("stored")).first()
 
 
 def _repeats(counts: np.ndarray) -> list[int]:
@@ -204,7 +230,7 @@ class Lookup:
                 continue
             try:
                 known = self.array(name, shard)
-            except FileNotFoundError:  # no pair fell into this shard
+            except FileNotFoundError:  # nothing fell into this shard
                 continue
             place = np.minimum(np.searchsorted(known, keys[at]), len(known) - 1)
             same = known[place] == keys[at]
@@ -215,37 +241,34 @@ class Lookup:
         return places
 
     def word_numbers(self, hashes: np.ndarray, **columns: np.ndarray) -> np.ndarray:
-        shards = self.model.word_shard(hashes)
+        shards = self.model.shard(hashes)
         places = self._find("words", hashes, shards, columns)
         return np.where(places < 0, -1, places + self.offsets[shards.astype(np.int64)])
 
-    @staticmethod
-    def pairs(numbers: np.ndarray, codes: np.ndarray) -> np.ndarray:
-        """A key for each token and the one before it; the first follows an end."""
-        words = numbers[codes]
-        return np.concatenate((words[-1:], words[:-1])).astype(np.uint64) << np.uint64(32) | words.astype(np.uint64) & np.uint64(0xFFFFFFFF)
+    def numbers(self, name: str, column: str, keys: np.ndarray, empty: np.ndarray) -> np.ndarray:
+        """What ``column`` has for each key; for unknown keys, zeros like those of ``empty``."""
+        distinct, inverse = np.unique(keys, return_inverse=True)
+        values = np.zeros((len(distinct), *empty.shape[1:]), empty.dtype)
+        self._find(name, distinct, self.model.shard(distinct), {column: values})
+        return values[inverse]
 
     def score(self, hashes: np.ndarray, codes: np.ndarray, starts: np.ndarray) -> dict[str, np.ndarray]:
         model = self.model
-        counts, contexts = np.zeros(len(hashes), np.int64), np.zeros((len(hashes), 3), np.float32)
-        numbers = self.word_numbers(hashes, **({"counts": counts, "contexts": contexts} if model.tokens else {}))
+        counts = np.zeros(len(hashes), np.int64)
+        numbers = self.word_numbers(hashes, **({"counts": counts} if model.tokens else {}))
         base = np.log10((counts + 0.1) / (model.tokens + 0.1 * (model.words + 1)))
-        single = np.full(len(hashes), model.unseen_share / (model.words + 1))
-        if model.tokens:
-            kinds = contexts[:, 2].astype(np.float64)
-            single += (kinds - np.array(model.word_discounts)[np.minimum(kinds, 3).astype(int)]) / model.pair_types
-        chance = single[codes]
-        before = np.concatenate((codes[-1:], codes[:-1]))
-        followed = contexts[before, 0].astype(np.float64)
-        seen = np.flatnonzero((followed > 0) & (numbers[codes] >= 0))
-        if model.tokens:
-            keys, inverse = np.unique(self.pairs(numbers, codes)[seen], return_inverse=True)
-            repeats = np.zeros(len(keys), np.int64)
-            self._find("pairs", keys, model.pair_shard(keys), {"pair_counts": repeats})
-            direct = np.zeros(len(codes))
-            direct[seen] = (repeats - np.array(model.pair_discounts)[np.minimum(repeats, 3)])[inverse]
+        chance = np.full(len(codes), model.unseen_share / (model.words + 1))
+        words = numbers[runs(codes, starts, model.order)]
+        for length in range(1, model.order + 1 if model.tokens else 1):
+            part = words[:, model.order - length :]
+            repeats = self.numbers(f"runs{length}", f"run_counts{length}", run_keys(part), np.zeros(0, np.int64))
+            direct = repeats - np.array(model.discounts[length - 1])[np.minimum(repeats, 3)]
+            if length == 1:
+                chance += direct / model.pair_types
+                continue
+            followed, spared = self.numbers(f"contexts{length}", f"followed{length}", run_keys(part[:, :-1]), np.zeros((0, 2))).T
             known = followed > 0
-            chance[known] = direct[known] / followed[known] + contexts[before, 1][known] * chance[known]
+            chance[known] = direct[known] / followed[known] + spared[known] * chance[known]
         return {
             "n_tokens": np.diff(starts, append=len(codes)),
             "n_known": np.add.reduceat((counts > 0).astype(np.int64)[codes], starts),

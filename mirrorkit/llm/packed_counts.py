@@ -16,17 +16,21 @@ import numpy as np
 import pandas as pd
 
 RECORD = "shard bigint, keys binary, sums array<binary>"
-KEYS_AT_ONCE = 1 << 22
+NUMBERS_AT_ONCE = 1 << 23
 
 
-def merge(keys: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sort by key and add the rows of ``sums`` that share one."""
+def merge(keys: np.ndarray, sums: np.ndarray, told: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Sort by key and add the rows of ``sums`` that share one.
+
+    The last ``told`` columns tell what the key stands for and stay as they are.
+    """
     if not keys.size:
         return keys, sums
     order = np.argsort(keys, kind="stable")
     keys, sums = keys[order], sums[order]
     starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-    return keys[starts], np.add.reduceat(sums, starts, axis=0)
+    added = np.add.reduceat(sums[:, : sums.shape[1] - told], starts, axis=0)
+    return keys[starts], np.concatenate((added, sums[starts, sums.shape[1] - told :]), axis=1) if told else added
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -43,26 +47,26 @@ def unpack(data: bytes) -> np.ndarray:
 
 
 def records(
-    parts: Iterator[tuple[np.ndarray, np.ndarray]], shard_of: Callable[[np.ndarray], np.ndarray]
+    parts: Iterator[tuple[np.ndarray, np.ndarray]], shard_of: Callable[[np.ndarray], np.ndarray], told: int = 0
 ) -> Iterator[pd.DataFrame]:
-    """Add up ``(keys, sums)`` parts and emit records per shard, holding a bounded number of keys."""
+    """Add up ``(keys, sums)`` parts and emit records per shard, holding a bounded number of numbers."""
     held: list[tuple[np.ndarray, np.ndarray]] = []
     size = 0
     for part in parts:
         held.append(part)
-        size += part[0].size
-        if size >= KEYS_AT_ONCE:
-            held = [merged := _join(held)]
-            size = merged[0].size
-            if size >= KEYS_AT_ONCE // 2:
+        size += part[0].size + part[1].size
+        if size >= NUMBERS_AT_ONCE:
+            held = [merged := _join(held, told)]
+            size = merged[0].size + merged[1].size
+            if size >= NUMBERS_AT_ONCE // 2:
                 yield _by_shard(*merged, shard_of)
                 held, size = [], 0
     if held:
-        yield _by_shard(*_join(held), shard_of)
+        yield _by_shard(*_join(held, told), shard_of)
 
 
-def _join(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    return merge(np.concatenate([k for k, _ in parts]), np.concatenate([s for _, s in parts]))
+def _join(parts: list[tuple[np.ndarray, np.ndarray]], told: int) -> tuple[np.ndarray, np.ndarray]:
+    return merge(np.concatenate([k for k, _ in parts]), np.concatenate([s for _, s in parts]), told)
 
 
 def _by_shard(keys: np.ndarray, sums: np.ndarray, shard_of) -> pd.DataFrame:
@@ -75,11 +79,11 @@ def _by_shard(keys: np.ndarray, sums: np.ndarray, shard_of) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["shard", "keys", "sums"])
 
 
-def read_records(group: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def read_records(group: pd.DataFrame, told: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """The merged keys and sums of one shard's records."""
     keys = [np.cumsum(unpack(k), dtype=np.uint64) for k in group["keys"]]
     sums = [np.stack([unpack(column) for column in s], axis=1).view(np.int64) for s in group["sums"]]
-    return merge(np.concatenate(keys), np.concatenate(sums))
+    return merge(np.concatenate(keys), np.concatenate(sums), told)
 
 
 def save(folder: str, name: str, values: np.ndarray) -> None:

@@ -32,9 +32,9 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's probability under a model of nine tenths of them."""
+    """Every document's probability under a trigram model of nine tenths of them."""
     rows = documents(spark, folder)
-    model = language_model.train(rows.where(id_remainder(10) != 0))
+    model = language_model.train(rows.where(id_remainder(10) != 0), order=3)
     scores = language_model.score(rows, model)
     return scores.withColumns({"held_out": id_remainder(10) == 0, "train_tokens": F.lit(model.tokens).cast("long")})
 

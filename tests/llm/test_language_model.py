@@ -58,3 +58,38 @@ def test_without_training_text(spark):
     row = language_model.score(spark.createDataFrame([(1, "a b")], none.schema), model).first()
     assert (row.n_tokens, row.n_known, row.score) == (3, 0, 0.0)
     assert language_model.score(none, model).count() == 0
+
+
+def plain_chance(texts, order):
+    """Interpolated modified Kneser-Ney of any order, from dictionaries."""
+    padded = [[END] * (order - 1) + tokens(t) for t in texts]
+    levels = [Counter(tuple(t[i : i + order]) for t in padded for i in range(len(t) - order + 1))]
+    while len(levels) < order:
+        levels.append(Counter(run[1:] for run in levels[-1]))
+    words = {w for t in texts for w in tokens(t)}
+    taken = [discounts([sum(n == k for n in level.values()) for k in range(1, 5)]) for level in levels]
+
+    def chance(run):
+        level, less = levels[order - len(run)], taken[order - len(run)]
+        after = [n for known, n in level.items() if known[:-1] == run[:-1]]
+        lower = chance(run[1:]) if len(run) > 1 else 1 / (len(words) + 1)
+        if not after:
+            return lower
+        return (level[run] - less[min(level[run], 3)] + sum(less[min(n, 3)] for n in after) * lower) / sum(after)
+
+    return words, chance
+
+
+def test_longer_runs(spark):
+    random.seed(5)
+    texts = [" ".join(random.choices("abcdef", k=random.randint(0, 25))) for _ in range(60)]
+    asked = [*texts[:8], "a b new c a b", "", "a"]
+    rows = spark.createDataFrame(list(enumerate(asked)), "doc_id bigint, text string")
+    for order in (3, 4):
+        words, chance = plain_chance(texts, order)
+        assert math.isclose(sum(chance((*"abc"[: order - 1], w)) for w in [*words, "new"]), 1, rel_tol=1e-9)
+        model = language_model.train(spark.createDataFrame([(t,) for t in texts], "text string").repartition(3), order=order)
+        for row in language_model.score(rows, model).collect():
+            said = [END] * (order - 1) + tokens(asked[row.doc_id])
+            expected = sum(math.log10(chance(tuple(said[i : i + order]))) for i in range(len(said) - order + 1))
+            assert math.isclose(row.score, expected, rel_tol=1e-5)
