@@ -39,8 +39,9 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Use every document at least once, and those of small sources up to twice."""
-    return mixing.mix_sources(docs, max_repeats=2).select(*docs.columns)
+    """Use every document at least once, and those of small sources up to twice, in the order of the mix."""
+    mix = mixing.mix_sources(docs, max_repeats=2).repartitionByRange("block")
+    return mix.sortWithinPartitions("block", F.xxhash64("round", "doc_id")).select(*docs.columns)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
