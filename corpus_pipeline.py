@@ -31,11 +31,12 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates. Rows that share an id stay or go together."""
+    """Keep one row of each group of near duplicates: that with the smallest id; null ids come last."""
     send_short_batches(spark)
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_distance=3)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("first")), "left_semi")
+    rows = docs.withColumn("row", F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("hash")))
+    groups = simhash.near_duplicates(rows, doc_id="row", shingle_words=3, max_distance=3)
+    first = groups.select(F.col("component_id").alias("row")).distinct()
+    return rows.join(first, "row", "left_semi").dropDuplicates(["row"]).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
