@@ -79,5 +79,5 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """The flattest mix of all sources that repeats none more than twice; texts are left out."""
-    return mixing.mix_sources(documents(spark, folder), max_repeats=2).drop("text")
+    """The flattest mix of all sources that repeats none more than twice."""
+    return mixing.mix_sources(documents(spark, folder), max_repeats=2)
