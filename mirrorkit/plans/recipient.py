@@ -28,7 +28,7 @@ import uuid
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -38,6 +38,7 @@ from mirrorkit.operators import keys as K
 from mirrorkit.operators import ledger as L
 from mirrorkit.operators import refresh as R
 from mirrorkit.operators.versions import distinct_versions
+from mirrorkit.plans.links import link_query
 from mirrorkit.plans.replication import Source
 from mirrorkit.schema import LEDGER_EVENT_SCHEMA, PAYLOAD, PAYLOAD_SCHEMA
 from mirrorkit.session import stage
@@ -112,48 +113,50 @@ class Recipient:
         if row is None:
             raise LookupError(f"no successful run for target {target!r}")
         if row["sync_type"] == "linked":
-            folder = row["target_path"][len(LINK_PREFIX):]
-            source = Source(Store(self.spark, folder))
-            return source.current_contents().where(F.col("table_id") == row["table_id"])
+            return self.spark.sql(self._link_queries([row])[row["table_id"]])
         run_id = row["target_path"].rsplit("run_id=", 1)[1]
         return self.replicas().where(F.col("run_id") == run_id).drop("run_id")
 
     def register_views(self) -> list[str]:
         """Point one view per current target at its latest successful run; return the view names.
 
-        A copied target becomes ``CREATE OR REPLACE VIEW db.table`` over its
-        replica folder, so each new run repoints it and readers never see a
-        half-written copy. A linked target's rows are computed from the
-        source when read, so it becomes a session view named
-        ``db__table``. Databases are created under the recipient's root.
+        Each target becomes ``CREATE OR REPLACE VIEW db.table``: over its
+        replica folder if it is a copy, so each new run repoints it and
+        readers never see a half-written copy; over the source's files if it
+        is a link (see :mod:`mirrorkit.plans.links`), so it follows later
+        publishes. Databases are created under the recipient's root.
         """
         names = []
-        linked_sources: dict[str, DataFrame] = {}
         current = self.checkpoints().where(F.col("target_table").isNotNull())
-        for row in current.select("target_table", "sync_type", "target_path", "table_id").collect():
+        rows = current.select("target_table", "sync_type", "target_path", "table_id").collect()
+        links = self._link_queries([row for row in rows if row["sync_type"] == "linked"])
+        for row in rows:
             db, _, table = row["target_table"].partition(".")
+            name = f"`{db}`.`{table}`"
+            location = f"{self.root.rstrip('/')}/catalog/{db}.db"
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{location}'")
             if row["sync_type"] == "linked":
-                name = f"{db}__{table}"
-                folder = row["target_path"][len(LINK_PREFIX):]
-                if folder not in linked_sources:
-                    linked_sources[folder] = Source(Store(self.spark, folder)).current_contents()
-                contents = linked_sources[folder]
-                contents.where(F.col("table_id") == row["table_id"]).createOrReplaceTempView(name)
+                query = links[row["table_id"]]
             else:
-                name = f"`{db}`.`{table}`"
-                location = f"{self.root.rstrip('/')}/catalog/{db}.db"
-                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{location}'")
                 columns = ", ".join(["table_id", *PAYLOAD])
                 run_id = row["target_path"].rsplit("run_id=", 1)[1]
                 # Reading the replica dataset with a run filter prunes to the
                 # run's folder and still works for an empty replica.
-                self.spark.sql(
-                    f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} "
-                    f"FROM parquet.`{self.data_path}` WHERE run_id = '{run_id}'"
-                )
+                query = f"SELECT {columns} FROM parquet.`{self.data_path}` WHERE run_id = '{run_id}'"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
             names.append(name)
         return names
 
+    def _link_queries(self, links: list[Row]) -> dict[int, str]:
+        """The query of each linked table, by table id, with the keys that its source names now."""
+        queries = {}
+        for folder in {row["target_path"][len(LINK_PREFIX):] for row in links}:
+            tables = [row["table_id"] for row in links if row["target_path"] == LINK_PREFIX + folder]
+            resolved = K.table_keys(Source(Store(self.spark, folder)).resolved_keys).where(F.col("table_id").isin(tables))
+            keys = {row["table_id"]: row["key_columns"] for row in resolved.collect()}
+            queries |= {table_id: link_query(folder, table_id, keys.get(table_id, [])) for table_id in tables}
+        return queries
+
     # -- writing ------------------------------------------------------------------
 
     def append(self, events: DataFrame) -> None:
@@ -262,11 +265,12 @@ class Recipient:
         """Write every full copy and merge of ``runs`` in one job; return per-run outcomes.
 
         Full copies take ``contents`` (``table_id`` + payload), by default the
-        source's current contents. Only the tables of these runs are read,
+        source's best known contents. Only the tables of these runs are read,
         and nothing is when all are links or skips. Returns ``sync_id, rows,
         merged_ok, num_updated_rows, num_deleted_rows, num_inserted_rows`` for
-        the runs that wrote data, ``error``, why a merge was refused, and
-        ``data_id``, the run id its rows are stored under.
+        the runs that wrote data, ``held_version``, the version that the rows
+        are of, ``error``, why a merge was refused, and ``data_id``, the run id
+        its rows are stored under.
         Another ``attempt`` at the same runs stores them apart from what a
         failed one may have left.
         """
@@ -278,8 +282,15 @@ class Recipient:
         pieces = []
         metrics = None
         merged_tables = None
+        held = runs.select("sync_id", F.col("source_version").alias("held_version"))
         if "full" in tables:
-            copied = contents if contents is not None else source.only(tables["full"]).best_known_contents()
+            copied = contents
+            if copied is None:
+                subset = source.only(tables["full"])
+                copied = subset.best_known_contents()
+                # An older snapshot may be all that can be read of a table.
+                known = F.when(F.col("action") == "full", F.col("known_version")).otherwise(F.col("source_version"))
+                held = runs.join(subset.best_known_versions, "table_id", "left").select("sync_id", known.alias("held_version"))
             pieces.append(copied.join(runs.where(F.col("action") == "full").select("sync_id", "table_id"), "table_id"))
         if "merge" in tables:
             merge_runs = runs.where(F.col("action") == "merge")
@@ -315,7 +326,7 @@ class Recipient:
         )
         out = runs.where(F.col("action").isin("full", "merge")).select(
             "sync_id", "table_id", "action", data_id.alias("data_id")
-        ).join(written, "data_id", "left")
+        ).join(written, "data_id", "left").join(held, "sync_id", "left")
         if metrics is not None:
             out = out.join(metrics.drop("rows_before", "rows_after", "num_affected_rows"), "table_id", "left").join(
                 merged_tables.withColumn("merged_ok", F.lit(True)), "table_id", "left"
@@ -351,8 +362,8 @@ class Recipient:
                 except Exception as exc:  # logged as this run's failure; the other runs go on
                     errors.append((row["sync_id"], str(exc) or type(exc).__name__))
             failed = self.spark.createDataFrame(
-                [(sync_id, None, None, None, None, None, None, None, None, error) for sync_id, error in errors],
-                "sync_id string, data_id string, table_id bigint, action string, rows bigint, num_updated_rows bigint, "
+                [(sync_id, *[None] * 9, error) for sync_id, error in errors],
+                "sync_id string, data_id string, table_id bigint, action string, rows bigint, held_version bigint, num_updated_rows bigint, "
                 "num_deleted_rows bigint, num_inserted_rows bigint, merged_ok boolean, error string",
             )
             written = failed
@@ -381,7 +392,7 @@ class Recipient:
             .when(action == "skip", F.col("prior_path"))
         )
         version = (
-            F.when(action.isin("full", "merge"), F.col("source_version"))
+            F.when(action.isin("full", "merge"), F.col("held_version"))
             .when(action == "skip", F.col("checkpoint_version"))
         )
         counters = {
@@ -403,6 +414,10 @@ class Recipient:
             .when(action == "reject", F.concat(F.lit("target name collides after cleaning: "), F.col("target_table")))
             .when(merge_failed, F.lit("the merge left no result"))
             .when(action == "link", F.lit("linked to the shared table"))
+            .when(
+                (action == "full") & ~F.col("held_version").eqNullSafe(F.col("source_version")),
+                F.lit("the feed cannot be applied: copied the newest stored snapshot"),
+            )
             .when(action == "full", F.concat(F.lit("copied in full ("), F.col("reason"), F.lit(")")))
             .when(action == "merge", F.lit("merged the versions after the checkpoint"))
             .when(action == "skip", F.lit("up to date"))

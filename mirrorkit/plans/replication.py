@@ -126,23 +126,35 @@ class Source:
         merged = self.latest.replica().select("table_id", *PAYLOAD)
         return merged.unionByName(self.unfed_snapshots())
 
-    def best_known_contents(self) -> DataFrame:
-        """:meth:`current_contents`, plus, for a table whose feed cannot be applied
-        (no keys, a gap, a repeated key), its newest stored snapshot at or
-        below its newest version: the most recent state the store holds."""
-        known = self.current_contents()
-        fed = distinct_versions(self.versions).groupBy("table_id").agg(F.max(F.col("has_feed").cast("int")).alias("fed"))
+    @cached_property
+    def best_known_versions(self) -> DataFrame:
+        """``table_id, known_version, applied``: the version of each table that can be read.
+
+        It is the newest one where the feed can be applied or where there never was a feed
+        (``applied``); else that of the newest stored snapshot with a version row. A table
+        without such a snapshot has no row.
+        """
+        log = distinct_versions(self.versions)
+        unfed = log.groupBy("table_id").agg(F.max("version").alias("newest"), F.bool_or("has_feed").alias("fed")).where("NOT fed")
         # By what can be applied, not by rows: a table may have become empty.
-        covered = self.latest.tables.select("table_id").union(fed.where("fed = 0").select("table_id"))
-        newest = distinct_versions(self.versions).groupBy("table_id").agg(F.max("version").alias("newest"))
-        snaps = self.store.snapshots.join(newest, "table_id").where(F.col("snapshot_version") <= F.col("newest"))
-        latest_snap = snaps.groupBy("table_id").agg(F.max("snapshot_version").alias("snapshot_version"))
+        applied = self.latest.tables.select("table_id", "newest").union(unfed.select("table_id", "newest"))
+        stored = self.store.snapshots.select("table_id", F.col("snapshot_version").alias("version")).distinct()
         fallback = (
-            snaps.join(latest_snap, ["table_id", "snapshot_version"], "left_semi")
-            .join(covered, "table_id", "left_anti")
-            .select("table_id", *PAYLOAD)
+            stored.join(log, ["table_id", "version"], "left_semi")
+            .join(applied, "table_id", "left_anti")
+            .groupBy("table_id")
+            .agg(F.max("version").alias("known_version"))
         )
-        return known.unionByName(fallback)
+        known = applied.select("table_id", F.col("newest").alias("known_version"), F.lit(True).alias("applied"))
+        return stage(known.union(fallback.withColumn("applied", F.lit(False))), "known-versions")
+
+    def best_known_contents(self) -> DataFrame:
+        """:meth:`current_contents`, plus, for a table whose feed cannot be applied
+        (no keys, a gap, a repeated key), its newest stored snapshot that has a
+        version row: the most recent state the store holds."""
+        stored = self.best_known_versions.where("NOT applied").select("table_id", F.col("known_version").alias("snapshot_version"))
+        fallback = self.store.snapshots.join(stored, ["table_id", "snapshot_version"], "left_semi")
+        return self.current_contents().unionByName(fallback.select("table_id", *PAYLOAD))
 
     def unfed_snapshots(self) -> DataFrame:
         v = distinct_versions(self.versions)

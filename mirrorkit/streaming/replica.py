@@ -10,7 +10,7 @@ already stored. Each micro-batch:
    version from 0 has arrived;
 3. merges, for every table whose replica is behind ``ready``, the versions
    in ``(applied, ready]`` into its current replica (the version-0 rows at
-   first), writes the new replica to its own folder and appends one
+   first; a table without any has no replica), writes the new replica to its own folder and appends one
    ``SUCCESS`` event per table with the new version and folder.
 
 A range that cannot be applied exactly (a version without a feed, keys
@@ -85,11 +85,13 @@ def stream_replica(
         src = Source(Store(spark, source_folder), versions=seen)
         fed = distinct_versions(seen).groupBy("table_id").agg(F.max(F.col("has_feed").cast("int")).alias("fed"))
         applied = _applied(rec)
+        based = src.base.select("table_id").distinct().withColumn("based", F.lit(True))
         todo = (
             ready_versions(seen)
             .join(fed.where(F.col("fed") == 1), "table_id", "left_semi")
             .join(applied, "table_id", "left")
-            .where(F.col("applied").isNull() | (F.col("ready") > F.col("applied")))
+            .join(based, "table_id", "left")
+            .where(F.when(F.col("applied").isNull(), F.col("based")).otherwise(F.col("ready") > F.col("applied")))
         )
         if todo.limit(1).count() == 0:
             return
@@ -99,7 +101,12 @@ def stream_replica(
             .join(todo.select("table_id", "run_id"), ["table_id", "run_id"], "left_semi")
             .select("table_id", *PAYLOAD)
         )
-        ranges = todo.select("table_id", F.coalesce("applied", F.lit(0)).alias("after"), F.col("ready").alias("through"))
+        ranges = todo.select(
+            "table_id",
+            F.coalesce("applied", F.lit(0)).alias("after"),
+            F.col("ready").alias("through"),
+            F.col("ready").alias("newest"),
+        )
         plan = src.plan_for_ranges(base, ranges)
         # A replay after a stop must not add to what the stopped attempt wrote.
         run_id = F.concat(F.lit(f"{tag}{uuid.uuid4().hex}-"), F.col("table_id").cast("string"))

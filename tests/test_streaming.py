@@ -98,6 +98,17 @@ def test_replica_stream(spark, small, tmp_path):
     same(replica.current_replicas(spark, root), replication.merge_changes(spark, small))
 
 
+def test_a_table_without_first_rows_gets_no_replica(spark, small, tmp_path):
+    stage, source, root, ck = (str(tmp_path / x) for x in ("stage", "source", "root", "ck"))
+    given = Store(spark, small)
+    for name in ("share_members", "key_specs", "change_rows"):
+        given.table(name).write.parquet(f"{source}/{name}.parquet")
+    given.snapshots.where("table_id <> 7").write.parquet(f"{source}/snapshot_rows.parquet")
+    deliver([given.versions.where("table_id IN (7, 8)")], stage)
+    replica.stream_replica(stream_files(spark, stage, VERSION_SCHEMA), source, root, ck).awaitTermination()
+    assert {r["table_id"] for r in replica.current_replicas(spark, root).select("table_id").distinct().collect()} <= {8}
+
+
 def test_hourly_counts_keep_late_rows(spark, small, tmp_path):
     """The oldest changes arrive last, months late."""
     stage, out, ck = (str(tmp_path / x) for x in ("stage", "out", "ck"))
