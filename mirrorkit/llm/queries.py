@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirrorkit.llm import exact_dedup, language_id, language_model, line_dedup, mixing, piece_codec, simhash, url_filter
+from mirrorkit.llm import exact_dedup, language_id, language_model, line_dedup, mixing, piece_codec, simhash, source_divergence, url_filter
 
 #: Hosts and paths whose pages are unwanted, with exceptions.
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
@@ -81,3 +81,8 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The flattest mix of all sources that repeats none more than twice."""
     return mixing.mix_sources(documents(spark, folder), max_repeats=2)
+
+
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's word use is from that of the other sources of its language, and which words are typical of it."""
+    return source_divergence.divergences(documents(spark, folder), min_docs=30, top_terms=50)
