@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirrorkit.llm import exact_dedup, language_id, language_model, line_dedup, mixing, piece_codec, simhash, source_divergence, url_filter
+from mirrorkit.llm import (
+    exact_dedup,
+    language_id,
+    language_model,
+    line_dedup,
+    mixing,
+    piece_codec,
+    simhash,
+    source_divergence,
+    toxicity,
+    url_filter,
+)
 
 #: Hosts and paths whose pages are unwanted, with exceptions.
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
@@ -86,3 +97,10 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
     """How far each source's word use is from that of the other sources of its language, and which words are typical of it."""
     return source_divergence.divergences(documents(spark, folder), min_docs=30, top_terms=50)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learned from the labels of four fifths of them."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    scores = toxicity.judge(documents(spark, folder), labels, learn_from=id_remainder(5) != 0)
+    return scores.select("doc_id", (id_remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
