@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mirrorkit.functions.keys import keys_usable, parse_key_list
-from mirrorkit.functions.names import target_table
+from mirrorkit.functions.names import qualified, target_table
 from mirrorkit.operators.membership import SHARE_CONTENTS_SQL
 
 KEY_SPEC_RESOLUTION_SQL = (
@@ -120,11 +120,12 @@ def key_spec_resolution(contents: DataFrame, specs: DataFrame) -> DataFrame:
     )
 
 
-def target_name_mapping(contents: DataFrame, prefix: str = "") -> DataFrame:
-    """Safe local target name of every shared table; names that collide are flagged."""
-    mapped = contents.select(
-        "share", "schema", "table", "table_id", target_table(F.col("schema"), F.col("table"), prefix).alias("target_table")
-    )
+def target_name_mapping(contents: DataFrame, prefix: str = "", chosen: dict[str, str] | None = None) -> DataFrame:
+    """Safe local target name of every shared table, or the ``chosen`` one of a ``schema.table``; names that collide are flagged."""
+    target = target_table(F.col("schema"), F.col("table"), prefix)
+    for table, name in (chosen or {}).items():
+        target = F.when(qualified(F.col("schema"), F.col("table")) == table, F.lit(name)).otherwise(target)
+    mapped = contents.select("share", "schema", "table", "table_id", target.alias("target_table"))
     counts = mapped.groupBy(F.col("target_table").alias("t")).agg(F.count(F.lit(1)).alias("n"))
     return mapped.join(counts, mapped["target_table"].eqNullSafe(counts["t"])).select(
         "share",

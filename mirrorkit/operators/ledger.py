@@ -39,6 +39,17 @@ SELECT share, source_table, target_table, sync_id, sync_type, table_id, completi
 FROM s WHERE rk = 1
 """
 
+REPLACED_REPLICA_FOLDERS_SQL = f"""
+WITH ckpt AS ({LAST_CHECKPOINT_SQL}), runs AS ({RUN_LEDGER_SQL})
+SELECT target_path, arg_max(target_table, (completion_time, sync_id)) AS target_table,
+       arg_max(sync_id, (completion_time, sync_id)) AS sync_id, max(completion_time) AS completion_time
+FROM runs
+WHERE status = 'SUCCESS' AND sync_type IN ('full', 'incremental') AND target_path IS NOT NULL
+  AND target_path NOT IN (SELECT target_path FROM ckpt WHERE target_path IS NOT NULL)
+  AND target_path NOT IN (SELECT location FROM target_catalog)
+GROUP BY target_path
+"""
+
 _DURATION = (
     "CAST(epoch(date_trunc('second', completion_time)) - epoch(date_trunc('second', started_time)) AS BIGINT)"
 )
@@ -168,6 +179,24 @@ def last_checkpoint(ledger: DataFrame) -> DataFrame:
     )
 
 
+def replaced_replica_folders(ledger: DataFrame, in_use: DataFrame) -> DataFrame:
+    """Folders of successful copies that no replica needs any more, with the latest run that wrote each.
+
+    A folder is needed while it is that of some target's latest successful
+    run, or listed in ``in_use`` (``path``). A link has no folder, so a target
+    that became a link needs none of its older ones.
+    """
+    needed = last_checkpoint(ledger).select(F.col("target_path").alias("path")).union(in_use.select("path")).distinct()
+    copies = ledger.where((F.col("status") == "SUCCESS") & F.col("sync_type").isin("full", "incremental") & F.col("target_path").isNotNull())
+    latest = F.max(F.struct("completion_time", "sync_id", "target_table")).alias("run")
+    return (
+        copies.groupBy("target_path")
+        .agg(latest)
+        .join(needed, F.col("target_path") == F.col("path"), "left_anti")
+        .select("target_path", "run.target_table", "run.sync_id", "run.completion_time")
+    )
+
+
 def _started_between(ledger: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
     return ledger.where(
         (F.col("started_time") >= F.lit(start).cast("timestamp"))

@@ -76,6 +76,17 @@ FROM adds a JOIN firsts f ON f.added_seq = a.seq
 LEFT JOIN share_members r ON r.seq = f.removed_seq
 """
 
+UNNAMED_SHARED_TABLES_SQL = """
+SELECT a.seq, a.share, a.catalog, a.db_name, a.table_name, a.table_id, a.by_user, a.event_time,
+       NOT EXISTS (
+         SELECT 1 FROM share_members r
+         WHERE r.action = 'remove' AND r.share = a.share AND r.seq > a.seq
+           AND (r.catalog IS NULL OR r.catalog = a.catalog)
+           AND (r.db_name IS NULL OR r.db_name = a.db_name)
+           AND (r.table_name IS NULL OR r.table_name = a.table_name)) AS in_share
+FROM share_members a WHERE a.action = 'add' AND (a.db_name IS NULL OR a.table_name IS NULL)
+"""
+
 
 def _pattern(df: DataFrame) -> Column:
     """Bit ``i`` is set when name column ``NAMES[i]`` is non-null."""
@@ -208,6 +219,19 @@ def membership_intervals(members: DataFrame) -> DataFrame:
     )
 
 
+def unnamed_shared_tables(members: DataFrame) -> DataFrame:
+    """``add`` events without a database or table name, and whether a later removal covers them (``in_share``).
+
+    No local name can be made for such a table, so every sync rejects it.
+    """
+    unnamed = (F.col("action") == "add") & (F.col("db_name").isNull() | F.col("table_name").isNull())
+    removed = membership_intervals(members.where(unnamed | (F.col("action") == "remove")))
+    stays = removed.select(F.col("added_seq").alias("seq"), F.col("removed_seq").isNull().alias("in_share"))
+    return members.where(unnamed).join(stays, "seq").select(
+        "seq", "share", "catalog", "db_name", "table_name", "table_id", "by_user", "event_time", "in_share"
+    )
+
+
 def remove_event(
     members: DataFrame,
     share: str,

@@ -165,17 +165,25 @@ class Recipient:
         ).parquet(self.ledger_path)
 
     def plan_runs(
-        self, source: Source, mode: str, shares: list[str] | None = None, prefix: str = "", tables: list[str] | None = None
+        self,
+        source: Source,
+        mode: str,
+        shares: list[str] | None = None,
+        prefix: str = "",
+        tables: list[str] | None = None,
+        targets: dict[str, str] | None = None,
     ) -> DataFrame:
         """One run per shared table, with its target, run id and action.
 
+        ``targets`` gives some tables (``schema.table``) a target of the caller's choice.
+
         Run ids are fixed here (a batch id and a digest of the table's
         names), so every later step refers to the same runs.
         """
         if mode not in MODES:
             raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
         # Names collide across all shares, also those that this run leaves out.
-        mapping = K.target_name_mapping(source.contents, prefix)
+        mapping = K.target_name_mapping(source.contents, prefix, targets)
         if shares is not None:
             mapping = mapping.where(F.col("share").isin(shares))
         if tables is not None:
@@ -534,17 +542,19 @@ class Recipient:
         prefix: str = "",
         tables: list[str] | None = None,
         keys: dict[str, str] | None = None,
+        targets: dict[str, str] | None = None,
     ) -> DataFrame:
         """Sync every table of the given shares (all shares when ``None``); return the runs' ledger rows.
 
         ``tables`` (``schema.table``) limits the sync to some tables. ``keys``
-        gives key lists by table, which take precedence over the provider's.
+        gives key lists by table, which take precedence over the provider's,
+        and ``targets`` local names (``db.table``) in place of the usual ones.
 
         A table that cannot be synced (a colliding name, a feed that cannot
         be merged) is logged ``FAILED`` and the others proceed.
         """
         source = source.with_keys(keys) if keys else source
-        runs = self.plan_runs(source, mode, shares, prefix, tables)
+        runs = self.plan_runs(source, mode, shares, prefix, tables, targets)
         self.start(runs)
         written = self.write_isolated(source, runs)
         self.finish(source, runs, written)

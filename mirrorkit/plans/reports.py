@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mirrorkit.operators import keys as K
 from mirrorkit.operators import ledger as L
@@ -44,6 +45,11 @@ def membership_intervals(spark: SparkSession, folder: str) -> DataFrame:
 # -- versions -----------------------------------------------------------------
 
 
+def unnamed_shared_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Tables added to a share without a schema or table name, which no sync can copy."""
+    return M.unnamed_shared_tables(Store(spark, folder).members)
+
+
 def source_version(spark: SparkSession, folder: str) -> DataFrame:
     """Latest version of each published table and whether it has a change feed."""
     return V.source_version(Store(spark, folder).versions)
@@ -84,6 +90,12 @@ def last_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
     return L.last_checkpoint(run_ledger(spark, folder))
 
 
+def replaced_replica_folders(spark: SparkSession, folder: str) -> DataFrame:
+    """Replica folders that later runs replaced and that nothing refers to any more, so they may be cleared."""
+    store = Store(spark, folder)
+    return L.replaced_replica_folders(L.run_ledger(store.events), store.targets.select(F.col("location").alias("path")))
+
+
 def run_summary(
     spark: SparkSession, folder: str, start: dt.datetime = REPORT_START, end: dt.datetime = REPORT_END
 ) -> DataFrame:
