@@ -89,7 +89,8 @@ def learn_insults(
             yield pd.DataFrame({"toxic": batch["toxic"], "mark": marks, "parts": parts})
 
     texts = documents.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    sample = texts.join(labels.where(chosen), "doc_id").select("toxic", "text")
+    # Written first, so that Spark knows how small it is and does not shuffle the texts.
+    sample = texts.join(stage(labels.where(chosen), "sampled-labels"), "doc_id").select("toxic", "text")
     distinct = stage(sample.mapInPandas(read, "toxic int, mark bigint, parts array<string>").dropDuplicates(["toxic", "mark"]), "labelled-words")
     kinds = {row["toxic"]: row["count"] for row in distinct.groupBy("toxic").count().collect()}
     toxic, other = kinds.get(1, 0), kinds.get(0, 0)
