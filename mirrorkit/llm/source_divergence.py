@@ -27,7 +27,8 @@ WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128
 SHARES = 1_000_000_000
 #: Added to each count, so that a word which a source lacks has a share too.
 ADDED = 5
-ROWS_AT_ONCE = 250_000
+ROWS_AT_ONCE = 20_000
+MARK_BITS = 24
 SOURCES_AT_ONCE = 128
 TERM = ["digest", "variant"]
 
@@ -50,12 +51,13 @@ def divergences(documents: DataFrame, min_docs: int = 30, top_terms: int = 50, d
     docs = documents.select(*(F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source", "text")))
     counts, texts = _frequent_terms(docs, min_docs, digest_bits)
     in_lang = Window.partitionBy("lang")
-    sizes = counts.groupBy("lang", "source").agg(F.sum("occurrences").alias("size"))
+    sizes = counts.groupBy("lang", "source").agg(F.sum("occurrences").alias("size"), F.count("*").alias("rows"))
     terms = counts.select("lang", *TERM).distinct().groupBy("lang").agg(F.count("*").alias("terms"))
     groups = docs.select("lang", "source").distinct().join(sizes, ["lang", "source"], "left").join(terms, "lang", "left")
     groups = stage(
-        groups.fillna(0, ["size", "terms"]).select(
-            "*",
+        groups.fillna(0, ["size", "terms", "rows"]).select(
+            *(c for c in groups.columns if c != "rows"),
+            (F.floor(F.sum("rows").over(in_lang) / ROWS_AT_ONCE) + 1).cast("int").alias("parts"),
             (F.row_number().over(in_lang.orderBy("source")) - 1).alias("number"),
             F.count("*").over(in_lang).alias("sources"),
             _share(F.lit(0), F.col("size"), F.col("terms")).alias("absent"),
@@ -90,7 +92,8 @@ def _frequent_terms(docs: DataFrame, min_docs: int, digest_bits: int) -> tuple[D
 
     by_digest = stage(_count(docs, digest_bits, texts=False).groupBy(*groups, "digest").agg(*sums), "digests")
     by_digest = stage(frequent(by_digest, ["digest"]), "terms")
-    seen = _texts(docs, digest_bits).join(by_digest.select("digest").distinct(), "digest", "left_semi")
+    known = stage(by_digest.select("digest").distinct(), "frequent-digests")
+    seen = _texts(docs, digest_bits, _marks(known)).join(known, "digest", "left_semi")
     texts = stage(seen.groupBy("digest").agg(F.min("term").alias("term"), F.max("term").alias("other")), "texts")
     shared = texts.where("term <> other").select("digest")
     counts, texts = by_digest.withColumn("variant", F.lit(0)), texts.select("digest", F.lit(0).alias("variant"), "term")
@@ -152,10 +155,25 @@ def _count(docs: DataFrame, bits: int, texts: bool) -> DataFrame:
     )
 
 
-def _texts(docs: DataFrame, bits: int) -> DataFrame:
+def _marks(digests: DataFrame) -> np.ndarray:
+    """A bit for each beginning (24 bits) that a digest has: two megabytes, however many digests there are."""
+    place = F.shiftrightunsigned("digest", 64 - MARK_BITS)
+    parts = digests.groupBy(F.floor(place / 32768).alias("part")).agg(F.bitmap_construct_agg(place % 32768).alias("bits"))
+    marks = np.zeros((1 << MARK_BITS) // 8, np.uint8)
+    for row in parts.collect():
+        marks[row["part"] * 4096 : (row["part"] + 1) * 4096] = np.frombuffer(row["bits"], np.uint8)
+    return marks
+
+
+def _texts(docs: DataFrame, bits: int, marks: np.ndarray) -> DataFrame:
+    """Terms with their digests, without nearly all whose digest is not among those marked, so that few texts are shuffled."""
+
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for _, terms, _, _ in _chunks(batches):
-            yield pd.DataFrame({"digest": _digests(terms, bits), "term": _decoded(terms)})
+            digests = _digests(terms, bits)
+            place = (digests.view(np.uint64) >> np.uint64(64 - MARK_BITS)).astype(np.int64)
+            marked = (marks[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+            yield pd.DataFrame({"digest": digests[marked], "term": _decoded(terms[marked])})
 
     return docs.select("text").mapInPandas(read, "digest bigint, term string")
 
@@ -166,12 +184,11 @@ def _source_distances(groups: DataFrame, shares: DataFrame) -> DataFrame:
     Terms that neither source has differ by the same amount each, so only the others
     are gone through: in parts by digest, and for a bounded number of sources at once.
     """
-    parts = shares.groupBy("lang").agg((F.floor(F.count("*") / ROWS_AT_ONCE) + 1).cast("int").alias("parts"))
     tile = F.floor(F.col("number") / SOURCES_AT_ONCE).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.floor((F.col("sources") - 1) / SOURCES_AT_ONCE).cast("int")))
 
     def dealt(rows: DataFrame, part: Column, *columns: str | Column) -> DataFrame:
-        rows = rows.join(parts, "lang").select("lang", part.alias("part"), tile.alias("tile"), other.alias("other"), "number", *columns)
+        rows = rows.select("lang", part.alias("part"), tile.alias("tile"), other.alias("other"), "number", *columns)
         return rows.select("lang", "part", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "number", *columns[-3:])
 
     every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
