@@ -9,13 +9,16 @@ from mirrorkit.operators import ledger as ledger_ops
 from mirrorkit.operators import membership as membership_ops
 from mirrorkit.operators import versions as version_ops
 from mirrorkit.operators import refresh as refresh_ops
-from mirrorkit.plans import feed_reports, refresh_reports, replay_sql, replication, replication_sql, reports
+from mirrorkit.plans import feed_reports, refresh_reports, replay_sql, replication, replication_sql, reports, upkeep
 from mirrorkit.sources import feed as feed_sources
 
 CASES = [
     (reports.share_contents, membership_ops.SHARE_CONTENTS_SQL, False),
     (reports.share_contents_as_of, membership_ops.SHARE_CONTENTS_AS_OF_SQL, False),
     (reports.membership_intervals, membership_ops.MEMBERSHIP_INTERVALS_SQL, False),
+    (reports.unnamed_shared_tables, membership_ops.UNNAMED_SHARED_TABLES_SQL, False),
+    (reports.replaced_replica_folders, ledger_ops.REPLACED_REPLICA_FOLDERS_SQL, False),
+    (upkeep.row_version_history, upkeep.ROW_VERSION_HISTORY_SQL, False),
     (reports.source_version, version_ops.SOURCE_VERSION_SQL, False),
     (reports.feed_gaps, version_ops.FEED_GAPS_SQL, False),
     (reports.schema_drift, version_ops.SCHEMA_DRIFT_SQL, False),
