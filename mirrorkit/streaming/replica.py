@@ -40,7 +40,15 @@ STREAM_SHARE = "stream"
 SEEN_SCHEMA = T.StructType(VERSION_SCHEMA.fields + [T.StructField("batch", T.LongType())])
 
 
-def _seen(spark, root: str) -> DataFrame:
+def record_versions(batch: DataFrame, epoch: int, root: str) -> None:
+    """Keep the version rows of a micro-batch; a replay overwrites its own."""
+    batch.withColumn("batch", F.lit(epoch).cast("long")).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("batch").parquet(f"{root}/versions_seen")
+
+
+def versions_seen(spark, root: str) -> DataFrame:
+    """All version rows received so far."""
     try:
         return spark.read.schema(SEEN_SCHEMA).parquet(f"{root}/versions_seen").drop("batch")
     except AnalysisException:
@@ -78,10 +86,8 @@ def stream_replica(
         tag = f"stream-{epoch:012d}-"
         if rec.events().where(F.col("sync_id").startswith(tag)).limit(1).count() > 0:
             return
-        batch.withColumn("batch", F.lit(epoch).cast("long")).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch").parquet(f"{root}/versions_seen")
-        seen = _seen(spark, root)
+        record_versions(batch, epoch, root)
+        seen = versions_seen(spark, root)
         src = Source(Store(spark, source_folder), versions=seen)
         fed = distinct_versions(seen).groupBy("table_id").agg(F.max(F.col("has_feed").cast("int")).alias("fed"))
         applied = _applied(rec)
@@ -150,7 +156,7 @@ def current_replicas(spark, root: str) -> DataFrame:
     exactly) is left out rather than shown at an older version.
     """
     rec = Recipient(spark, root)
-    current = _applied(rec).join(ready_versions(_seen(spark, root)), "table_id").where(
+    current = _applied(rec).join(ready_versions(versions_seen(spark, root)), "table_id").where(
         F.col("applied") == F.col("ready")
     )
     return (

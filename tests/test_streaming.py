@@ -10,7 +10,7 @@ from mirrorkit.operators import feed_checks, ledger, membership
 from mirrorkit.plans import replication
 from mirrorkit.schema import CHANGE_SCHEMA, LEDGER_EVENT_SCHEMA, MEMBERSHIP_SCHEMA, VERSION_SCHEMA
 from mirrorkit.sources.tables import Store, read_table
-from mirrorkit.streaming import aggregates, quarantine, replica
+from mirrorkit.streaming import aggregates, lag, quarantine, replica
 from mirrorkit.streaming.sinks import read_result, stream_files, write_epoch
 
 
@@ -109,6 +109,22 @@ def test_a_table_without_first_rows_gets_no_replica(spark, small, tmp_path):
     assert {r["table_id"] for r in replica.current_replicas(spark, root).select("table_id").distinct().collect()} <= {8}
 
 
+def test_lag_stream_tells_how_far_each_table_can_be_followed(spark, small, tmp_path):
+    stage, root, ck = (str(tmp_path / x) for x in ("stage", "root", "ck"))
+    run_twice(chunks(spark, small, "table_versions", VERSION_SCHEMA, n=2), stage, lambda: lag.stream_replica_lag(
+        stream_files(spark, stage, VERSION_SCHEMA), small, root, ck))
+    found = {r["table_id"]: r for r in lag.current_lag(spark, root).collect()}
+    source = replication.Source(Store(spark, small))
+    current = {r["table_id"] for r in source.latest.tables.collect()}
+    assert current == {i for i, r in found.items() if r["versions_behind"] == r["behind_seconds"] == 0}
+    held = [r for r in found.values() if r["versions_behind"]]
+    assert held
+    for r in held:
+        one = source.only([r["table_id"]])
+        merged = [one.plan(through=str(v)).tables.count() for v in range(r["applied_version"], r["published_version"] + 1)]
+        assert merged == [1] + [0] * r["versions_behind"] and r["behind_since"] is not None
+
+
 def test_hourly_counts_keep_late_rows(spark, small, tmp_path):
     """The oldest changes arrive last, months late."""
     stage, out, ck = (str(tmp_path / x) for x in ("stage", "out", "ck"))
