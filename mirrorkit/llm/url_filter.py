@@ -46,11 +46,27 @@ def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
         )
     )
     found = pages.select(F.col(url).alias("source"), F.explode(targets).alias("target")).where("target != ''")
-    site = F.regexp_extract("source", r"(?s)^(.*?://[^/?#]*)", 1)
-    whole = F.when(F.col("target").rlike("^/(?!/)"), F.concat(site, "target")).when(
-        F.startswith("target", F.lit("//")), F.concat(F.lit("http:"), "target")
+    return found.select("source", resolve(F.col("source"), F.col("target")).alias("target"))
+
+
+def resolve(page: Column, link: Column) -> Column:
+    """The whole url of a link on a page, which may leave out the scheme, the host, the folder or all but a query."""
+    site = F.regexp_extract(page, r"(?s)^(.*?://[^/?#]*)", 1)
+    folder = F.regexp_extract(page, r"(?s)^.*?://[^/?#]*([^?#]*/)", 1)
+    parts = F.split(F.concat(F.when(folder == "", "/").otherwise(folder), F.regexp_extract(link, r"^([^?#]*)", 1)), "/")
+    # The first part is the empty one before the first slash, which no ".." leaves.
+    walked = F.aggregate(
+        parts,
+        F.array().cast("array<string>"),
+        lambda kept, part: F.when(part == ".", kept).when(part == "..", F.slice(kept, F.lit(1), F.greatest(F.size(kept) - 1, F.lit(1)))).otherwise(F.concat(kept, F.array(part))),
+    )
+    return (
+        F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), link)
+        .when(F.startswith(link, F.lit("//")), F.concat(F.lit("http:"), link))
+        .when(F.startswith(link, F.lit("/")), F.concat(site, link))
+        .when(link.rlike(r"^[?#]"), F.concat(F.regexp_extract(page, r"(?s)^([^?#]*)", 1), link))
+        .otherwise(F.concat(site, F.array_join(walked, "/"), F.regexp_extract(link, r"^[^?#]*(.*)", 1)))
     )
-    return found.select("source", F.coalesce(whole, "target").alias("target"))
 
 
 def match_rules(places: DataFrame, rules: DataFrame) -> DataFrame:

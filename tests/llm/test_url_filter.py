@@ -1,4 +1,6 @@
-from mirrorkit.llm.url_filter import judge_urls
+from pyspark.sql import functions as F
+
+from mirrorkit.llm.url_filter import judge_urls, resolve
 
 RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
@@ -44,5 +46,19 @@ def test_aliases_share_decisions(spark):
     assert [v[-1] for v in verdicts(spark, pages, moves)] == ["block", "block", "block", "block", "allow", "allow", "block"]
 
 
+def test_links_relative_to_their_page(spark):
+    page = "http://a.com/x/y/page?q=1#top"
+    links = {
+        "next.html": "http://a.com/x/y/next.html", "?id=2": "http://a.com/x/y/page?id=2", "../a": "http://a.com/x/a",
+        "./b/../c?d=../e": "http://a.com/x/y/c?d=../e", "../../../../z": "http://a.com/z", "/r": "http://a.com/r",
+        "//b.com/s": "http://b.com/s", "https://c.com/t": "https://c.com/t", "mailto:x@y": "mailto:x@y", "#end": "http://a.com/x/y/page#end",
+    }
+    rows = spark.createDataFrame([(page, link) for link in links] + [("http://a.com", "n")], "page string, link string")
+    found = {r["link"]: r["url"] for r in rows.select("link", resolve(F.col("page"), F.col("link")).alias("url")).collect()}
+    assert found == links | {"n": "http://a.com/n"}
+    pages = [("http://a.com/x/1", "<link rel=canonical href='../bad'>"), ("http://a.com/ok", None)]
+    assert [v[-1] for v in verdicts(spark, pages, [("http://a.com/bad", "http://bad.net/")])] == ["block", "allow"]
+
+
 def test_no_pages(spark):
     assert verdicts(spark, []) == []
