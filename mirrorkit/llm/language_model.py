@@ -1,9 +1,11 @@
 """N-gram language model with interpolated modified Kneser-Ney smoothing.
 
-Words and runs of up to ``order`` words are counted over all training texts and kept as sorted
-arrays in files, split into shards whose number follows the size of the
-training text. Workers map the files into memory and look up what their
-documents hold, so a worker's own memory does not grow with the model.
+Words and runs of up to ``order`` words are counted over all training texts
+and kept as sorted arrays of hashes in files, split into shards whose number
+follows the size of the training text. Workers map the files into memory and
+look up what their documents hold, so a worker's own memory does not grow
+with the model. A run's row also has what follows the run, so that contexts
+need no files of their own.
 
 The folder of the model has to be one that all machines mount, as
 ``spark.checkpoint.dir`` usually is.
@@ -22,15 +24,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mirrorkit.llm.packed_counts import RECORD, merge, read_records, records, save
-from mirrorkit.session import new_work_dir, stage
+from mirrorkit.llm.packed_counts import RECORD, Table, merge, read_records, records, row_keys, save, save_table
+from mirrorkit.session import new_work_dir
 
 #: Ends every text and precedes every first word; no word holds white space.
 END = b"\n"
 CHARS_AT_ONCE = 1 << 22
 SHARD_BYTES = 1 << 23
-#: An odd number, whose powers tell apart the places in a run of words.
-BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass
@@ -40,21 +40,13 @@ class Model:
     folder: str
     shard_bits: int
     tokens: int = 0
-    word_shards: list[int] = field(default_factory=list)
+    words: int = 0
     order: int = 2
     #: For runs of one word, of two, and so on.
     discounts: list[list[float]] = field(default_factory=list)
     pair_types: int = 0
     unseen_share: float = 1.0
 
-    @property
-    def words(self) -> int:
-        return sum(self.word_shards)
-
-    @property
-    def offsets(self) -> np.ndarray:
-        return np.cumsum([0, *self.word_shards])
-
     def shard(self, hashes: np.ndarray) -> np.ndarray:
         return hashes >> np.uint64(64 - self.shard_bits)
 
@@ -65,16 +57,6 @@ def runs(codes: np.ndarray, starts: np.ndarray, order: int) -> np.ndarray:
     return np.stack([np.where(place >= back, np.roll(codes, back), codes[-1]) for back in range(order - 1, -1, -1)], axis=1)
 
 
-def run_keys(words: np.ndarray) -> np.ndarray:
-    """A hash for each row of word numbers."""
-    keys = np.zeros(len(words), np.uint64)
-    for column in words.T:
-        mixed = (column.astype(np.uint64) + np.uint64(1)) * np.uint64(0xBF58476D1CE4E5B9)
-        mixed = (mixed ^ mixed >> np.uint64(31)) * np.uint64(0x94D049BB133111EB)
-        keys = keys * BASE + (mixed ^ mixed >> np.uint64(29))
-    return keys
-
-
 def token_chunks(texts: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The texts' tokens, a bounded number of characters at once: the distinct tokens' hashes,
     each token's position among them, and where each text starts."""
@@ -118,91 +100,94 @@ def train(texts: DataFrame, text: str = "text", order: int = 2) -> Model:
 
 
 def _count_words(texts: DataFrame, model: Model) -> None:
+    """Store each word's count and its number, small for frequent words."""
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         chunks = (chunk for batch in batches for chunk in token_chunks(batch["text"]))
         yield from records(((h, np.bincount(codes)[:, None]) for h, codes, _ in chunks), model.shard)
 
     def store(group: pd.DataFrame) -> pd.DataFrame:
-        shard = group["shard"].iloc[0]
+        shard = int(group["shard"].iloc[0])
         hashes, counts = read_records(group)
+        numbers = np.empty(len(hashes), np.int64)
+        numbers[np.argsort(-counts[:, 0], kind="stable")] = (np.arange(len(hashes)) << model.shard_bits) + shard
         save(model.folder, f"words-{shard}", hashes)
-        save(model.folder, f"counts-{shard}", counts[:, 0])
-        return pd.DataFrame({"shard": [shard], "words": [len(hashes)], "tokens": [counts.sum()]})
+        for name, values in (("counts", counts[:, 0]), ("numbers", numbers)):
+            save(model.folder, f"{name}-{shard}", values.astype(np.min_scalar_type(values.max())))
+        return pd.DataFrame({"words": [len(hashes)], "tokens": [counts.sum()]})
 
-    shards = texts.mapInPandas(count, RECORD).groupBy("shard").applyInPandas(store, "shard bigint, words bigint, tokens bigint")
-    found = {row.shard: row for row in shards.collect()}
-    model.word_shards = [found[i].words if i in found else 0 for i in range(1 << model.shard_bits)]
-    model.tokens = sum(row.tokens for row in found.values())
+    stored = texts.mapInPandas(count, RECORD).groupBy("shard").applyInPandas(store, "words bigint, tokens bigint")
+    words, tokens = stored.agg(F.sum("words"), F.sum("tokens")).first()
+    model.words, model.tokens = words or 0, tokens or 0
 
 
 def _count_runs(texts: DataFrame, model: Model) -> None:
-    """Store, from the longest runs to single words, how often each occurs or after how many words, and its contexts."""
+    """Store, from the longest runs to single words, how often each occurs or after how many words, and what follows it."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lookup = opened(model)
 
         def found():
             for hashes, codes, starts in (chunk for batch in batches for chunk in token_chunks(batch["text"])):
-                words = lookup.word_numbers(hashes)[runs(codes, starts, model.order)]
-                yield merge(run_keys(words), np.insert(words, 0, 1, axis=1), model.order)
+                words = lookup.words(hashes)[0][runs(codes, starts, model.order)]
+                yield merge(row_keys(words), np.insert(words, 0, 1, axis=1), model.order)
 
         yield from records(found(), model.shard, model.order)
 
+    def store(length: int):
+        def stored(group: pd.DataFrame) -> pd.DataFrame:
+            keys, sums = read_records(group, length)
+            save_table(model.folder, f"runs{length}-{group['shard'].iloc[0]}", keys, sums[:, :-length], model.shard_bits)
+            return pd.concat([pd.DataFrame(columns=["shard", "columns"]), *(_shorter(sums, model, length) if length > 1 else ())])
+
+        return stored
+
     counted = texts.mapInPandas(count, RECORD)
-    found = []
     for length in range(model.order, 0, -1):
-        stored = stage(_store_runs(counted, model, length), "word-runs")
-        repeats = stored.dropna(subset="repeats").agg(*(F.sum(F.col("repeats")[i]) for i in range(5))).first()
-        found.insert(0, repeats)
-        model.discounts.insert(0, discounts(repeats[:4]))
-        if length > 1:
-            _store_contexts(stored.where("kind = 'context'"), model, length)
-            counted = stored.where("kind = 'shorter'").select("shard", "keys", "sums")
-    once, twice, *_, kinds = found[0]
-    model.pair_types = found[1][4]
+        counted = counted.groupBy("shard").applyInPandas(store(length), RECORD)
+    counted.agg(F.count("*")).first()
+
+    repeats = _repeats(texts, model)
+    model.discounts = [discounts(repeats[length][:4]) for length in range(1, model.order + 1)]
+    once, twice, *_, kinds = repeats[1]
+    model.pair_types = repeats[2][4]
     model.unseen_share = float(np.dot(model.discounts[0][1:], [once, twice, kinds - once - twice]) / model.pair_types)
 
 
-def _store_runs(counted: DataFrame, model: Model, length: int) -> DataFrame:
-    """Store the counts of runs; returns, packed, those of their contexts and of the runs without the first word."""
+def _shorter(sums: np.ndarray, model: Model, length: int) -> Iterator[pd.DataFrame]:
+    """For runs with a count: one more word before the run without its first word; and after the
+    run without its last word, the count, and whether it is 1, 2 or more."""
+    seen = sums[sums[:, 0] > 0]
+    counts, words = seen[:, 0], seen[:, -length:]
+    before, none = np.ones_like(counts), np.zeros_like(counts)
 
-    def store(group: pd.DataFrame) -> pd.DataFrame:
-        shard = group["shard"].iloc[0]
-        keys, sums = read_records(group, length)
-        counts, words = sums[:, 0], sums[:, 1:]
-        save(model.folder, f"runs{length}-{shard}", keys)
-        save(model.folder, f"run_counts{length}-{shard}", counts.astype(np.uint32 if counts.max() < 1 << 32 else np.uint64))
-        out = [pd.DataFrame({"kind": ["repeats"], "shard": [shard], "keys": [None], "sums": [None], "repeats": [_repeats(counts)]})]
-        if length > 1:
-            after = np.stack([counts, counts == 1, counts == 2, counts > 2], axis=1).astype(np.int64)
-            shorter = words[:, 1:]
-            for kind, part, told in (
-                ("context", (run_keys(words[:, :-1]), after), 0),
-                ("shorter", (run_keys(shorter), np.insert(shorter, 0, 1, axis=1)), length - 1),
-            ):
-                out += [x.assign(kind=kind, repeats=None) for x in records(iter([part]), model.shard, told)]
-        return pd.concat([x[["kind", "shard", "keys", "sums", "repeats"]].astype(object) for x in out])
-
-    return counted.groupBy("shard").applyInPandas(store, f"kind string, {RECORD}, repeats array<bigint>")
-
-
-def _store_contexts(contexts: DataFrame, model: Model, length: int) -> None:
-    """Store what follows each context, and the share that its discounts leave to shorter ones."""
-    taken = np.array(model.discounts[0][1:])
+    def parts():
+        for values, part in (
+            ([before, none, none, none, none], words[:, 1:]),
+            ([none, counts, counts == 1, counts == 2, counts > 2], words[:, :-1]),
+        ):
+            yield merge(row_keys(part), np.concatenate((np.stack(values, axis=1), part), axis=1), length - 1)
 
-    def store(group: pd.DataFrame) -> pd.DataFrame:
-        shard = group["shard"].iloc[0]
-        keys, sums = read_records(group)
-        save(model.folder, f"contexts{length}-{shard}", keys)
-        save(model.folder, f"followed{length}-{shard}", np.stack([sums[:, 0], sums[:, 1:] @ taken / sums[:, 0]], axis=1).astype(np.float32))
-        return pd.DataFrame({"stored": [len(keys)]})
+    return records(parts(), model.shard, length - 1)
 
-    contexts.select("shard", "keys", "sums").groupBy("shard").applyInPandas(store, "stored bigint").agg(F.sum("stored")).first()
 
+def _repeats(texts: DataFrame, model: Model) -> dict[int, list[int]]:
+    """For each length, how many runs occur once, twice, three and four times, and at all."""
 
-def _repeats(counts: np.ndarray) -> list[int]:
-    """How many keys occur once, twice, three and four times, and at all."""
-    return [*(int((counts == k).sum()) for k in range(1, 5)), int((counts > 0).sum())]
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        lookup = opened(model)
+        for shard in (shard for batch in batches for shard in batch["id"]):
+            for length in range(1, model.order + 1):
+                if table := lookup.table(length, shard):
+                    times = np.bincount(table.codes, minlength=len(table.rows))
+                    counts = table.rows[:, 0]
+                    repeats = [*(times[counts == k].sum() for k in range(1, 5)), times[counts > 0].sum()]
+                    yield pd.DataFrame([[length, *repeats]], columns=["length", *columns])
+
+    columns = ["once", "twice", "thrice", "four_times", "kinds"]
+    shards = texts.sparkSession.range(1 << model.shard_bits)
+    found = shards.mapInPandas(count, ", ".join(f"{c} bigint" for c in ["length", *columns]))
+    return {row[0]: list(row[1:]) for row in found.groupBy("length").agg(*map(F.sum, columns)).collect()}
 
 
 def discounts(repeats: tuple[int, ...]) -> list[float]:
@@ -217,58 +202,64 @@ class Lookup:
     """A model's arrays, mapped into memory when first needed."""
 
     def __init__(self, model: Model) -> None:
-        self.model, self.offsets = model, model.offsets
+        self.model = model
         self.array = cache(lambda name, shard: np.load(f"{model.folder}/{name}-{shard}.npy", mmap_mode="r"))
-
-    def _find(self, name: str, keys: np.ndarray, shards: np.ndarray, columns: dict[str, np.ndarray]) -> np.ndarray:
-        """Each key's position in its shard or -1; fills ``columns`` for the keys found."""
-        places = np.full(len(keys), -1, np.int64)
-        order = np.lexsort((keys, shards))
-        found, starts = np.unique(shards[order], return_index=True)
-        for shard, at in zip(found.astype(int), np.split(order, starts[1:])):
-            if name == "words" and not self.model.word_shards[shard]:
-                continue
+        self.table = cache(self._table)
+
+    def _table(self, length: int, shard: int) -> Table | None:
+        try:
+            return Table(self.model.folder, f"runs{length}-{shard}", self.model.shard_bits)
+        except FileNotFoundError:  # nothing fell into this shard
+            return None
+
+    def _by_shard(self, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Places of the keys of each shard."""
+        order = np.argsort(keys)
+        found, starts = np.unique(self.model.shard(keys[order]), return_index=True)
+        return zip(found.tolist(), np.split(order, starts[1:]))
+
+    def words(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's number (-1: unknown) and count."""
+        numbers, counts = np.full(len(hashes), -1, np.int64), np.zeros(len(hashes), np.int64)
+        for shard, at in self._by_shard(hashes) if self.model.tokens else ():
             try:
-                known = self.array(name, shard)
-            except FileNotFoundError:  # nothing fell into this shard
+                known = self.array("words", shard)
+            except FileNotFoundError:
                 continue
-            place = np.minimum(np.searchsorted(known, keys[at]), len(known) - 1)
-            same = known[place] == keys[at]
+            place = np.minimum(np.searchsorted(known, hashes[at]), len(known) - 1)
+            same = known[place] == hashes[at]
             at, place = at[same], place[same]
-            places[at] = place
-            for column, values in columns.items():
-                values[at] = self.array(column, shard)[place]
-        return places
-
-    def word_numbers(self, hashes: np.ndarray, **columns: np.ndarray) -> np.ndarray:
-        shards = self.model.shard(hashes)
-        places = self._find("words", hashes, shards, columns)
-        return np.where(places < 0, -1, places + self.offsets[shards.astype(np.int64)])
-
-    def numbers(self, name: str, column: str, keys: np.ndarray, empty: np.ndarray) -> np.ndarray:
-        """What ``column`` has for each key; for unknown keys, zeros like those of ``empty``."""
-        distinct, inverse = np.unique(keys, return_inverse=True)
-        values = np.zeros((len(distinct), *empty.shape[1:]), empty.dtype)
-        self._find(name, distinct, self.model.shard(distinct), {column: values})
-        return values[inverse]
+            numbers[at], counts[at] = self.array("numbers", shard)[place], self.array("counts", shard)[place]
+        return numbers, counts
+
+    def runs(self, words: np.ndarray) -> np.ndarray:
+        """The row of each run of word numbers; zeros for those unknown."""
+        length = words.shape[1]
+        keys, inverse = np.unique(row_keys(words), return_inverse=True)
+        rows = np.zeros((len(keys), 1 if length == self.model.order else 5), np.int64)
+        for shard, at in self._by_shard(keys):
+            if table := self.table(length, shard):
+                known, values = table.find(keys[at])
+                rows[at[known]] = values
+        return rows[inverse]
 
     def score(self, hashes: np.ndarray, codes: np.ndarray, starts: np.ndarray) -> dict[str, np.ndarray]:
         model = self.model
-        counts = np.zeros(len(hashes), np.int64)
-        numbers = self.word_numbers(hashes, **({"counts": counts} if model.tokens else {}))
+        numbers, counts = self.words(hashes)
         base = np.log10((counts + 0.1) / (model.tokens + 0.1 * (model.words + 1)))
         chance = np.full(len(codes), model.unseen_share / (model.words + 1))
         words = numbers[runs(codes, starts, model.order)]
         for length in range(1, model.order + 1 if model.tokens else 1):
             part = words[:, model.order - length :]
-            repeats = self.numbers(f"runs{length}", f"run_counts{length}", run_keys(part), np.zeros(0, np.int64))
-            direct = repeats - np.array(model.discounts[length - 1])[np.minimum(repeats, 3)]
+            taken = np.array(model.discounts[length - 1])
+            repeats = self.runs(part)[:, 0]
+            direct = repeats - taken[np.minimum(repeats, 3)]
             if length == 1:
                 chance += direct / model.pair_types
                 continue
-            followed, spared = self.numbers(f"contexts{length}", f"followed{length}", run_keys(part[:, :-1]), np.zeros((0, 2))).T
-            known = followed > 0
-            chance[known] = direct[known] / followed[known] + spared[known] * chance[known]
+            after = self.runs(part[:, :-1])[:, 1:]
+            known = after[:, 0] > 0
+            chance[known] = (direct[known] + after[known, 1:] @ taken[1:] * chance[known]) / after[known, 0]
         return {
             "n_tokens": np.diff(starts, append=len(codes)),
             "n_known": np.add.reduceat((counts > 0).astype(np.int64)[codes], starts),

@@ -1,9 +1,11 @@
 """Counting many distinct 64-bit keys with small shuffles.
 
 Tasks add up what they see in sorted NumPy arrays and send each shard one
-compact record instead of a row per key; Spark moves and groups the records,
-and one task per shard merges them. Array files are written under a
-temporary name and renamed, so a repeated task replaces its file whole.
+compressed record instead of a row per key; Spark moves and groups the
+records, and one task per shard merges them. Keys made of several numbers
+travel as these numbers, in order, which takes a few bytes each. Array files
+are written under a temporary name and renamed, so a repeated task replaces
+its file whole.
 """
 
 from __future__ import annotations
@@ -14,9 +16,24 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 
-RECORD = "shard bigint, keys binary, sums array<binary>"
+RECORD = "shard bigint, columns array<binary>"
 NUMBERS_AT_ONCE = 1 << 23
+#: Keys in one bucket of a table, on average at most.
+BUCKET = 8
+#: An odd number, whose powers tell apart the places in a row.
+BASE = np.uint64(0x9E3779B97F4A7C15)
+
+
+def row_keys(rows: np.ndarray) -> np.ndarray:
+    """A hash for each row of whole numbers."""
+    keys = np.zeros(len(rows), np.uint64)
+    for column in rows.T:
+        mixed = (column.astype(np.uint64) + np.uint64(1)) * np.uint64(0xBF58476D1CE4E5B9)
+        mixed = (mixed ^ mixed >> np.uint64(31)) * np.uint64(0x94D049BB133111EB)
+        keys = keys * BASE + (mixed ^ mixed >> np.uint64(29))
+    return keys
 
 
 def merge(keys: np.ndarray, sums: np.ndarray, told: int = 0) -> tuple[np.ndarray, np.ndarray]:
@@ -34,13 +51,14 @@ def merge(keys: np.ndarray, sums: np.ndarray, told: int = 0) -> tuple[np.ndarray
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Unsigned numbers in as few bytes each as the largest needs; their number of bytes comes first."""
+    """Unsigned numbers in as few bytes each as the largest needs, compressed; their number of bytes comes first."""
     width = (int(values.max(initial=0)).bit_length() + 7) // 8 or 1
-    return bytes([width]) + np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8)[:, :width].T
+    return bytes([width]) + zstandard.compress(planes.tobytes())
 
 
 def unpack(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    planes = np.frombuffer(zstandard.decompress(data[1:]), np.uint8).reshape(data[0], -1)
     values = np.zeros((planes.shape[1], 8), np.uint8)
     values[:, : data[0]] = planes.T
     return values.view(np.uint64).ravel()
@@ -59,30 +77,43 @@ def records(
             held = [merged := _join(held, told)]
             size = merged[0].size + merged[1].size
             if size >= NUMBERS_AT_ONCE // 2:
-                yield _by_shard(*merged, shard_of)
+                yield _by_shard(*merged, shard_of, told)
                 held, size = [], 0
     if held:
-        yield _by_shard(*_join(held, told), shard_of)
+        yield _by_shard(*_join(held, told), shard_of, told)
 
 
 def _join(parts: list[tuple[np.ndarray, np.ndarray]], told: int) -> tuple[np.ndarray, np.ndarray]:
     return merge(np.concatenate([k for k, _ in parts]), np.concatenate([s for _, s in parts]), told)
 
 
-def _by_shard(keys: np.ndarray, sums: np.ndarray, shard_of) -> pd.DataFrame:
+def _by_shard(keys: np.ndarray, sums: np.ndarray, shard_of, told: int) -> pd.DataFrame:
     shards = shard_of(keys).astype(np.int64)
     order = np.argsort(shards, kind="stable")
     found, starts = np.unique(shards[order], return_index=True)
     rows = []
     for shard, at in zip(found, np.split(order, starts[1:])):
-        rows.append((int(shard), pack(np.diff(keys[at], prepend=np.uint64(0))), [pack(column) for column in sums[at].T]))
-    return pd.DataFrame(rows, columns=["shard", "keys", "sums"])
+        columns = list(sums[at].T)
+        if told:
+            columns = columns[-told:] + columns[:-told]
+            by_numbers = np.lexsort(columns[told - 1 :: -1])
+            columns = [column[by_numbers] for column in columns]
+        else:
+            columns.insert(0, keys[at])
+        columns[0] = np.diff(columns[0], prepend=columns[0].dtype.type(0))
+        rows.append((int(shard), [pack(column) for column in columns]))
+    return pd.DataFrame(rows, columns=["shard", "columns"])
 
 
 def read_records(group: pd.DataFrame, told: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """The merged keys and sums of one shard's records."""
-    keys = [np.cumsum(unpack(k), dtype=np.uint64) for k in group["keys"]]
-    sums = [np.stack([unpack(column) for column in s], axis=1).view(np.int64) for s in group["sums"]]
+    """The merged keys and sums of one shard's records; with ``told``, keys are those of the last columns."""
+    keys, sums = [], []
+    for packed in group["columns"]:
+        first, *rest = map(unpack, packed)
+        first = np.cumsum(first, dtype=np.uint64)
+        rows = np.stack([*rest[max(told - 1, 0) :], *([first, *rest[: told - 1]] if told else [])], axis=1).view(np.int64)
+        keys.append(row_keys(rows[:, -told:]) if told else first)
+        sums.append(rows)
     return merge(np.concatenate(keys), np.concatenate(sums), told)
 
 
@@ -92,3 +123,46 @@ def save(folder: str, name: str, values: np.ndarray) -> None:
     with open(part, "wb") as file:
         np.save(file, values)
     os.replace(part, f"{folder}/{name}.npy")
+
+
+def save_table(folder: str, name: str, keys: np.ndarray, values: np.ndarray, known_bits: int) -> None:
+    """Store rows of numbers by sorted, distinct keys that agree in their first ``known_bits`` bits.
+
+    A key's next bits number its bucket and 32 more are kept, so another key
+    is taken for one of the table's about once in 500 million times. Rows of
+    values repeat a lot and are stored once each.
+    """
+    bits = (len(keys) // BUCKET).bit_length()
+    keys = keys << np.uint64(known_bits)
+    starts = np.searchsorted(keys, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)) if bits else [0]
+    _, first, codes = np.unique(row_keys(values), return_index=True, return_inverse=True)
+    save(folder, f"{name}-starts", np.append(starts, len(keys)).astype(np.min_scalar_type(len(keys))))
+    save(folder, f"{name}-rests", (keys << np.uint64(bits) >> np.uint64(32)).astype(np.uint32))
+    save(folder, f"{name}-codes", codes.astype(np.min_scalar_type(len(first))))
+    save(folder, f"{name}-rows", values[first])
+
+
+class Table:
+    """A stored table, mapped into memory."""
+
+    def __init__(self, folder: str, name: str, known_bits: int) -> None:
+        self.known_bits = known_bits
+        self.starts, self.rests, self.codes, self.rows = (
+            np.load(f"{folder}/{name}-{part}.npy", mmap_mode="r") for part in ("starts", "rests", "codes", "rows")
+        )
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which keys the table has, and their rows."""
+        bits = (len(self.starts) - 1).bit_length() - 1
+        keys = keys << np.uint64(self.known_bits)
+        bucket = (keys >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(keys), np.int64)
+        rests = (keys << np.uint64(bits) >> np.uint64(32)).astype(np.uint32)
+        low, end = self.starts[bucket].astype(np.int64), self.starts[bucket + 1].astype(np.int64)
+        high = end.copy()
+        while (open_ := low < high).any():
+            middle = np.minimum((low + high) // 2, len(self.rests) - 1)
+            less = self.rests[middle] < rests
+            low, high = np.where(open_ & less, middle + 1, low), np.where(open_ & ~less, middle, high)
+        known = np.flatnonzero(low < end)
+        known = known[self.rests[low[known]] == rests[known]]
+        return known, self.rows[self.codes[low[known]]]
