@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mirrorkit.llm.packed_counts import RECORD, Table, merge, read_records, records, row_keys, save, save_table
+from mirrorkit.llm.packed_counts import RECORD, Table, read_records, records, row_keys, save, save_table
 from mirrorkit.session import new_work_dir
 
 #: Ends every text and precedes every first word; no word holds white space.
@@ -130,7 +130,7 @@ def _count_runs(texts: DataFrame, model: Model) -> None:
         def found():
             for hashes, codes, starts in (chunk for batch in batches for chunk in token_chunks(batch["text"])):
                 words = lookup.words(hashes)[0][runs(codes, starts, model.order)]
-                yield merge(row_keys(words), np.insert(words, 0, 1, axis=1), model.order)
+                yield row_keys(words), np.insert(words, 0, 1, axis=1)
 
         yield from records(found(), model.shard, model.order)
 
@@ -161,14 +161,12 @@ def _shorter(sums: np.ndarray, model: Model, length: int) -> Iterator[pd.DataFra
     counts, words = seen[:, 0], seen[:, -length:]
     before, none = np.ones_like(counts), np.zeros_like(counts)
 
-    def parts():
-        for values, part in (
-            ([before, none, none, none, none], words[:, 1:]),
-            ([none, counts, counts == 1, counts == 2, counts > 2], words[:, :-1]),
-        ):
-            yield merge(row_keys(part), np.concatenate((np.stack(values, axis=1), part), axis=1), length - 1)
-
-    return records(parts(), model.shard, length - 1)
+    # Apart, since columns that are the same throughout take no room.
+    for values, part in (
+        ([before, none, none, none, none], words[:, 1:]),
+        ([none, counts, counts == 1, counts == 2, counts > 2], words[:, :-1]),
+    ):
+        yield from records(iter([(row_keys(part), np.concatenate((np.stack(values, axis=1), part), axis=1))]), model.shard, length - 1)
 
 
 def _repeats(texts: DataFrame, model: Model) -> dict[int, list[int]]:
@@ -250,14 +248,16 @@ class Lookup:
         chance = np.full(len(codes), model.unseen_share / (model.words + 1))
         words = numbers[runs(codes, starts, model.order)]
         for length in range(1, model.order + 1 if model.tokens else 1):
-            part = words[:, model.order - length :]
+            if length > 1:  # what precedes a token is the run that ends at the token before, or only ends
+                after = np.roll(rows[:, 1:], 1, axis=0)
+                after[starts] = self.runs(np.full((1, length - 1), numbers[codes[-1]]))[0, 1:]
+            rows = self.runs(words[:, model.order - length :]) if length > 1 else self.runs(numbers[:, None])[codes]
             taken = np.array(model.discounts[length - 1])
-            repeats = self.runs(part)[:, 0]
+            repeats = rows[:, 0]
             direct = repeats - taken[np.minimum(repeats, 3)]
             if length == 1:
                 chance += direct / model.pair_types
                 continue
-            after = self.runs(part[:, :-1])[:, 1:]
             known = after[:, 0] > 0
             chance[known] = (direct[known] + after[known, 1:] @ taken[1:] * chance[known]) / after[known, 0]
         return {

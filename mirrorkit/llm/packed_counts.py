@@ -21,7 +21,7 @@ import zstandard
 RECORD = "shard bigint, columns array<binary>"
 NUMBERS_AT_ONCE = 1 << 23
 #: Keys in one bucket of a table, on average at most.
-BUCKET = 8
+BUCKET = 16
 #: An odd number, whose powers tell apart the places in a row.
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -43,10 +43,10 @@ def merge(keys: np.ndarray, sums: np.ndarray, told: int = 0) -> tuple[np.ndarray
     """
     if not keys.size:
         return keys, sums
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     keys, sums = keys[order], sums[order]
     starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-    added = np.add.reduceat(sums[:, : sums.shape[1] - told], starts, axis=0)
+    added = np.stack([np.add.reduceat(column, starts) for column in sums.T[: sums.shape[1] - told]], axis=1)
     return keys[starts], np.concatenate((added, sums[starts, sums.shape[1] - told :]), axis=1) if told else added
 
 
@@ -96,11 +96,12 @@ def _by_shard(keys: np.ndarray, sums: np.ndarray, shard_of, told: int) -> pd.Dat
         columns = list(sums[at].T)
         if told:
             columns = columns[-told:] + columns[:-told]
-            by_numbers = np.lexsort(columns[told - 1 :: -1])
+            second = columns[1] if told > 1 else np.zeros(1, np.int64)
+            by_numbers = np.argsort(columns[0] << int(second.max()).bit_length() | second)
             columns = [column[by_numbers] for column in columns]
         else:
             columns.insert(0, keys[at])
-        columns[0] = np.diff(columns[0], prepend=columns[0].dtype.type(0))
+        columns[0] = np.diff(columns[0].view(np.uint64), prepend=np.uint64(0))
         rows.append((int(shard), [pack(column) for column in columns]))
     return pd.DataFrame(rows, columns=["shard", "columns"])
 
@@ -129,16 +130,18 @@ def save_table(folder: str, name: str, keys: np.ndarray, values: np.ndarray, kno
     """Store rows of numbers by sorted, distinct keys that agree in their first ``known_bits`` bits.
 
     A key's next bits number its bucket and 32 more are kept, so another key
-    is taken for one of the table's about once in 500 million times. Rows of
+    is taken for one of the table's about once in 250 million times. Rows of
     values repeat a lot and are stored once each.
     """
     bits = (len(keys) // BUCKET).bit_length()
     keys = keys << np.uint64(known_bits)
     starts = np.searchsorted(keys, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)) if bits else [0]
-    _, first, codes = np.unique(row_keys(values), return_index=True, return_inverse=True)
+    codes, distinct = pd.factorize(row_keys(values))
+    first = np.empty(len(distinct), np.int64)
+    first[codes] = np.arange(len(codes))
     save(folder, f"{name}-starts", np.append(starts, len(keys)).astype(np.min_scalar_type(len(keys))))
     save(folder, f"{name}-rests", (keys << np.uint64(bits) >> np.uint64(32)).astype(np.uint32))
-    save(folder, f"{name}-codes", codes.astype(np.min_scalar_type(len(first))))
+    save(folder, f"{name}-codes", codes.astype(np.min_scalar_type(len(first) - 1)))
     save(folder, f"{name}-rows", values[first])
 
 

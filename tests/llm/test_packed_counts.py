@@ -16,10 +16,10 @@ def test_tables_find_what_they_hold(tmp_path, size):
     assert (rows == values[np.searchsorted(keys, asked[known])]).all()
 
 
-@pytest.mark.parametrize("told", [1, 3])
-def test_records_keep_sums_and_numbers(told):
+@pytest.mark.parametrize(("told", "scale"), [(1, 1), (3, 1), (3, 1 << 40)])
+def test_records_keep_sums_and_numbers(told, scale):
     random = np.random.default_rng(told)
-    numbers = random.integers(0, 20, (4000, told))
+    numbers = random.integers(0, 20, (4000, told)) * scale
     rows = np.concatenate((random.integers(0, 1 << 33, (4000, 2)), numbers), axis=1)
     parts = [merge(row_keys(part[:, -told:]), part, told) for part in np.array_split(rows, 3)]
     sent = [x for part in parts for x in [*records(iter([part]), lambda keys: keys >> np.uint64(63), told)]]
