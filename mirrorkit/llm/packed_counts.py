@@ -151,7 +151,7 @@ class Table:
     def __init__(self, folder: str, name: str, known_bits: int) -> None:
         self.known_bits = known_bits
         self.starts, self.rests, self.codes, self.rows = (
-            np.load(f"{folder}/{name}-{part}.npy", mmap_mode="r") for part in ("starts", "rests", "codes", "rows")
+            np.asarray(np.load(f"{folder}/{name}-{part}.npy", mmap_mode="r")) for part in ("starts", "rests", "codes", "rows")
         )
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -161,11 +161,10 @@ class Table:
         bucket = (keys >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(keys), np.int64)
         rests = (keys << np.uint64(bits) >> np.uint64(32)).astype(np.uint32)
         low, end = self.starts[bucket].astype(np.int64), self.starts[bucket + 1].astype(np.int64)
-        high = end.copy()
-        while (open_ := low < high).any():
-            middle = np.minimum((low + high) // 2, len(self.rests) - 1)
-            less = self.rests[middle] < rests
-            low, high = np.where(open_ & less, middle + 1, low), np.where(open_ & ~less, middle, high)
+        last = len(self.rests) - 1
+        for step in (1 << bit for bit in reversed(range(int((end - low).max(initial=0)).bit_length()))):
+            further = low + step
+            low = np.where((further <= end) & (self.rests[np.minimum(further - 1, last)] < rests), further, low)
         known = np.flatnonzero(low < end)
         known = known[self.rests[low[known]] == rests[known]]
         return known, self.rows[self.codes[low[known]]]
