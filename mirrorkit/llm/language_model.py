@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -24,13 +24,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mirrorkit.llm.packed_counts import RECORD, Table, read_records, records, row_keys, save, save_table
+from mirrorkit.llm.packed_counts import RECORD, Table, load, read_records, records, row_keys, save, save_table
 from mirrorkit.session import new_work_dir
 
 #: Ends every text and precedes every first word; no word holds white space.
 END = b"\n"
 CHARS_AT_ONCE = 1 << 22
 SHARD_BYTES = 1 << 23
+#: A worker maps at most so many files at once; Linux allows 65,530 maps by default.
+MAPPED_FILES = 3 << 14
 
 
 @dataclass
@@ -111,9 +113,8 @@ def _count_words(texts: DataFrame, model: Model) -> None:
         hashes, counts = read_records(group)
         numbers = np.empty(len(hashes), np.int64)
         numbers[np.argsort(-counts[:, 0], kind="stable")] = (np.arange(len(hashes)) << model.shard_bits) + shard
-        save(model.folder, f"words-{shard}", hashes)
-        for name, values in (("counts", counts[:, 0]), ("numbers", numbers)):
-            save(model.folder, f"{name}-{shard}", values.astype(np.min_scalar_type(values.max())))
+        small = (values.astype(np.min_scalar_type(values.max())) for values in (numbers, counts[:, 0]))
+        save(model.folder, f"words-{shard}", hashes, *small)
         return pd.DataFrame({"words": [len(hashes)], "tokens": [counts.sum()]})
 
     stored = texts.mapInPandas(count, RECORD).groupBy("shard").applyInPandas(store, "words bigint, tokens bigint")
@@ -201,8 +202,8 @@ class Lookup:
 
     def __init__(self, model: Model) -> None:
         self.model = model
-        self.array = cache(lambda name, shard: np.load(f"{model.folder}/{name}-{shard}.npy", mmap_mode="r"))
-        self.table = cache(self._table)
+        self.known_words = lru_cache(MAPPED_FILES // 4)(lambda shard: load(model.folder, f"words-{shard}"))
+        self.table = lru_cache(MAPPED_FILES - MAPPED_FILES // 4)(self._table)
 
     def _table(self, length: int, shard: int) -> Table | None:
         try:
@@ -221,13 +222,13 @@ class Lookup:
         numbers, counts = np.full(len(hashes), -1, np.int64), np.zeros(len(hashes), np.int64)
         for shard, at in self._by_shard(hashes) if self.model.tokens else ():
             try:
-                known = self.array("words", shard)
+                known, known_numbers, known_counts = self.known_words(shard)
             except FileNotFoundError:
                 continue
             place = np.minimum(np.searchsorted(known, hashes[at]), len(known) - 1)
             same = known[place] == hashes[at]
             at, place = at[same], place[same]
-            numbers[at], counts[at] = self.array("numbers", shard)[place], self.array("counts", shard)[place]
+            numbers[at], counts[at] = known_numbers[place], known_counts[place]
         return numbers, counts
 
     def runs(self, words: np.ndarray) -> np.ndarray:

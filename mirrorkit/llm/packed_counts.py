@@ -16,12 +16,15 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import zstandard
 
 RECORD = "shard bigint, columns array<binary>"
 NUMBERS_AT_ONCE = 1 << 23
 #: Keys in one bucket of a table, on average at most.
 BUCKET = 16
+#: Arrays start at multiples of so many bytes in their file.
+ALIGNED = 64
 #: An odd number, whose powers tell apart the places in a row.
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -118,14 +121,36 @@ def read_records(group: pd.DataFrame, told: int = 0) -> tuple[np.ndarray, np.nda
     return merge(np.concatenate(keys), np.concatenate(sums), told)
 
 
-def save(folder: str, name: str, values: np.ndarray) -> None:
+def save(folder: str, name: str, *arrays: np.ndarray) -> None:
+    """Write arrays one after the other into a file."""
     os.makedirs(folder, exist_ok=True)
     part = f"{folder}/.{name}-{uuid.uuid4().hex}"
     with open(part, "wb") as file:
-        np.save(file, values)
+        for values in arrays:
+            file.write(bytes(-file.tell() % ALIGNED))
+            np.save(file, np.ascontiguousarray(values))
     os.replace(part, f"{folder}/{name}.npy")
 
 
+def load(folder: str, name: str) -> list[np.ndarray]:
+    """A file's arrays, mapped into memory.
+
+    The file is closed again and the map lasts as long as the arrays, so that
+    a process can hold more of them than it may keep files open.
+    """
+    arrays = []
+    with pa.memory_map(f"{folder}/{name}.npy") as file:
+        data = file.read_buffer()
+        end = 0
+        while end < data.size:
+            file.seek(end + -end % ALIGNED)
+            np.lib.format.read_magic(file)
+            shape, _, kind = np.lib.format.read_array_header_1_0(file)
+            arrays.append(np.ndarray(shape, kind, data, file.tell()))
+            end = file.tell() + arrays[-1].nbytes
+    return arrays
+
+
 def save_table(folder: str, name: str, keys: np.ndarray, values: np.ndarray, known_bits: int) -> None:
     """Store rows of numbers by sorted, distinct keys that agree in their first ``known_bits`` bits.
 
@@ -139,10 +164,14 @@ def save_table(folder: str, name: str, keys: np.ndarray, values: np.ndarray, kno
     codes, distinct = pd.factorize(row_keys(values))
     first = np.empty(len(distinct), np.int64)
     first[codes] = np.arange(len(codes))
-    save(folder, f"{name}-starts", np.append(starts, len(keys)).astype(np.min_scalar_type(len(keys))))
-    save(folder, f"{name}-rests", (keys << np.uint64(bits) >> np.uint64(32)).astype(np.uint32))
-    save(folder, f"{name}-codes", codes.astype(np.min_scalar_type(len(first) - 1)))
-    save(folder, f"{name}-rows", values[first])
+    save(
+        folder,
+        name,
+        np.append(starts, len(keys)).astype(np.min_scalar_type(len(keys))),
+        (keys << np.uint64(bits) >> np.uint64(32)).astype(np.uint32),
+        codes.astype(np.min_scalar_type(len(first) - 1)),
+        values[first],
+    )
 
 
 class Table:
@@ -150,9 +179,7 @@ class Table:
 
     def __init__(self, folder: str, name: str, known_bits: int) -> None:
         self.known_bits = known_bits
-        self.starts, self.rests, self.codes, self.rows = (
-            np.asarray(np.load(f"{folder}/{name}-{part}.npy", mmap_mode="r")) for part in ("starts", "rests", "codes", "rows")
-        )
+        self.starts, self.rests, self.codes, self.rows = load(folder, name)
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which keys the table has, and their rows."""

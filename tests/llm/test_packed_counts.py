@@ -1,3 +1,5 @@
+import os
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -16,6 +18,15 @@ def test_tables_find_what_they_hold(tmp_path, size):
     assert (rows == values[np.searchsorted(keys, asked[known])]).all()
 
 
+def test_tables_keep_no_files_open(tmp_path):
+    for i in range(5):
+        save_table(str(tmp_path), f"t{i}", np.arange(i, 40 + i, dtype=np.uint64) << np.uint64(50), np.full((40, 2), i), 0)
+    before = len(os.listdir("/proc/self/fd"))
+    tables = [Table(str(tmp_path), f"t{i}", 0) for i in range(5)]
+    assert len(os.listdir("/proc/self/fd")) == before
+    assert [t.find(np.array([9 << 50], np.uint64))[1].tolist() for t in tables] == [[[i, i]] for i in range(5)]
+
+
 @pytest.mark.parametrize(("told", "scale"), [(1, 1), (3, 1), (3, 1 << 40)])
 def test_records_keep_sums_and_numbers(told, scale):
     random = np.random.default_rng(told)
