@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from mirrorkit.functions.rows import comparable
 from mirrorkit.operators.versions import distinct_versions
 from mirrorkit.schema import POSTIMAGE, PREIMAGE
+from mirrorkit.session import stage
 
 REASONS = ["unknown_table", "unpublished", "no_feed", "repeat", "orphan_preimage", "orphan_postimage"]
 
@@ -59,40 +60,45 @@ SELECT {_ALL}, reason FROM j WHERE reason IS NOT NULL
 def validate_feed(changes: DataFrame, versions: DataFrame) -> DataFrame:
     """All change rows with a ``reason`` column (null for valid rows).
 
-    Repeats are found without gathering copies into one task: each row gets
-    an id from its position in the scan, the smallest id of each group of
-    identical rows is found by an aggregate that combines map-side, and
-    rows are matched back by their unique id.
+    Most rows have no copy and both images, so the rows themselves stay where
+    they are read. Only hashes and identities are grouped, and what they find,
+    hashes that occur again and updates that lack an image, is joined to the
+    rows. Rows with such a hash are compared whole.
     """
     cols = list(changes.columns)
     v = distinct_versions(versions)
     newest = v.groupBy("table_id").agg(F.max("version").alias("_newest"))
     ver = v.select("table_id", F.col("version").alias("_commit_version"), F.col("has_feed").alias("_fed"))
+    t = F.col("_change_type")
 
-    rows = changes.withColumn("_rid", F.monotonically_increasing_id())
-    firsts = (
-        rows.groupBy(comparable(rows, cols).alias("_row"))
-        .agg(F.min("_rid").alias("_rid"))
-        .select("_rid", F.lit(True).alias("_first"))
+    hashed = changes.withColumn("_hash", F.xxhash64(comparable(changes, cols)))
+    again = stage(hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_hash"), "repeated")
+    copies = (
+        hashed.join(again, "_hash", "left_semi")
+        .groupBy(comparable(changes, cols).alias("_row"))
+        .agg(F.first(F.struct(*cols)).alias("_one"), F.count(F.lit(1)).alias("_copies"))
+        .select("_one.*", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
     )
-    t = F.col("_change_type")
-    images = changes.groupBy(
+    rows = hashed.join(again, "_hash", "left_anti").drop("_hash").withColumn("_copy", F.lit(1).cast("long")).unionByName(copies)
+
+    images = changes.where(t.isin(PREIMAGE, POSTIMAGE)).groupBy(
         F.col("table_id").alias("_i_table"),
         F.col("rec_id").alias("_i_rec"),
         F.col("line_no").alias("_i_line"),
         F.col("_commit_version").alias("_i_version"),
-    ).agg(F.max((t == PREIMAGE).cast("int")).alias("_pre"), F.max((t == POSTIMAGE).cast("int")).alias("_post"))
+    )
+    alone = stage(images.agg(F.min(t).alias("_alone"), F.max(t).alias("_last")).where("_alone = _last").drop("_last"), "alone")
 
     j = (
         rows.join(newest, "table_id", "left")
         .join(ver, ["table_id", "_commit_version"], "left")
-        .join(firsts, "_rid", "left")
         .join(
-            images,
+            alone,
             (F.col("table_id") == F.col("_i_table"))
             & F.col("rec_id").eqNullSafe(F.col("_i_rec"))
             & F.col("line_no").eqNullSafe(F.col("_i_line"))
-            & (F.col("_commit_version") == F.col("_i_version")),
+            & (F.col("_commit_version") == F.col("_i_version"))
+            & (t == F.col("_alone")),
             "left",
         )
     )
@@ -100,9 +106,9 @@ def validate_feed(changes: DataFrame, versions: DataFrame) -> DataFrame:
         F.when(F.col("_newest").isNull(), "unknown_table")
         .when(F.col("_commit_version") > F.col("_newest"), "unpublished")
         .when(~F.coalesce(F.col("_fed"), F.lit(False)), "no_feed")
-        .when(F.col("_first").isNull(), "repeat")
-        .when((t == PREIMAGE) & (F.coalesce(F.col("_post"), F.lit(0)) == 0), "orphan_preimage")
-        .when((t == POSTIMAGE) & (F.coalesce(F.col("_pre"), F.lit(0)) == 0), "orphan_postimage")
+        .when(F.col("_copy") > 1, "repeat")
+        .when(F.col("_alone") == PREIMAGE, "orphan_preimage")
+        .when(F.col("_alone") == POSTIMAGE, "orphan_postimage")
     )
     return j.select(*cols, reason.alias("reason"))
 
