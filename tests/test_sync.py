@@ -9,7 +9,7 @@ from mirrorkit.plans.provider import Provider
 from mirrorkit.plans.publish_jobs import publish_groups
 from mirrorkit.plans.recipient import Recipient
 from mirrorkit.plans.replication import Source
-from mirrorkit.schema import PAYLOAD
+from mirrorkit.schema import LEDGER_EVENT_SCHEMA, PAYLOAD, PAYLOAD_SCHEMA
 from mirrorkit.sources import feed
 from mirrorkit.sources.tables import Store
 
@@ -201,3 +201,20 @@ class UnreadableStore(Store):
 def test_a_link_reads_no_rows(spark, small, tmp_path):
     runs = Recipient(spark, str(tmp_path / "r")).sync(Source(UnreadableStore(spark, small)), "linked", ["ops_core"]).collect()
     assert runs and {r["status"] for r in runs} == {"SUCCESS"}
+
+
+def test_views_and_replicas_read_no_other_syncs_files(spark, tmp_path):
+    """Made-up replicas: two syncs of two tables each, of which one is empty."""
+    rec = Recipient(spark, str(tmp_path / "r"))
+    runs = [("first-a", "own.a", 1), ("first-b", "own.b", 2), ("second-a", "other.a", 3), ("second-b", "other.b", 4)]
+    events = spark.createDataFrame([(*run, f"{rec.data_path}/run_id={run[0]}") for run in runs], "sync_id string, target_table string, table_id long, target_path string")
+    rows = events.where("table_id <> 2").select("table_id", *[F.lit(None).cast(f.dataType).alias(f.name) for f in PAYLOAD_SCHEMA.fields], F.col("sync_id").alias("run_id"))
+    rows.write.partitionBy("run_id").parquet(rec.data_path)
+    known = {"event_seq": 2, "share": "s", "status": "SUCCESS", "sync_type": "full", "source_last_sync_version": 1}
+    events = events.withColumns({name: F.lit(value) for name, value in known.items()}).withColumn("source_table", F.col("target_table"))
+    events = events.withColumns({name: F.current_timestamp() for name in ("started_time", "completion_time")})
+    rec.append(events.withColumns({f.name: F.lit(None) for f in LEDGER_EVENT_SCHEMA.fields if f.name not in events.columns}))
+    assert sorted(rec.register_views()) == ["`other`.`a`", "`other`.`b`", "`own`.`a`", "`own`.`b`"]
+    assert [spark.table(name).count() for name in ("own.a", "own.b")] == [1, 0]
+    assert spark.table("own.a").dtypes == spark.table("own.b").dtypes
+    assert all("run_id=first-a/" in file for file in spark.table("own.a").inputFiles())
