@@ -218,3 +218,6 @@ def test_views_and_replicas_read_no_other_syncs_files(spark, tmp_path):
     assert [spark.table(name).count() for name in ("own.a", "own.b")] == [1, 0]
     assert spark.table("own.a").dtypes == spark.table("own.b").dtypes
     assert all("run_id=first-a/" in file for file in spark.table("own.a").inputFiles())
+    read = rec.replica_rows(events.where("table_id < 3").select(F.col("sync_id").alias("run_id")))
+    assert read.count() == 1 and all("run_id=first-" in file for file in read.inputFiles())
+    assert rec.table("own.b").count() == 0
