@@ -1,7 +1,9 @@
 """How far the word use of each source is from that of others in the same language.
 
 Words are counted by 64-bit digests, so no text is shuffled for the many
-rare ones. The text of frequent words is looked up afterwards. The least
+rare ones. A first reading counts the documents that have a word, for each
+language; a second one counts the frequent words for each source and takes
+their texts. The least
 and the greatest text of a digest tell whether several words share it;
 such a digest is split, and its words are counted by their text.
 
@@ -11,7 +13,9 @@ additions.
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -22,6 +26,8 @@ from pyspark.sql import functions as F
 from mirrorkit.session import stage
 
 CHARS_AT_ONCE = 1 << 22
+#: So many different terms are counted in a task before their numbers are handed on.
+TERMS_AT_ONCE = 400_000
 #: A word is a run of ASCII letters and characters beyond ASCII; capitals A to Z count as small letters.
 WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 SHARES = 1_000_000_000
@@ -84,23 +90,27 @@ def _share(count: Column | str, size: Column | str, terms: Column | str) -> Colu
 def _frequent_terms(docs: DataFrame, min_docs: int, digest_bits: int) -> tuple[DataFrame, DataFrame]:
     """``lang, source, digest, variant, occurrences`` of frequent terms, and the text of each digest and variant."""
     groups = ["lang", "source"]
-    sums = (F.sum("occurrences").alias("occurrences"), F.sum("docs").alias("docs"))
 
-    def frequent(counts: DataFrame, term: list[str]) -> DataFrame:
-        common = counts.groupBy("lang", *term).agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs)
-        return counts.drop("docs").join(common.drop("docs"), ["lang", *term], "left_semi")
+    def frequent(term: list[str], **options) -> DataFrame:
+        docs_with = _count(docs, ["lang"], digest_bits, once=True, **options).groupBy("lang", *term).agg(F.sum("number").alias("docs"))
+        return docs_with.where(F.col("docs") >= min_docs).drop("docs")
 
-    by_digest = stage(_count(docs, digest_bits, texts=False).groupBy(*groups, "digest").agg(*sums), "digests")
-    by_digest = stage(frequent(by_digest, ["digest"]), "terms")
-    known = stage(by_digest.select("digest").distinct(), "frequent-digests")
-    seen = _texts(docs, digest_bits, _marks(known)).join(known, "digest", "left_semi")
+    def occurrences(term: list[str], **options) -> DataFrame:
+        return _count(docs, groups, digest_bits, **options).groupBy(*groups, *term).agg(F.sum("number").alias("occurrences"))
+
+    known = stage(frequent(["digest"]), "frequent-digests")
+    found = stage(occurrences(["digest", "term"], marks=_marks(known), texts="apart"), "digests")
+    by_digest = stage(found.where("term IS NULL").drop("term").join(known, ["lang", "digest"], "left_semi"), "terms")
+    seen = found.where("term IS NOT NULL").join(known, "digest", "left_semi")
     texts = stage(seen.groupBy("digest").agg(F.min("term").alias("term"), F.max("term").alias("other")), "texts")
     shared = texts.where("term <> other").select("digest")
     counts, texts = by_digest.withColumn("variant", F.lit(0)), texts.select("digest", F.lit(0).alias("variant"), "term")
+    counts = counts.select(*groups, *TERM, "occurrences")
     if shared.isEmpty():
         return counts, texts
-    by_text = _count(docs, digest_bits, texts=True).join(shared, "digest", "left_semi")
-    by_text = stage(frequent(by_text.groupBy(*groups, "digest", "term").agg(*sums), ["digest", "term"]), "split-terms")
+    options = {"marks": _marks(shared), "texts": "each"}
+    common = frequent(["digest", "term"], **options).join(shared, "digest", "left_semi")
+    by_text = stage(occurrences(["digest", "term"], **options).join(common, ["lang", "digest", "term"], "left_semi"), "split-terms")
     variant = F.row_number().over(Window.partitionBy("digest").orderBy("term"))
     variants = stage(by_text.select("digest", "term").distinct().select("digest", variant.alias("variant"), "term"), "variants")
     split = by_text.join(variants, ["digest", "term"]).select(*counts.columns)
@@ -109,50 +119,59 @@ def _frequent_terms(docs: DataFrame, min_docs: int, digest_bits: int) -> tuple[D
     ).unionAll(variants)
 
 
-def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray, np.ndarray]]:
-    """Rows with a bounded number of characters (or one long text): the rows, their distinct terms, each
-    occurrence's position among these, and its row."""
-    for batch in batches:
-        ends = batch["text"].str.len().cumsum() // CHARS_AT_ONCE
-        for _, rows in batch.groupby(ends.to_numpy()):
-            tokens = [text.encode().translate(WORD_BYTES).split() for text in rows["text"]]
-            sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
-            column = np.empty(sizes.sum(), object)
-            column[:] = [token for text in tokens for token in text]
-            codes, terms = pd.factorize(column)
-            yield rows, terms, codes, np.repeat(np.arange(len(rows)), sizes)
-
-
-def _digests(terms: np.ndarray, bits: int) -> np.ndarray:
+def _digests(terms: list[bytes], bits: int) -> np.ndarray:
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, terms), np.uint64, len(terms))
     return (hashes >> np.uint64(64 - bits)).view(np.int64)
 
 
-def _decoded(terms: np.ndarray) -> np.ndarray:
-    out = np.empty(len(terms), object)
-    out[:] = [term.decode() for term in terms]
-    return out
+def _count(
+    docs: DataFrame, groups: list[str], bits: int, once: bool = False, marks: np.ndarray | None = None, texts: str | None = None
+) -> DataFrame:
+    """``groups, digest, term, number``: how often each term occurs in parts of each group, or ``once`` in how many documents.
 
+    ``marks`` leaves out nearly all terms whose digest is not among those marked.
+    The text of a term is null, unless ``texts`` is ``each``, or ``apart``: then rows
+    of number 0 give each text about once in a task, whatever the number of groups.
+    """
 
-def _count(docs: DataFrame, bits: int, texts: bool) -> DataFrame:
-    """How often each term occurs in parts of each source, and in how many documents; with ``texts``, also the terms."""
+    def rows(counts: dict[tuple, Counter], named: set[bytes]) -> Iterator[pd.DataFrame]:
+        sizes = [len(terms) for terms in counts.values()]
+        terms = list(chain.from_iterable(counts.values()))
+        numbers = np.fromiter(chain.from_iterable(found.values() for found in counts.values()), np.int64, len(terms))
+        digests = _digests(terms, bits)
+        marked = np.arange(len(terms)) if marks is None else np.flatnonzero(_marked(digests, marks))
+        group = np.repeat(np.arange(len(sizes)), sizes)[marked]
+        names = {name: np.array([key[i] for key in counts], object)[group] for i, name in enumerate(groups)}
+        term = [terms[i].decode() for i in marked] if texts == "each" else None
+        yield pd.DataFrame(names | {"digest": digests[marked], "term": term, "number": numbers[marked]})
+        if texts == "apart":
+            new = list({terms[i] for i in marked} - named)
+            named.update(new)
+            yield pd.DataFrame(dict.fromkeys(groups, "") | {"digest": _digests(new, bits), "term": [term.decode() for term in new], "number": 0})
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows, terms, codes, places in _chunks(batches):
-            group, names = pd.factorize(pd.MultiIndex.from_frame(rows[["lang", "source"]]))
-            in_doc, repeats = np.unique(places * len(terms) + codes, return_counts=True)
-            place, code = np.divmod(in_doc, max(len(terms), 1))
-            found, where, n_docs = np.unique(group[place] * len(terms) + code, return_inverse=True, return_counts=True)
-            occurrences = np.zeros(len(found), np.int64)
-            np.add.at(occurrences, where, repeats)
-            source, code = np.divmod(found, max(len(terms), 1))
-            out = {"lang": names.get_level_values(0).to_numpy()[source], "source": names.get_level_values(1).to_numpy()[source]}
-            out |= {"digest": _digests(terms, bits)[code]} | ({"term": _decoded(terms)[code]} if texts else {})
-            yield pd.DataFrame(out | {"occurrences": occurrences, "docs": n_docs})
-
-    return docs.mapInPandas(
-        count, f"lang string, source string, digest bigint, {'term string, ' * texts}occurrences bigint, docs bigint"
-    )
+        counts, named = defaultdict(Counter), set()
+        for batch in batches:
+            ends = batch["text"].str.len().cumsum() // CHARS_AT_ONCE
+            for _, part in batch.groupby(ends.to_numpy()):
+                for group, found in part.groupby(groups)["text"]:
+                    terms = (text.encode().translate(WORD_BYTES).split() for text in found)
+                    counts[group].update(chain.from_iterable(map(set, terms) if once else terms))
+                if sum(map(len, counts.values())) > TERMS_AT_ONCE:
+                    yield from rows(counts, named)
+                    counts.clear()
+                if len(named) > TERMS_AT_ONCE:
+                    named.clear()
+        if counts:
+            yield from rows(counts, named)
+
+    schema = "".join(f"{name} string, " for name in groups) + "digest bigint, term string, number bigint"
+    return docs.select(*groups, "text").mapInPandas(count, schema)
+
+
+def _marked(digests: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    place = (digests.view(np.uint64) >> np.uint64(64 - MARK_BITS)).astype(np.int64)
+    return (marks[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
 
 
 def _marks(digests: DataFrame) -> np.ndarray:
@@ -165,19 +184,6 @@ def _marks(digests: DataFrame) -> np.ndarray:
     return marks
 
 
-def _texts(docs: DataFrame, bits: int, marks: np.ndarray) -> DataFrame:
-    """Terms with their digests, without nearly all whose digest is not among those marked, so that few texts are shuffled."""
-
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for _, terms, _, _ in _chunks(batches):
-            digests = _digests(terms, bits)
-            place = (digests.view(np.uint64) >> np.uint64(64 - MARK_BITS)).astype(np.int64)
-            marked = (marks[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
-            yield pd.DataFrame({"digest": digests[marked], "term": _decoded(terms[marked])})
-
-    return docs.select("text").mapInPandas(read, "digest bigint, term string")
-
-
 def _source_distances(groups: DataFrame, shares: DataFrame) -> DataFrame:
     """``lang, source, item, value`` for all pairs of sources of a language.
 

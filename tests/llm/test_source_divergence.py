@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from mirrorkit.llm.source_divergence import divergences
+from mirrorkit.llm.source_divergence import _count, divergences
 
 COLUMNS = "doc_id bigint, text string, lang string, source string, digest string, rank int"
 
@@ -65,3 +65,10 @@ def test_many_sources_are_compared_in_parts(spark, monkeypatch):
 
 def test_an_empty_table(spark):
     assert divergences(spark.createDataFrame([], COLUMNS)).count() == 0
+
+
+def test_a_task_hands_on_each_word_once_however_long_its_texts(spark):
+    texts = ["often " * 800_000 + rare for rare in ("one", "two", "two")]
+    docs = spark.createDataFrame([("en", text) for text in texts], "lang string, text string").coalesce(1)
+    found = _count(docs, ["lang"], 64, once=True).select("number").collect()
+    assert sorted(row["number"] for row in found) == [1, 2, 3]
