@@ -169,3 +169,12 @@ def test_splitting_the_version_range_gives_the_same_replica(spark, changes):
     stepwise = merge(merge(base, first), second)
     key = lambda r: (r["rec_id"], r["holder"])
     assert sorted(map(key, at_once.collect())) == sorted(map(key, stepwise.collect()))
+
+
+def test_upserts_conflict_if_a_value_stands_in_another_column(spark):
+    columns = {"region": "null", "status": None}, {"region": None, "status": "null"}
+    tags = {"tags": ["a", None]}, {"tags": [None, "a"]}
+    rows = [(1, *payload(key, None, **extra).values(), "insert", 1, TS) for key, pair in enumerate((columns, tags, (tags[0], tags[0]))) for extra in pair]
+    feed = C.keyed(spark.createDataFrame(rows, CHANGE_SCHEMA), keys_df(spark))
+    found = {row["k_rec_id"] for row in C.last_changes(feed).where("conflict").collect()}
+    assert found == {0, 1} == {row["k_rec_id"] for row in C.conflicting_keys(feed).collect()}
