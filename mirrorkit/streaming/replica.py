@@ -30,10 +30,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
+from mirrorkit.operators.merge import merge_marked
 from mirrorkit.operators.versions import distinct_versions
 from mirrorkit.plans.recipient import Recipient
 from mirrorkit.plans.replication import Source
 from mirrorkit.schema import PAYLOAD, VERSION_SCHEMA
+from mirrorkit.session import stage
 from mirrorkit.sources.tables import Store
 
 STREAM_SHARE = "stream"
@@ -83,7 +85,8 @@ def stream_replica(
     rec = Recipient(spark, root)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        tag = f"stream-{epoch:012d}-"
+        # Run ids of a batch share what stands before the dash, so that its replicas can be read without listing others.
+        tag = f"stream{epoch:012d}."
         if rec.events().where(F.col("sync_id").startswith(tag)).limit(1).count() > 0:
             return
         record_versions(batch, epoch, root)
@@ -99,7 +102,8 @@ def stream_replica(
             .join(based, "table_id", "left")
             .where(F.when(F.col("applied").isNull(), F.col("based")).otherwise(F.col("ready") > F.col("applied")))
         )
-        if todo.limit(1).count() == 0:
+        todo = stage(todo, "todo")
+        if todo.isEmpty():
             return
         first = todo.where(F.col("applied").isNull()).select("table_id")
         base = src.base.join(first, "table_id", "left_semi").unionByName(
@@ -115,11 +119,12 @@ def stream_replica(
         )
         plan = src.plan_for_ranges(base, ranges)
         # A replay after a stop must not add to what the stopped attempt wrote.
-        run_id = F.concat(F.lit(f"{tag}{uuid.uuid4().hex}-"), F.col("table_id").cast("string"))
-        plan.replica().select("table_id", *PAYLOAD, run_id.alias("run_id")).hint("rebalance", "run_id").write.mode(
-            "append"
-        ).partitionBy("run_id").parquet(rec.data_path)
-        m = plan.metrics().join(plan.tables.select("table_id", "through"), "table_id")
+        sync = f"{tag}{uuid.uuid4().hex}"
+        run_id = F.concat(F.lit(f"{sync}-"), F.col("table_id").cast("string"))
+        sizes = plan.base.groupBy("table_id").agg(F.count(F.lit(1)).alias("rows_before"))
+        before = plan.tables.select("table_id", "through", run_id.alias("run_id")).join(sizes, "table_id", "left").fillna(0, ["rows_before"])
+        m = rec.write_merged(merge_marked(plan.base, plan.net).withColumn("run_id", run_id), sync, before)
+        m = m.withColumn("num_affected_rows", F.col("num_updated_rows") + F.col("num_deleted_rows") + F.col("num_inserted_rows"))
         rec.append(
             m.select(
                 run_id.alias("sync_id"),

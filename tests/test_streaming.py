@@ -8,6 +8,7 @@ from helpers import spark_rows
 from mirrorkit.functions.rows import distinct_rows
 from mirrorkit.operators import feed_checks, ledger, membership
 from mirrorkit.plans import replication
+from mirrorkit.plans.recipient import Recipient
 from mirrorkit.schema import CHANGE_SCHEMA, LEDGER_EVENT_SCHEMA, MEMBERSHIP_SCHEMA, VERSION_SCHEMA
 from mirrorkit.sources.tables import Store, read_table
 from mirrorkit.streaming import aggregates, lag, quarantine, replica
@@ -98,6 +99,23 @@ def test_replica_stream(spark, small, tmp_path):
     same(replica.current_replicas(spark, root), replication.merge_changes(spark, small))
 
 
+def test_a_streamed_batch_counts_what_it_merged_and_reads_no_other_batch(spark, small, tmp_path):
+    stage, root, ck = (str(tmp_path / x) for x in ("stage", "root", "ck"))
+    versions = Store(spark, small).versions
+    run_twice([versions.where("version = 0"), versions.limit(0), versions.where("version > 0"), versions.limit(0)], stage, lambda: replica.stream_replica(
+        stream_files(spark, stage, VERSION_SCHEMA), small, root, ck))
+    rec = Recipient(spark, root)
+    counters = ["table_id", "num_affected_rows", "num_updated_rows", "num_deleted_rows", "num_inserted_rows"]
+    last = rec.checkpoints().join(rec.events().where("source_last_sync_version > 0"), "sync_id", "left_semi")
+    events = rec.events().join(last, "sync_id", "left_semi")
+    merged = replication.merge_metrics(spark, small).join(events, "table_id", "left_semi")
+    assert events.count() > 1
+    same(events.select(*counters), merged.select(*counters))
+    files = rec.replica_rows(events.select(F.col("sync_id").alias("run_id"))).inputFiles()
+    batches = {file.split("run_id=")[1].split("-")[0] for file in files}
+    assert len(batches) == 1
+
+
 def test_a_table_without_first_rows_gets_no_replica(spark, small, tmp_path):
     stage, source, root, ck = (str(tmp_path / x) for x in ("stage", "source", "root", "ck"))
     given = Store(spark, small)
