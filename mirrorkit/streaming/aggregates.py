@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mirrorkit.functions.rows import comparable
+from mirrorkit.functions.rows import row_digest
 from mirrorkit.operators import membership as M
 from mirrorkit.schema import DELETE, INSERT, LEDGER_COLUMNS, POSTIMAGE, PREIMAGE
-from mirrorkit.streaming.sinks import upsert_epoch, write_epoch
+from mirrorkit.streaming.sinks import latest_epoch, upsert_epoch, write_epoch
 
 
 def _start(df: DataFrame, mode: str, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -67,37 +67,45 @@ def stream_change_counts_hourly(changes: DataFrame, out: str, checkpoint: str, a
     """Count changes per table and commit hour, however late they arrive.
 
     Exact repeats count once. Instead of the rows, their digests are kept in
-    ``{out}-rows``, by day; each micro-batch counts only the hours that it
-    touched again. A replayed batch replaces its digests.
+    ``{out}-rows``, by week; each micro-batch adds the rows whose digest no
+    earlier one had to the counts. A replayed batch replaces its digests.
     """
     t, kept = F.col("_change_type"), f"{out}-rows"
-    row = F.to_json(comparable(changes, changes.columns), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
-    hour = ["table_id", "window_start", "window_end", "day"]
+    # Two 64-bit digests, since one alone may be the same for different rows of a long feed.
+    digests = [row_digest(changes, changes.columns, salt).alias(f"digest_{salt}") for salt in (1, 2)]
+    hour = ["table_id", "window_start", "window_end"]
 
     def handle(batch: DataFrame, epoch: int) -> None:
         if batch.isEmpty():
             return
-        rows = batch.select("table_id", F.window("_commit_timestamp", "1 hour").alias("hour"), "_change_type", F.sha2(row, 256).alias("digest"))
+        rows = batch.select("table_id", F.window("_commit_timestamp", "1 hour").alias("hour"), "_change_type", *digests)
         rows = rows.select(
             "table_id",
             F.col("hour.start").alias("window_start"),
-            F.col("hour.end").alias("window_end"),
-            F.to_date("hour.start").alias("day"),
             "_change_type",
-            "digest",
+            "digest_1",
+            "digest_2",
+            F.to_date(F.date_trunc("week", "hour.start")).alias("week"),
         )
-        rows.distinct().write.mode("overwrite").partitionBy("day").parquet(f"{kept}/batch={epoch}")
-        read = batch.sparkSession.read
-        touched = read.parquet(f"{kept}/batch={epoch}").select(*hour).distinct()
-        known = read.parquet(kept).join(touched, hour, "left_semi").select(*hour, "_change_type", "digest").distinct()
-        counts = known.groupBy(*hour).agg(
+        # Few files a week, however many tasks there are, since every later batch reads them.
+        rows.hint("rebalance", "week").write.mode("overwrite").partitionBy("week").parquet(f"{kept}/batch={epoch}")
+        spark = batch.sparkSession
+        weeks = [row["week"] for row in spark.read.parquet(f"{kept}/batch={epoch}").select("week").distinct().collect()]
+        known = spark.read.parquet(kept).where(F.col("week").isin(weeks) & (F.col("batch") <= epoch))
+        first = known.groupBy("table_id", "window_start", "_change_type", "digest_1", "digest_2").agg(F.min("batch").alias("first"))
+        new = first.where(F.col("first") == epoch).withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 1 HOUR"))
+        counts = new.groupBy(*hour).agg(
             F.count_if(t == INSERT).alias("inserts"),
             F.count_if(t == DELETE).alias("deletes"),
             F.count_if(t == PREIMAGE).alias("preimages"),
             F.count_if(t == POSTIMAGE).alias("postimages"),
             F.count(F.lit(1)).alias("rows"),
         )
-        upsert_epoch(counts.drop("day"), out, epoch, ["table_id", "window_start"])
+        previous = latest_epoch(spark, out, before=epoch)
+        if previous is not None:
+            both = spark.read.parquet(f"{out}/epoch={previous}").unionByName(counts)
+            counts = both.groupBy(*hour).agg(*[F.sum(c).alias(c) for c in counts.columns if c not in hour])
+        write_epoch(counts, out, epoch)
 
     return _start(changes.where("_commit_timestamp is not null"), "append", handle, checkpoint, available_now)
 

@@ -154,6 +154,22 @@ def test_hourly_counts_keep_late_rows(spark, small, tmp_path):
     same(counted, distinct_rows(rows).where("_commit_timestamp is not null").groupBy("table_id").agg(F.count("*").alias("rows")))
 
 
+def test_hourly_counts_keep_few_files_and_count_a_repeat_of_an_earlier_batch_once(spark, tmp_path):
+    """Rows made up for the test: 3 weeks of hourly changes, delivered twice."""
+    stage, out, ck = (str(tmp_path / x) for x in ("stage", "out", "ck"))
+    ids = spark.range(0, 504, 1, 8)
+    made = {"table_id": F.col("id") % 2, "_change_type": F.lit("insert"), "_commit_version": F.col("id"),
+            "_commit_timestamp": F.timestamp_seconds(F.lit(1767571200) + F.col("id") * 3600), "rec_id": F.col("id")}
+    rows = ids.select(*[made.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in CHANGE_SCHEMA.fields])
+    more = rows.where("rec_id = 7").withColumn("rec_id", F.lit(None).cast("long"))
+    run_twice([rows, rows.limit(0), rows, more], stage, lambda: aggregates.stream_change_counts_hourly(
+        stream_files(spark, stage, CHANGE_SCHEMA), out, ck))
+    counted = read_result(spark, out)
+    assert counted.count() == 504 and counted.where("rows > 1").select("table_id", "rows", "inserts").collect() == [(1, 2, 2)]
+    # The tasks that read the rows do not each leave a file for every day.
+    assert len(spark.read.parquet(f"{out}-rows").inputFiles()) == 6
+
+
 def test_a_result_without_rows_is_the_current_one(spark, tmp_path):
     out = str(tmp_path / "out")
     write_epoch(spark.range(3), out, 1)
