@@ -1,12 +1,14 @@
 """Streaming aggregates: discovery listing, folded run ledger and hourly change counts.
 
-Each job is one streaming aggregation whose state lives in the query's
-checkpoint, so a restarted query resumes exactly where it stopped: no
-event is lost and none is counted twice.
+What a job must remember of earlier micro-batches it keeps beside its result,
+by micro-batch. A restarted query resumes exactly where it stopped: no event
+is lost and none is counted twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,15 +16,31 @@ from pyspark.sql.streaming import StreamingQuery
 from mirrorkit.functions.rows import row_digest
 from mirrorkit.operators import membership as M
 from mirrorkit.schema import DELETE, INSERT, LEDGER_COLUMNS, POSTIMAGE, PREIMAGE
-from mirrorkit.streaming.sinks import latest_epoch, upsert_epoch, write_epoch
+from mirrorkit.streaming.sinks import latest_epoch, write_epoch
 
 
-def _start(df: DataFrame, mode: str, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = df.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
+def _start(df: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
+def _fold(batch: DataFrame, reduced: Callable[[DataFrame], DataFrame], out: str, epoch: int) -> DataFrame:
+    """All events up to this micro-batch, ``reduced`` to what the job needs of them.
+
+    ``reduced`` must also take what it returned before. That is kept in
+    ``{out}-state`` and not in Spark's state store, which works in all shuffle
+    partitions at each micro-batch, however few events there are.
+    """
+    spark, kept = batch.sparkSession, f"{out}-state"
+    previous = latest_epoch(spark, kept, before=epoch)
+    events = reduced(batch)
+    if previous is not None:
+        events = reduced(spark.read.parquet(f"{kept}/epoch={previous}").unionByName(events))
+    write_epoch(events, kept, epoch)
+    return spark.read.parquet(f"{kept}/epoch={epoch}")
+
+
 def membership_state(events: DataFrame) -> DataFrame:
     """Per add name and per remove scope, the latest ``seq``: the whole state discovery needs.
 
@@ -38,29 +56,30 @@ def membership_state(events: DataFrame) -> DataFrame:
 def stream_share_contents(events: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep the discovery listing in ``out`` current as membership events stream in."""
 
-    def handle(state: DataFrame, epoch: int) -> None:
-        write_epoch(M.share_contents(state), out, epoch)
+    def handle(batch: DataFrame, epoch: int) -> None:
+        write_epoch(M.share_contents(_fold(batch, membership_state, out, epoch)), out, epoch)
 
-    return _start(membership_state(events), "complete", handle, checkpoint, available_now)
+    return _start(events, handle, checkpoint, available_now)
 
 
 def stream_run_ledger(events: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep the folded run ledger in ``out`` current from events arriving out of order and repeated.
 
-    The state holds one row per run: its highest-``event_seq`` event. Each
-    micro-batch upserts only the runs it touched.
+    The state holds one row per run: its highest-``event_seq`` event.
     """
     body = [c for c in LEDGER_COLUMNS if c != "sync_id"]
-    folded = events.groupBy("sync_id").agg(F.max(F.struct("event_seq", *body)).alias("last"))
 
-    def handle(updated: DataFrame, epoch: int) -> None:
-        rows = updated.select("sync_id", *[F.col(f"last.{c}").alias(c) for c in body]).withColumn(
+    def last_events(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("sync_id").agg(F.max(F.struct("event_seq", *body)).alias("last")).select("sync_id", "last.*")
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        rows = _fold(batch, last_events, out, epoch).withColumn(
             "source_last_sync_version",
             F.when(F.col("source_last_sync_version") != -1, F.col("source_last_sync_version")),
         )
-        upsert_epoch(rows.select(*LEDGER_COLUMNS), out, epoch, ["sync_id"])
+        write_epoch(rows.select(*LEDGER_COLUMNS), out, epoch)
 
-    return _start(folded, "update", handle, checkpoint, available_now)
+    return _start(events, handle, checkpoint, available_now)
 
 
 def stream_change_counts_hourly(changes: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -107,7 +126,7 @@ def stream_change_counts_hourly(changes: DataFrame, out: str, checkpoint: str, a
             counts = both.groupBy(*hour).agg(*[F.sum(c).alias(c) for c in counts.columns if c not in hour])
         write_epoch(counts, out, epoch)
 
-    return _start(changes.where("_commit_timestamp is not null"), "append", handle, checkpoint, available_now)
+    return _start(changes.where("_commit_timestamp is not null"), handle, checkpoint, available_now)
 
 
 __all__ = [

@@ -50,6 +50,8 @@ def test_discovery_stream(spark, small, tmp_path):
     run_twice(parts, stage, lambda: aggregates.stream_share_contents(
         stream_files(spark, stage, MEMBERSHIP_SCHEMA, max_files=1), out, ck))
     same(read_result(spark, out), membership.share_contents(Store(spark, small).members))
+    # So few rows take one task, not one for each shuffle partition.
+    assert len(read_result(spark, out).inputFiles()) == 1
 
 
 def test_ledger_stream(spark, small, tmp_path):
