@@ -26,9 +26,9 @@ from mirrorkit.streaming.replica import record_versions, versions_seen
 from mirrorkit.streaming.sinks import read_result, upsert_epoch
 
 
-def unsettled_versions(keyed_feed: DataFrame, newest: DataFrame) -> DataFrame:
+def unsettled_versions(keyed_digests: DataFrame, newest: DataFrame) -> DataFrame:
     """``table_id, version`` at which some key's last change is one of several conflicting upserts."""
-    steps = C.last_changes(keyed_feed.where("_commit_version > 0").withColumn("version", F.col("_commit_version")), by=["version"])
+    steps = C.conflicts_by_version(keyed_digests.where("_commit_version > 0")).withColumnRenamed("_commit_version", "version")
     settled = F.lead("version").over(Window.partitionBy(*group_keys()).orderBy("version"))
     open_from = steps.select(*group_keys(), "version", "conflict").withColumn("settled", settled).where("conflict")
     # One row per period and table, however many keys share it.
@@ -37,9 +37,10 @@ def unsettled_versions(keyed_feed: DataFrame, newest: DataFrame) -> DataFrame:
     return periods.select("table_id", F.explode(F.sequence("version", last)).alias("version")).distinct()
 
 
-def replica_lag(source: Source) -> DataFrame:
+def replica_lag(source: Source, digests: DataFrame) -> DataFrame:
     """Per table with keys, a feed and first rows: the version that it can be followed to, and what lies beyond.
 
+    ``digests`` holds the :func:`~mirrorkit.operators.changes.upsert_digests` of the changes in all versions of the source.
     Returns ``table_id, applied_version, published_version, versions_behind, behind_since``.
     """
     log = stage(distinct_versions(source.versions), "versions")
@@ -52,7 +53,7 @@ def replica_lag(source: Source) -> DataFrame:
     stops = log.withColumn("place", place).where((F.col("place") != F.col("version")) | ((F.col("version") > 0) & ~F.col("has_feed")))
     first_stop = stops.groupBy("table_id").agg(F.min("place").alias("stop"))
     reachable = log.join(first_stop, "table_id", "left").where("stop IS NULL OR version < stop").select("table_id", "version")
-    unsettled = unsettled_versions(source.keyed_feed.join(tables.select("table_id"), "table_id", "left_semi"), tables)
+    unsettled = unsettled_versions(C.keyed(digests.join(tables.select("table_id"), "table_id", "left_semi"), source.keys), tables)
     applied = reachable.join(unsettled, ["table_id", "version"], "left_anti").groupBy("table_id").agg(F.max("version").alias("applied_version"))
     ahead = F.when(F.col("version") > F.coalesce("applied_version", F.lit(-1)), F.struct("version", "published_at"))
     return (
@@ -68,12 +69,17 @@ def stream_replica_lag(
 ) -> StreamingQuery:
     """Record the lag of every table in ``source_folder`` under ``root`` after each micro-batch of version rows."""
     spark = versions_stream.sparkSession
+    kept = f"{root}/digests"
 
     def handle(batch: DataFrame, epoch: int) -> None:
         record_versions(batch, epoch, root)
+        # A version's changes are all stored before its version row, so that they need to be read only once.
+        arrived = batch.select("table_id", F.col("version").alias("_commit_version")).distinct()
+        changes = Store(spark, source_folder).changes.join(arrived, ["table_id", "_commit_version"], "left_semi")
+        C.upsert_digests(changes).write.mode("overwrite").parquet(f"{kept}/batch={epoch}")
         touched = [row["table_id"] for row in batch.select("table_id").distinct().collect()]
         source = Source(Store(spark, source_folder), versions=versions_seen(spark, root)).only(touched)
-        upsert_epoch(stage(replica_lag(source), "lag"), f"{root}/lag", epoch, ["table_id"])
+        upsert_epoch(stage(replica_lag(source, spark.read.parquet(kept).where(F.col("batch") <= epoch)), "lag"), f"{root}/lag", epoch, ["table_id"])
 
     writer = versions_stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

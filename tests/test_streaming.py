@@ -133,6 +133,8 @@ def test_lag_stream_tells_how_far_each_table_can_be_followed(spark, small, tmp_p
     stage, root, ck = (str(tmp_path / x) for x in ("stage", "root", "ck"))
     run_twice(chunks(spark, small, "table_versions", VERSION_SCHEMA, n=2), stage, lambda: lag.stream_replica_lag(
         stream_files(spark, stage, VERSION_SCHEMA), small, root, ck))
+    # The changes of a version are read when it arrives, and not again with each later batch.
+    assert 0 < spark.read.parquet(f"{root}/digests").count() <= read_table(spark, small, "change_rows").count()
     found = {r["table_id"]: r for r in lag.current_lag(spark, root).collect()}
     source = replication.Source(Store(spark, small))
     current = {r["table_id"] for r in source.latest.tables.collect()}
