@@ -1,6 +1,7 @@
 """Audits of replicas and totals kept from changes. All rows are made up for the tests."""
 
 from decimal import Decimal
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -8,7 +9,9 @@ from helpers import spark_rows
 from mirrorkit.operators import audit
 from mirrorkit.operators import changes as C
 from mirrorkit.operators.summaries import refresh_totals, totals
+from mirrorkit.plans.upkeep import row_version_history
 from mirrorkit.schema import PAYLOAD, PAYLOAD_SCHEMA
+from mirrorkit.session import checkpoint_root
 
 
 def keyed(spark, *rows, changed=False):
@@ -43,3 +46,10 @@ def test_refreshed_totals_equal_totals_taken_afresh(spark):
     assert sorted(spark_rows(left), key=repr) == sorted(spark_rows(totals(after, "holder")), key=repr)
     gone = found.where("holder = 'gone'").first()
     assert (gone["rows_before"], gone["rows_after"], gone["amount_after"]) == (1, 0, None)
+
+
+def test_a_history_does_not_gather_the_net_changes_that_it_has_no_use_for(spark, data_root):
+    work = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(work.glob("net-*"))
+    assert row_version_history(spark, f"{data_root}/sf0.001").count() > 0
+    assert set(work.glob("net-*")) == before
