@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from helpers import spark_rows
 from mirrorkit.plans import replication
+from mirrorkit.plans.links import link_query
 from mirrorkit.plans.provider import Provider
 from mirrorkit.plans.publish_jobs import publish_groups
 from mirrorkit.plans.recipient import Recipient
@@ -221,3 +222,9 @@ def test_views_and_replicas_read_no_other_syncs_files(spark, tmp_path):
     read = rec.replica_rows(events.where("table_id < 3").select(F.col("sync_id").alias("run_id")))
     assert read.count() == 1 and all("run_id=first-" in file for file in read.inputFiles())
     assert rec.table("own.b").count() == 0
+
+
+def test_a_link_names_each_table_of_its_store_once():
+    """Making a view looks into a table's files as often as it is named."""
+    text = link_query("/shop", 7, ["rec_id"], {})
+    assert [text.count(f"/shop/{name}.parquet`") for name in ("table_versions", "snapshot_rows", "change_rows")] == [1, 1, 1]
